@@ -71,21 +71,21 @@ def _sweep(levels: list[DataFrame], pinned: DataFrame | None) -> list[DataFrame]
                                   F.when(free, F.lit(1.0)).otherwise(F.lit(0.0)).alias("v"))
     for d in range(depth_max - 1, -1, -1):
         sums = (up[d + 1].groupBy("parent_id", "ds")
-                .agg(F.sum("z").alias("Z"), F.sum("v").alias("V"))
+                .agg(F.sum("z").alias("zsum"), F.sum("v").alias("vsum"))
                 .withColumnRenamed("parent_id", "unique_id"))
         node = levels[d].join(sums, ["unique_id", "ds"])
         up[d] = node.select("unique_id", "parent_id", "ds", "y_hat",
-                            ((F.col("V") * F.col("y_hat") + F.col("Z")) / (F.col("V") + 1.0)).alias("z"),
-                            (F.col("V") / (F.col("V") + 1.0)).alias("v"), "Z", "V")
+                            ((F.col("vsum") * F.col("y_hat") + F.col("zsum")) / (F.col("vsum") + 1.0)).alias("z"),
+                            (F.col("vsum") / (F.col("vsum") + 1.0)).alias("v"), "zsum", "vsum")
     down = [None] * len(levels)
     down[0] = up[0].withColumn("x", F.col("z"))
     for d in range(1, depth_max + 1):
         parent = down[d - 1].select(F.col("unique_id").alias("parent_id"), "ds",
-                                    F.col("x").alias("px"), F.col("Z").alias("pZ"), F.col("V").alias("pV"))
+                                    F.col("x").alias("px"), F.col("zsum").alias("pzsum"), F.col("vsum").alias("pvsum"))
         child = up[d].join(parent, ["parent_id", "ds"])
-        x = F.when(F.col("pV") == 0.0, F.lit(0.0)).otherwise(
-            F.col("z") + F.col("v") / F.col("pV") * (F.col("px") - F.col("pZ")))
-        down[d] = child.withColumn("x", x).drop("px", "pZ", "pV")
+        x = F.when(F.col("pvsum") == 0.0, F.lit(0.0)).otherwise(
+            F.col("z") + F.col("v") / F.col("pvsum") * (F.col("px") - F.col("pzsum")))
+        down[d] = child.withColumn("x", x).drop("px", "pzsum", "pvsum")
     return down
 
 
