@@ -19,8 +19,11 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -297,6 +300,8 @@ def fit_auto(series: DataFrame, season_length: int = 30, forms: Sequence[str] =
     forms = tuple(forms)
     for f in forms:
         _parse(f)
+    # Ship this module's code with the task, so workers need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = series.sparkSession
     n_buckets = buckets or max(2, 2 * spark.sparkContext.defaultParallelism)
     m = int(season_length)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.operators import ets, hierarchy
 from tillcast.operators.reconcile import reconcile
 from tillcast.sources.bundle import Bundle, load_bundle
 from tillcast.sources.forecast_sink import write_forecast
 from tillcast.sources.tables import read_headed_csv
-from tillcast.plans.prepare import panel_schema
 
 
 def reconciled_forecasts(bundle: Bundle, h: int = 30, nonnegative: bool = True) -> DataFrame:
@@ -25,13 +24,12 @@ def leaf_forecasts(bundle: Bundle, reconciled: DataFrame) -> DataFrame:
     return hierarchy.split_ids(leaves, levels, bundle.level_types(), keep=("ds", "y_hat", "y_rec"))
 
 
-def published_schema(bundle: Bundle):
+def published_schema(bundle: Bundle) -> T.StructType:
+    """Columns of the published forecasts: ds, y_hat, y_rec and the typed level columns."""
     types = bundle.level_types()
-    base = panel_schema({lv: types[lv] for lv in bundle.levels()})
-    from pyspark.sql import types as T
     return T.StructType([T.StructField("ds", T.DateType()), T.StructField("y_hat", T.DoubleType()),
                          T.StructField("y_rec", T.DoubleType())]
-                        + [f for f in base.fields if f.name in bundle.levels()])
+                        + [T.StructField(lv, types[lv]) for lv in bundle.levels()])
 
 
 def predict(spark: SparkSession, bundle_path: str, out_dir: str, h: int = 30,

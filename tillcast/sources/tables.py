@@ -70,6 +70,9 @@ def read_sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "daily_sales")
 
 
+UNUSED_NULL_MARKER = "\u0001"
+
+
 def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A folder of headed CSV files, columns bound by header name and cast to ``schema``.
 
@@ -77,8 +80,10 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     bound by name, so files with reordered or extra columns read the same. Empty fields
     are null, an explicitly quoted empty text stays empty, and the text NaN is NaN.
     """
+    # With a null marker that never occurs, an unquoted empty field still reads as null
+    # while a quoted empty text ("") keeps its value.
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "FAILFAST").csv(path))
+           .option("nullValue", UNUSED_NULL_MARKER).option("mode", "FAILFAST").csv(path))
     return bind_by_name(raw, schema, path)
 
 
