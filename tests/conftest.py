@@ -17,8 +17,8 @@ def tables_root() -> str:
 def spark():
     session = build_session("local[4]", "tillcast-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillcast-test-ckpt-"))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-test-ckpt-"))
     yield session
     session.stop()
 

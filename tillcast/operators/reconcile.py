@@ -35,9 +35,9 @@ class ReconciliationError(RuntimeError):
     """Raised for incomplete or non-finite input, or when the non-negative loop does not end."""
 
 
-def _check_input(base: DataFrame, nodes: DataFrame) -> None:
+def _check_input(base: DataFrame, nodes: DataFrame, by: list[str]) -> None:
     stats = base.agg(F.count(F.lit(1)).alias("rows"),
-                     F.count_distinct("ds").alias("days"),
+                     F.count_distinct(*by).alias("days"),
                      F.count_distinct("unique_id").alias("ids"),
                      F.sum(F.when(F.col("y_hat").isNull() | F.isnan("y_hat")
                                   | (F.abs("y_hat") == F.lit(float("inf"))), 1).otherwise(0)).alias("bad"),
@@ -53,36 +53,36 @@ def _check_input(base: DataFrame, nodes: DataFrame) -> None:
             f"{node_count} nodes and {stats['days']} days")
 
 
-def _sweep(levels: list[DataFrame], pinned: DataFrame | None) -> list[DataFrame]:
-    """One exact pass up and down; ``levels[d]`` holds (unique_id, parent_id, ds, y_hat) of depth d.
+def _sweep(levels: list[DataFrame], pinned: DataFrame | None, by: list[str]) -> list[DataFrame]:
+    """One exact pass up and down; ``levels[d]`` holds (unique_id, parent_id, *by, y_hat) of depth d.
 
     Returns the same levels with ``x``, the reconciled value.
     """
     depth_max = len(levels) - 1
     leaves = levels[depth_max]
     if pinned is not None:
-        leaves = leaves.join(pinned, ["unique_id", "ds"], "left")
+        leaves = leaves.join(pinned, ["unique_id", *by], "left")
         free = F.col("pinned").isNull()
     else:
         free = F.lit(True)
     up = [None] * len(levels)
-    up[depth_max] = leaves.select("unique_id", "parent_id", "ds", "y_hat",
+    up[depth_max] = leaves.select("unique_id", "parent_id", *by, "y_hat",
                                   F.when(free, F.col("y_hat")).otherwise(F.lit(0.0)).alias("z"),
                                   F.when(free, F.lit(1.0)).otherwise(F.lit(0.0)).alias("v"))
     for d in range(depth_max - 1, -1, -1):
-        sums = (up[d + 1].groupBy("parent_id", "ds")
+        sums = (up[d + 1].groupBy("parent_id", *by)
                 .agg(F.sum("z").alias("zsum"), F.sum("v").alias("vsum"))
                 .withColumnRenamed("parent_id", "unique_id"))
-        node = levels[d].join(sums, ["unique_id", "ds"])
-        up[d] = node.select("unique_id", "parent_id", "ds", "y_hat",
+        node = levels[d].join(sums, ["unique_id", *by])
+        up[d] = node.select("unique_id", "parent_id", *by, "y_hat",
                             ((F.col("vsum") * F.col("y_hat") + F.col("zsum")) / (F.col("vsum") + 1.0)).alias("z"),
                             (F.col("vsum") / (F.col("vsum") + 1.0)).alias("v"), "zsum", "vsum")
     down = [None] * len(levels)
     down[0] = up[0].withColumn("x", F.col("z"))
     for d in range(1, depth_max + 1):
-        parent = down[d - 1].select(F.col("unique_id").alias("parent_id"), "ds",
+        parent = down[d - 1].select(F.col("unique_id").alias("parent_id"), *by,
                                     F.col("x").alias("px"), F.col("zsum").alias("pzsum"), F.col("vsum").alias("pvsum"))
-        child = up[d].join(parent, ["parent_id", "ds"])
+        child = up[d].join(parent, ["parent_id", *by])
         x = F.when(F.col("pvsum") == 0.0, F.lit(0.0)).otherwise(
             F.col("z") + F.col("v") / F.col("pvsum") * (F.col("px") - F.col("pzsum")))
         down[d] = child.withColumn("x", x).drop("px", "pzsum", "pvsum")
@@ -90,44 +90,47 @@ def _sweep(levels: list[DataFrame], pinned: DataFrame | None) -> list[DataFrame]
 
 
 def reconcile(forecasts: DataFrame, nodes: DataFrame, nonnegative: bool = True,
-              max_sweeps: int = 200) -> DataFrame:
-    """Reconciled forecasts: unique_id, ds, y_hat, y_rec for every node and day.
-
-    ``forecasts`` holds (unique_id, ds, y_hat) for every node of ``nodes`` (unique_id,
-    depth, parent_id) on every day; anything less, or a non-finite forecast, fails. The
-    non-negative loop raises rather than return an approximation if it needs more than
-    ``max_sweeps`` sweeps.
+              max_sweeps: int = 200, by: tuple[str, ...] = ("ds",)) -> DataFrame:
+    """Reconciled forecasts: unique_id, the ``by`` columns, y_hat and y_rec for every node and day.
+
+    ``forecasts`` holds (unique_id, *by, y_hat) for every node of ``nodes`` (unique_id,
+    depth, parent_id) on every value of ``by`` (the forecast day by default; a back-test
+    adds its origin); anything less, or a non-finite forecast, fails. The non-negative
+    loop raises rather than return an approximation if it needs more than ``max_sweeps``
+    sweeps.
     """
+    by = list(by)
     tree = nodes.select("unique_id", "depth", "parent_id")
-    base = materialize(forecasts.select("unique_id", "ds", "y_hat").join(tree, "unique_id", "left"))
-    _check_input(base, tree)
+    base = materialize(forecasts.select("unique_id", *by, "y_hat").join(tree, "unique_id", "left"),
+                       "reconcile-input")
+    _check_input(base, tree, by)
     depth_max = tree.agg(F.max("depth")).first()[0]
     if depth_max is None:
-        return base.select("unique_id", "ds", "y_hat", F.col("y_hat").alias("y_rec"))
-    levels = [base.where(F.col("depth") == d).select("unique_id", "parent_id", "ds", "y_hat")
+        return base.select("unique_id", *by, "y_hat", F.col("y_hat").alias("y_rec"))
+    levels = [base.where(F.col("depth") == d).select("unique_id", "parent_id", *by, "y_hat")
               for d in range(depth_max + 1)]
     pinned = None
     sweeps = 0
     while True:
         sweeps += 1
-        result = _sweep(levels, pinned)
+        result = _sweep(levels, pinned, by)
         if not nonnegative:
             break
-        result = [materialize(r.select("unique_id", "ds", "y_hat", "x")) for r in result]
-        new_pins = result[depth_max].where(F.col("x") < -NEGATIVE_TOLERANCE).select("unique_id", "ds")
+        result = [materialize(r.select("unique_id", *by, "y_hat", "x"), "reconcile-sweep") for r in result]
+        new_pins = result[depth_max].where(F.col("x") < -NEGATIVE_TOLERANCE).select("unique_id", *by)
         if pinned is not None:
-            new_pins = new_pins.join(pinned, ["unique_id", "ds"], "left_anti")
-        new_pins = materialize(new_pins.withColumn("pinned", F.lit(True)))
+            new_pins = new_pins.join(pinned, ["unique_id", *by], "left_anti")
+        new_pins = materialize(new_pins.withColumn("pinned", F.lit(True)), "reconcile-pins")
         if new_pins.isEmpty():
             break
         if sweeps >= max_sweeps:
             raise ReconciliationError(f"non-negative reconciliation did not end within {max_sweeps} sweeps")
-        pinned = new_pins if pinned is None else materialize(pinned.unionByName(new_pins))
-    out = result[0].select("unique_id", "ds", "y_hat", "x")
+        pinned = new_pins if pinned is None else materialize(pinned.unionByName(new_pins), "reconcile-pins")
+    out = result[0].select("unique_id", *by, "y_hat", "x")
     for part in result[1:]:
-        out = out.unionByName(part.select("unique_id", "ds", "y_hat", "x"))
+        out = out.unionByName(part.select("unique_id", *by, "y_hat", "x"))
     y_rec = F.col("x")
     if nonnegative:
         # Pinned leaves are exactly zero; clear the sub-tolerance noise of free leaves too.
         y_rec = F.when(F.col("x") < F.lit(0.0), F.lit(0.0)).otherwise(F.col("x"))
-    return out.select("unique_id", "ds", "y_hat", y_rec.alias("y_rec"))
+    return out.select("unique_id", *by, "y_hat", y_rec.alias("y_rec"))

@@ -54,7 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="tillcast-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     # setCheckpointDir adds a unique sub-folder; report the folder actually used.
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -67,11 +66,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{name}" if "://" in root else os.path.join(root, name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    The result survives the loss of executors, unlike a cache or a local checkpoint,
-    and later plans read it instead of recomputing it.
+    This cuts the lineage in one job (a reliable RDD checkpoint would recompute the plan
+    in a second job to write it), survives the loss of executors, lets later plans read
+    only the columns they need, and gives the optimizer the table's real size.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
