@@ -118,11 +118,36 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, measure: str =
     """
     from tillcast.operators.validate import drop_replays
 
-    daily = materialize(daily_units(drop_replays(rows.where(F.col("ds").isNotNull())), keys, measure, None))
+    daily = materialize(daily_units(drop_replays(rows.where(F.col("ds").isNotNull())), keys, measure, None),
+                        "daily-units")
     series = daily.groupBy(*keys).agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
     return densify(series, daily, day_bounds(series, "first_ds", "last_ds"), keys, "y", measure)
 
 
+def merge_daily(parts: list[DataFrame], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Fold several daily-unit tables (of disjoint rows) into one: units summed, period sets joined."""
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return merged.groupBy(*keys, "ds").agg(
+        F.sum("y").alias("y"), F.array_distinct(F.flatten(F.collect_list("periods_seen"))).alias("periods_seen"))
+
+
+def panel_from_daily(daily: DataFrame, n_periods: int = 34, mode: str = "exact",
+                     keys: Sequence[str] = SERIES_KEYS, root_label: str = ROOT_LABEL) -> DataFrame:
+    """The dense panel of complete series from daily units with their period sets.
+
+    Series counts come from a small aggregate of ``daily``; the calendar bounds are one
+    global min/max over the complete series; the grid is joined back to ``daily``.
+    """
+    series = (daily.groupBy(*keys)
+              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("periods_seen")))).alias("periods"),
+                   F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
+              .where(_period_rule(F.col("periods"), n_periods, mode)))
+    bounds = day_bounds(series, "first_ds", "last_ds")
+    return add_total(densify(series, daily, bounds, keys, "y", "y"), root_label)
+
+
 def prepare_panel(sales: DataFrame, n_periods: int = 34, mode: str = "exact",
                   keys: Sequence[str] = SERIES_KEYS, root_label: str = ROOT_LABEL) -> DataFrame:
     """Raw sales to the dense daily panel of complete series: keys, ds, y, total.
@@ -133,14 +158,8 @@ def prepare_panel(sales: DataFrame, n_periods: int = 34, mode: str = "exact",
 
     Plan: one shuffle to drop replays (on all seven columns, even under skew), one
     partially aggregated shuffle to daily units per series, then per-series counts on
-    that small table. The daily table is checkpointed because both the series counts and
+    that small table. The daily table is materialized because both the series counts and
     the final join read it; the raw feed is scanned once.
     """
-    daily = materialize(daily_units(distinct_valid_sales(sales), keys))
-    series = (daily.groupBy(*keys)
-              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("periods_seen")))).alias("periods"),
-                   F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
-              .where(_period_rule(F.col("periods"), n_periods, mode)))
-    bounds = day_bounds(series, "first_ds", "last_ds")
-    panel = densify(series, daily, bounds, keys, "y", "y")
-    return add_total(panel, root_label)
+    daily = materialize(daily_units(distinct_valid_sales(sales), keys), "daily-units")
+    return panel_from_daily(daily, n_periods, mode, keys, root_label)

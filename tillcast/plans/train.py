@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators import ets, ets_auto, hierarchy
-from tillcast.sources.bundle import Bundle, config_frame, load_bundle, write_table
+from tillcast.sources.bundle import Bundle, config_frame, load_bundle, read_series, write_table
 from tillcast.sources.storage import is_complete, join_path
 
 DEFAULT_LEVELS = ("total", "shop_id", "item_id")
@@ -53,7 +53,7 @@ def train_bundle_tables(panel: DataFrame, path: str, levels: Sequence[str] = DEF
         target = join_path(path, name)
         if not is_complete(spark, target):
             write_table(frame(), target)
-    stored_series = spark.read.parquet(series_path).select("unique_id", "depth", "ds", "y")
+    stored_series = read_series(spark, series_path, levels, types).select("unique_id", "depth", "ds", "y")
     models_path = join_path(path, "models")
     for b in range(batches):
         target = join_path(models_path, f"batch={b}")

@@ -64,9 +64,34 @@ def save_bundle(bundle: Bundle, path: str) -> None:
             write_table(getattr(bundle, name), target, "depth" if name == "series" else None)
 
 
+def series_schema(levels: list[str], types: dict[str, T.DataType]) -> T.StructType:
+    """Schema of the stored node series, ``depth`` being its partition column."""
+    return T.StructType([T.StructField("unique_id", T.StringType())]
+                        + [T.StructField(lv, types[lv]) for lv in levels]
+                        + [T.StructField("ds", T.DateType()), T.StructField("y", T.DoubleType()),
+                           T.StructField("depth", T.IntegerType())])
+
+
+def nodes_schema(levels: list[str], types: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField("level", T.StringType()), T.StructField("depth", T.IntegerType()),
+                         T.StructField("unique_id", T.StringType()), T.StructField("parent_id", T.StringType())]
+                        + [T.StructField(lv, types[lv]) for lv in levels])
+
+
+MEMBERSHIP_SCHEMA = T.StructType([T.StructField("unique_id", T.StringType()),
+                                  T.StructField("leaf_id", T.StringType())])
+
+
+def read_series(spark: SparkSession, path: str, levels: list[str], types: dict[str, T.DataType]) -> DataFrame:
+    """Stored node series with their declared types; an empty table reads as empty."""
+    return spark.read.schema(series_schema(levels, types)).parquet(path)
+
+
 def load_models(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.parquet(path)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MODEL_SCHEMA.fields])
+    """Stored model rows (any number of batch folders), with the model schema."""
+    schema = T.StructType(MODEL_SCHEMA.fields + [T.StructField("batch", T.StringType())])
+    raw = spark.read.schema(schema).parquet(path)
+    return raw.select(*[F.col(f.name) for f in MODEL_SCHEMA.fields])
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
@@ -75,13 +100,10 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     row = config.first()
     levels = list(row["levels"])
     types = {lv: T._parse_datatype_string(tp) for lv, tp in zip(levels, row["level_types"])}
-    series = spark.read.parquet(join_path(path, "series"))
-    series = series.select("unique_id", F.col("depth").cast("int").alias("depth"),
-                           *[F.col(lv).cast(types[lv]).alias(lv) for lv in levels], "ds", "y")
-    nodes = spark.read.parquet(join_path(path, "nodes"))
-    nodes = nodes.select("level", F.col("depth").cast("int").alias("depth"), "unique_id", "parent_id",
-                         *[F.col(lv).cast(types[lv]).alias(lv) for lv in levels])
+    series = read_series(spark, join_path(path, "series"), levels, types)
+    series = series.select("unique_id", "depth", *levels, "ds", "y")
+    nodes = spark.read.schema(nodes_schema(levels, types)).parquet(join_path(path, "nodes"))
     return Bundle(models=load_models(spark, join_path(path, "models")).select(*MODEL_COLUMNS),
                   series=series,
-                  membership=spark.read.parquet(join_path(path, "membership")),
+                  membership=spark.read.schema(MEMBERSHIP_SCHEMA).parquet(join_path(path, "membership")),
                   nodes=nodes, config=config)
