@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.functions.dates import month_number
 from tillcast.functions.measures import units_or_zero
@@ -125,7 +126,7 @@ def normal_name(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFKC", name).casefold().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normal_names(names: pd.Series) -> pd.Series:
     return names.map(normal_name)
 
