@@ -35,22 +35,24 @@ class ReconciliationError(RuntimeError):
     """Raised for incomplete or non-finite input, or when the non-negative loop does not end."""
 
 
-def _check_input(base: DataFrame, nodes: DataFrame, by: list[str]) -> None:
+def _check_input(base: DataFrame, nodes: DataFrame, by: list[str]) -> int | None:
+    """Fail on incomplete or non-finite input; returns the depth of the leaves."""
     stats = base.agg(F.count(F.lit(1)).alias("rows"),
                      F.count_distinct(*by).alias("days"),
                      F.count_distinct("unique_id").alias("ids"),
                      F.sum(F.when(F.col("y_hat").isNull() | F.isnan("y_hat")
                                   | (F.abs("y_hat") == F.lit(float("inf"))), 1).otherwise(0)).alias("bad"),
                      F.sum(F.when(F.col("depth").isNull(), 1).otherwise(0)).alias("unknown")).first()
-    node_count = nodes.count()
+    tree = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("depth")).first()
     if stats["bad"]:
         raise ReconciliationError(f"{stats['bad']} base forecasts are null or not finite")
     if stats["unknown"]:
         raise ReconciliationError(f"{stats['unknown']} forecast rows belong to no node of the tree")
-    if stats["rows"] != node_count * stats["days"] or stats["ids"] != node_count:
+    if stats["rows"] != tree["n"] * stats["days"] or stats["ids"] != tree["n"]:
         raise ReconciliationError(
             f"forecasts must cover every node on every day: {stats['rows']} rows for "
-            f"{node_count} nodes and {stats['days']} days")
+            f"{tree['n']} nodes and {stats['days']} days")
+    return tree["depth"]
 
 
 def _sweep(levels: list[DataFrame], pinned: DataFrame | None, by: list[str]) -> list[DataFrame]:
@@ -103,29 +105,28 @@ def reconcile(forecasts: DataFrame, nodes: DataFrame, nonnegative: bool = True,
     tree = nodes.select("unique_id", "depth", "parent_id")
     base = materialize(forecasts.select("unique_id", *by, "y_hat").join(tree, "unique_id", "left"),
                        "reconcile-input")
-    _check_input(base, tree, by)
-    depth_max = tree.agg(F.max("depth")).first()[0]
+    depth_max = _check_input(base, tree, by)
     if depth_max is None:
         return base.select("unique_id", *by, "y_hat", F.col("y_hat").alias("y_rec"))
     levels = [base.where(F.col("depth") == d).select("unique_id", "parent_id", *by, "y_hat")
               for d in range(depth_max + 1)]
     pinned = None
+    pinned_count = 0
     sweeps = 0
-    while True:
+    while nonnegative:
         sweeps += 1
-        result = _sweep(levels, pinned, by)
-        if not nonnegative:
-            break
-        result = [materialize(r.select("unique_id", *by, "y_hat", "x"), "reconcile-sweep") for r in result]
-        new_pins = result[depth_max].where(F.col("x") < -NEGATIVE_TOLERANCE).select("unique_id", *by)
-        if pinned is not None:
-            new_pins = new_pins.join(pinned, ["unique_id", *by], "left_anti")
-        new_pins = materialize(new_pins.withColumn("pinned", F.lit(True)), "reconcile-pins")
-        if new_pins.isEmpty():
+        leaves = _sweep(levels, pinned, by)[depth_max]
+        negative = leaves.where(F.col("x") < -NEGATIVE_TOLERANCE).select("unique_id", *by)
+        # Pinned leaves come out exactly 0, so the new set is the old one plus the negatives.
+        grown = negative if pinned is None else pinned.select("unique_id", *by).unionByName(negative)
+        grown = materialize(grown.withColumn("pinned", F.lit(True)), "reconcile-pins")
+        count = grown.count()
+        if count == pinned_count:
             break
         if sweeps >= max_sweeps:
             raise ReconciliationError(f"non-negative reconciliation did not end within {max_sweeps} sweeps")
-        pinned = new_pins if pinned is None else materialize(pinned.unionByName(new_pins), "reconcile-pins")
+        pinned, pinned_count = grown, count
+    result = _sweep(levels, pinned, by)
     out = result[0].select("unique_id", *by, "y_hat", "x")
     for part in result[1:]:
         out = out.unionByName(part.select("unique_id", *by, "y_hat", "x"))
