@@ -119,3 +119,12 @@ def test_missing_node_day_fails(spark):
 def test_non_finite_forecast_fails(spark):
     with pytest.raises(ReconciliationError):
         reconcile(_base(spark, {D1: [float("nan"), 1, 1, 1, 1, 1]}), _nodes(spark, PARENTS)).collect()
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_least_squares_job_matches_sql(spark, request, tables):
+    from tests.oracle import assert_same
+    from tillcast.jobs.reconciliation import RECONCILED_OLS_SQL, reconcile_ols
+
+    folder = request.getfixturevalue(tables)
+    assert_same(reconcile_ols(spark, folder), folder, RECONCILED_OLS_SQL)

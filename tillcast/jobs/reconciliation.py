@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.jobs.hierarchy import LEVELS, _panel
+from tillcast.jobs.models import LEVEL_FORECAST_SQL
+from tillcast.jobs.sql_common import NODE_SERIES_SQL
 from tillcast.operators import ets, hierarchy
 from tillcast.operators.reconcile import NEGATIVE_TOLERANCE, reconcile as reconcile_tree
 from tillcast.plans.train import FIXED_LEVEL_ALPHAS
@@ -34,6 +36,35 @@ def reconcile_ols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_tree(base, nodes, nonnegative=False)
 
 
+# Equal-weight least squares on the Total -> shop -> item tree in closed form, per day.
+# Upward: a shop with n leaves summing to L estimates z = (n y_hat + L) / (n + 1) with
+# weight v = n / (n + 1); the root takes x = (V y_hat + Z) / (V + 1) over its shops' sums
+# V of v and Z of z. Downward: a shop takes x = z + v / V (x_root - Z) and each of its
+# leaves y_hat + (x_shop - L) / n.
+RECONCILED_OLS_SQL = f"""
+WITH base AS ({LEVEL_FORECAST_SQL}),
+tree AS (SELECT DISTINCT unique_id, depth, shop_id FROM ({NODE_SERIES_SQL})),
+f AS (SELECT b.unique_id, b.ds, b.y_hat, t.depth, t.shop_id FROM base b JOIN tree t USING (unique_id)),
+shop_up AS (
+  SELECT s.unique_id, s.shop_id, s.ds, s.y_hat, count(*) AS n_leaves, sum(l.y_hat) AS leaf_sum,
+         (count(*) * s.y_hat + sum(l.y_hat)) / (count(*) + 1) AS z, count(*) / (count(*) + 1.0) AS v
+  FROM f s JOIN f l ON l.depth = 2 AND l.shop_id = s.shop_id AND l.ds = s.ds
+  WHERE s.depth = 1 GROUP BY s.unique_id, s.shop_id, s.ds, s.y_hat),
+root AS (
+  SELECT r.unique_id, r.ds, r.y_hat, sum(u.v) AS vsum, sum(u.z) AS zsum,
+         (sum(u.v) * r.y_hat + sum(u.z)) / (sum(u.v) + 1) AS x
+  FROM f r JOIN shop_up u ON u.ds = r.ds WHERE r.depth = 0 GROUP BY r.unique_id, r.ds, r.y_hat),
+shop_x AS (
+  SELECT u.*, u.z + u.v / root.vsum * (root.x - root.zsum) AS x
+  FROM shop_up u JOIN root ON root.ds = u.ds)
+SELECT unique_id, ds, y_hat, CAST(x AS DOUBLE) AS y_rec FROM root
+UNION ALL SELECT unique_id, ds, y_hat, CAST(x AS DOUBLE) FROM shop_x
+UNION ALL
+SELECT l.unique_id, l.ds, l.y_hat, CAST(l.y_hat + (s.x - s.leaf_sum) / s.n_leaves AS DOUBLE)
+FROM f l JOIN shop_x s ON l.depth = 2 AND s.shop_id = l.shop_id AND s.ds = l.ds
+"""
+
+
 def diagnostics(ols: DataFrame, nonneg: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per day: the root before and after each reconciliation, negative and zero leaf counts."""
     depth = nodes.select("unique_id", "depth")

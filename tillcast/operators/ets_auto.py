@@ -17,9 +17,9 @@ at most one row per calendar day, so no group grows with the feed.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
-
+import math
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -43,6 +43,10 @@ GAMMA_SHARES = (0.05, 0.2, 0.5)
 PHIS = (0.8, 0.9, 0.98)
 PHI_BOUNDS = (0.8, 0.98)
 SSE_FLOOR = 1e-10
+# Series fitted together in one vectorised call; bounds the grid arrays' memory per task.
+SERIES_PER_CALL = 256
+# Nodes per Spark group at most (on average); bounds the rows one group holds in pandas.
+NODES_PER_BUCKET = 2000
 
 
 def _parse(form: str) -> tuple[str, str, str]:
@@ -280,22 +284,27 @@ def _fit_bucket(pdf: pd.DataFrame, m: int, forms: Sequence[str]) -> pd.DataFrame
     days = pdf["ds"].to_numpy()
     records = []
     for n in np.unique(counts):
-        sel = np.flatnonzero(counts == n)
-        y = np.stack([values[starts[i]:starts[i] + n] for i in sel])
-        for i, model in zip(sel, select_models(y, m, forms)):
-            last = starts[i] + n - 1
-            records.append({"unique_id": ids[i], "depth": int(depth[starts[i]]), **model,
-                            "n_obs": int(n), "last_ds": days[last]})
+        same_length = np.flatnonzero(counts == n)
+        for lo in range(0, same_length.size, SERIES_PER_CALL):
+            sel = same_length[lo:lo + SERIES_PER_CALL]
+            y = np.stack([values[starts[i]:starts[i] + n] for i in sel])
+            for i, model in zip(sel, select_models(y, m, forms)):
+                last = starts[i] + n - 1
+                records.append({"unique_id": ids[i], "depth": int(depth[starts[i]]), **model,
+                                "n_obs": int(n), "last_ds": days[last]})
     return pd.DataFrame.from_records(records, columns=MODEL_COLUMNS)
 
 
 def fit_auto(series: DataFrame, season_length: int = 30, forms: Sequence[str] = ALL_FORMS,
-             buckets: int | None = None) -> DataFrame:
+             buckets: int | None = None, nodes_per_bucket: int = NODES_PER_BUCKET) -> DataFrame:
     """Select and fit a smoothing model for every node of ``series`` (unique_id, depth, ds, y).
 
     Returns the model table (``MODEL_SCHEMA``). ``buckets`` sets how many groups the nodes
-    are hashed into (by default twice the default parallelism); the explicit repartition
-    keeps adaptive execution from folding this CPU-heavy step into a few tasks.
+    are hashed into. By default there are at least twice the default parallelism and
+    enough that a group holds about ``nodes_per_bucket`` nodes (one count of the distinct
+    nodes decides), so a group's rows stay bounded however many nodes the tree has. The
+    explicit repartition keeps adaptive execution from folding this CPU-heavy step into
+    a few tasks.
     """
     forms = tuple(forms)
     for f in forms:
@@ -303,7 +312,10 @@ def fit_auto(series: DataFrame, season_length: int = 30, forms: Sequence[str] =
     # Ship this module's code with the task, so workers need no installed copy of the package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = series.sparkSession
-    n_buckets = buckets or max(2, 2 * spark.sparkContext.defaultParallelism)
+    n_buckets = buckets
+    if not n_buckets:
+        nodes = series.select("unique_id").distinct().count()
+        n_buckets = max(2, 2 * spark.sparkContext.defaultParallelism, math.ceil(nodes / nodes_per_bucket))
     m = int(season_length)
     keyed = (series.select("unique_id", F.col("depth").cast("int").alias("depth"), "ds",
                            F.col("y").cast("double").alias("y"))
