@@ -26,14 +26,19 @@ def fit_ets_level_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.select("unique_id", "depth", "model", "alpha", "last_level", "n_obs", "last_ds")
 
 
-LEVEL_FIXED_SQL = f"""
+def level_fixed_sql(series: str = NODE_SERIES_SQL) -> str:
+    """The fixed level-only model of every node of a node-series statement."""
+    return f"""
 SELECT unique_id, depth, 'A,N,N' AS model, CAST({_alpha_sql()} AS DOUBLE) AS alpha,
        list_reduce(list(y ORDER BY ds), lambda acc, x: acc + CAST({_alpha_sql()} AS DOUBLE) * (x - acc)) AS last_level,
        CAST(count(*) AS INTEGER) AS n_obs, max(ds) AS last_ds
-FROM ({NODE_SERIES_SQL}) GROUP BY unique_id, depth
+FROM ({series}) GROUP BY unique_id, depth
 """
 
 
+LEVEL_FIXED_SQL = level_fixed_sql()
+
+
 def fit_ets_damped_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damped-trend model per node with alpha 0.2, beta 0.05, phi 0.9."""
     models = ets.fit_damped(node_series(spark, tables_dir), 0.2, 0.05, 0.9)
@@ -78,12 +83,17 @@ def forecast_level_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ets.forecast(ets.fit_level(node_series(spark, tables_dir), FIXED_LEVEL_ALPHAS), HORIZON)
 
 
-LEVEL_FORECAST_SQL = f"""
+def level_forecast_sql(series: str = NODE_SERIES_SQL) -> str:
+    """The fixed level-only model's forecasts for the 30 days after each node's last day."""
+    return f"""
 SELECT unique_id, CAST(last_ds + CAST(k AS INTEGER) AS DATE) AS ds, last_level AS y_hat
-FROM ({LEVEL_FIXED_SQL}) CROSS JOIN range(1, {HORIZON + 1}) r(k)
+FROM ({level_fixed_sql(series)}) CROSS JOIN range(1, {HORIZON + 1}) r(k)
 """
 
 
+LEVEL_FORECAST_SQL = level_forecast_sql()
+
+
 def naive_last_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each node's last daily value repeated for the next 30 days."""
     return ets.naive_forecast(node_series(spark, tables_dir), HORIZON)

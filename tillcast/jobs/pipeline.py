@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.jobs.hierarchy import LEVELS, _panel
+from tillcast.jobs.reconciliation import RECONCILED_NONNEG_SQL, TREE_SQL
 from tillcast.jobs.sql_common import NODE_SERIES_SQL, PANEL_SQL
 from tillcast.plans import end_to_end
 from tillcast.plans.predict import predict
@@ -101,6 +102,13 @@ def forecast_end_to_end_fixed(spark: SparkSession, tables_dir: str) -> DataFrame
     return _run(spark, tables_dir, "level")
 
 
+# Leaf rows of the non-negative reconciliation of the fixed level-only forecasts.
+FIXED_RUN_SQL = f"""
+SELECT r.ds, r.y_hat, r.y_rec, 'Total' AS total, t.shop_id, t.item_id
+FROM ({RECONCILED_NONNEG_SQL}) r JOIN ({TREE_SQL}) t USING (unique_id) WHERE t.depth = 2
+"""
+
+
 def write_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the fixed run's leaf forecasts under a given run stamp; report folder and rows."""
     rows = forecast_end_to_end_fixed(spark, tables_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.jobs.hierarchy import shop_cities
-from tillcast.jobs.pipeline import forecast_end_to_end_fixed
+from tillcast.jobs.pipeline import FIXED_RUN_SQL, forecast_end_to_end_fixed
 from tillcast.sources.tables import read_table
 
 TOP_ITEMS = 5
@@ -22,6 +22,14 @@ def forecast_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             F.count_distinct("shop_id").alias("shops"))
 
 
+CITY_FORECAST_SQL = f"""
+SELECT coalesce(s.city, '') AS city, r.ds, sum(r.y_hat) AS y_hat, sum(r.y_rec) AS y_rec,
+       count(DISTINCT r.shop_id) AS shops
+FROM ({FIXED_RUN_SQL}) r LEFT JOIN shop_directory s USING (shop_id)
+GROUP BY coalesce(s.city, ''), r.ds
+"""
+
+
 def forecast_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published forecasts with shop, item and category names attached as stored."""
     rows = forecast_end_to_end_fixed(spark, tables_dir)
@@ -34,6 +42,14 @@ def forecast_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "item_category_id", "category_name")
 
 
+NAMED_FORECAST_SQL = f"""
+SELECT r.shop_id, r.item_id, r.ds, r.y_hat, r.y_rec, s.shop_name, i.item_name, i.item_category_id,
+       c.category_name
+FROM ({FIXED_RUN_SQL}) r LEFT JOIN shop_directory s USING (shop_id)
+LEFT JOIN item_catalog i USING (item_id) LEFT JOIN item_categories c USING (item_category_id)
+"""
+
+
 def item_totals(rows: DataFrame) -> DataFrame:
     """Per shop and item: base and reconciled units over the forecast days, first and last day."""
     return rows.groupBy("shop_id", "item_id").agg(
@@ -46,6 +62,13 @@ def next_month_item_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_totals(forecast_end_to_end_fixed(spark, tables_dir))
 
 
+ITEM_TOTALS_SQL = f"""
+SELECT shop_id, item_id, sum(y_hat) AS units_base, sum(y_rec) AS units_rec, min(ds) AS first_ds,
+       max(ds) AS last_ds
+FROM ({FIXED_RUN_SQL}) GROUP BY shop_id, item_id
+"""
+
+
 def top_items(totals: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
     """The k items of each shop with the most reconciled units; near-equal totals go to
     the smaller item id.
@@ -64,3 +87,13 @@ def top_items(totals: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
 def top_forecast_items_per_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five items each shop is expected to sell most of over the forecast days."""
     return top_items(item_totals(forecast_end_to_end_fixed(spark, tables_dir)))
+
+
+# Totals within the tie tolerance rank by the smaller item id.
+TOP_ITEMS_SQL = f"""
+SELECT shop_id, CAST(rank AS INTEGER) AS rank, item_id, units_rec FROM (
+  SELECT shop_id, item_id, units_rec,
+         row_number() OVER (PARTITION BY shop_id ORDER BY round(units_rec / {TIE_TOLERANCE}) DESC, item_id) AS rank
+  FROM ({ITEM_TOTALS_SQL}))
+WHERE rank <= {TOP_ITEMS}
+"""
