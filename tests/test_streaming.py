@@ -75,9 +75,15 @@ def test_watermarked_shop_totals_split_too_late_rows(spark):
     out = _run(spark, jobs.track_daily_shop_totals, rows)
     got = {(r.shop_id, r.ds): (r.units, r.lines, r.late_lines) for r in jobs.daily_shop_totals(spark, out).collect()}
     assert got[(1, dt.date(2014, 3, 1))][2] == 1
-    closed = {(r.shop_id, r.ds): (r.units, r.lines) for r in jobs.closed_daily_shop_totals(spark, out).collect()}
-    assert closed and all(got[k][:2] == v for k, v in closed.items())
+    emitted = jobs.closed_daily_shop_totals(spark, out).collect()
+    closed = {(r.shop_id, r.ds): (r.units, r.lines) for r in emitted}
+    assert closed and len(emitted) == len(closed)
+    assert all(got[k][:2] == v for k, v in closed.items())
     assert all(k[1] + dt.timedelta(days=8) <= dt.date(2014, 3, 12) for k in closed)
+    valid = validate.distinct_valid_sales(spark.createDataFrame(rows, SALES_SCHEMA))
+    horizon = valid.agg(F.max("received_at")).first()[0]
+    due = {k for k in got if dt.datetime.combine(k[1] + dt.timedelta(days=8), dt.time()) <= horizon}
+    assert set(closed) == due
 
 
 def test_validation_counts_and_complete_series(spark):

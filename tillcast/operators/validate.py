@@ -12,17 +12,21 @@ from tillcast.sources.tables import SALES_COLUMNS
 REASONS = ("bad_date", "null_shop", "null_item")
 
 
-def rejection_reason(date: str = "date", shop: str = "shop_id", item: str = "item_id") -> Column:
-    """Why a raw row is rejected, or null when it is valid."""
-    return (F.when(parse_day_month_year(date).isNull(), F.lit("bad_date"))
+def rejection_reason(day: str = "ds", shop: str = "shop_id", item: str = "item_id") -> Column:
+    """Why a raw row is rejected, or null when it is valid; ``day`` is the parsed date."""
+    return (F.when(F.col(day).isNull(), F.lit("bad_date"))
             .when(F.col(shop).isNull(), F.lit("null_shop"))
             .when(F.col(item).isNull(), F.lit("null_item")))
 
 
 def classify_sales(sales: DataFrame) -> DataFrame:
-    """The raw rows with ``ds`` (the parsed day) and ``reason`` (null for valid rows)."""
-    return sales.select(*SALES_COLUMNS, parse_day_month_year("date").alias("ds"),
-                        rejection_reason().alias("reason"))
+    """The raw rows with ``ds`` (the parsed day) and ``reason`` (null for valid rows).
+
+    The day is parsed once and the reason read from it; the optimizer keeps the two
+    projections apart rather than repeat the parse.
+    """
+    parsed = sales.select(*SALES_COLUMNS, parse_day_month_year("date").alias("ds"))
+    return parsed.select(*SALES_COLUMNS, "ds", rejection_reason().alias("reason"))
 
 
 def rejected_sales(sales: DataFrame) -> DataFrame:

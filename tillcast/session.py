@@ -16,7 +16,9 @@ def build_session(master: str | None = None, app_name: str = "tillcast",
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and partition counts at run time and splits skewed
-    join partitions; the UI server stays off. On a cluster, pass the master and let the
+    join partitions; partitioned writes with few partition values (such as the checked
+    feed's verdicts) keep one open file per value instead of sorting the rows first; the
+    UI server stays off. On a cluster, pass the master and let the
     cluster's own configuration (including ``spark.checkpoint.dir``) apply.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -30,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "tillcast",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.maxConcurrentOutputFileWriters": "8",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -45,9 +45,12 @@ def batch_folder(out_dir: str, batch_id: int) -> str:
     return join_path(out_dir, f"batch_id={batch_id}")
 
 
-def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, out_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows into its own folder, replacing a half-done earlier try."""
-    df.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_folder(out_dir, batch_id))
 
 
 def run_until_caught_up(query_builder: Callable[[], object]) -> None:
@@ -58,11 +61,18 @@ def run_until_caught_up(query_builder: Callable[[], object]) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """All micro-batch folders of a foreachBatch sink as one table (empty when none yet)."""
+def read_batches(spark: SparkSession, out_dir: str, schema: str, before: int | None = None) -> DataFrame:
+    """All micro-batch folders of a foreachBatch sink as one table (empty when none yet).
+
+    With ``before``, only the batches numbered below it: a batch that is run again after a
+    failure must not see its own half-written output.
+    """
     try:
-        return spark.read.parquet(out_dir).drop("batch_id")
+        rows = spark.read.parquet(out_dir)
     except Exception as err:  # no batch has committed yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < F.lit(before))
+    return rows.drop("batch_id")

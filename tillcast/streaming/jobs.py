@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.measures import units_or_zero
 from tillcast.sources.storage import join_path
 from tillcast.sources.tables import SALES_COLUMNS
-from tillcast.streaming.feed import (classified_stream, read_batches, read_feed_stream, run_until_caught_up,
-                                     valid_unique_stream, write_batch)
+from tillcast.streaming.feed import (batch_folder, classified_stream, read_batches, read_feed_stream,
+                                     run_until_caught_up, valid_unique_stream, write_batch)
 
 COMPLETE_MONTHS = 34
 # A day closes one week after it ends: rows received at or after ds + 8 days are too late.
@@ -99,15 +99,26 @@ def complete_series_status(spark: SparkSession, out_dir: str, n_periods: int = C
     return periods.withColumn("complete", F.col("periods") == F.lit(n_periods))
 
 
+PARTIALS_SCHEMA = ("shop_id bigint, units double, lines bigint, late_lines bigint, "
+                   "max_received timestamp_ntz, ds date")
+
+
 def track_daily_shop_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                             files_per_trigger: int | None = 1) -> None:
     """Daily units per shop from unique valid rows, closing each day a week after it ends.
 
-    Each batch appends its partial sums per (shop, day): on-time units and lines, and
-    too-late lines (received at or after day + 8 days), which never count as units.
-    Days whose closing time the feed has passed are then written once to ``closed``,
-    with the totals that can no longer change.
+    Each batch appends its partial sums per (shop, day), partitioned by day: on-time units
+    and lines, and too-late lines (received at or after day + 8 days), which never count as
+    units. The feed's horizon (latest arrival so far) is logged per batch. A day closes
+    once the horizon reaches day + 8 days; each batch writes the (shop, day) totals that
+    closed since the previous horizon, or that it touched after they closed, to ``closed``,
+    once. It reads only the partials and emitted rows of those days, so a batch's work
+    does not grow with the length of the stream.
     """
+    partials_dir = join_path(out_dir, "partials")
+    progress_dir = join_path(out_dir, "progress")
+    closed_dir = join_path(out_dir, "closed")
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         late = F.col("received_at") >= F.to_timestamp(F.date_add("ds", CLOSE_AFTER_DAYS))
         partial = batch.groupBy("shop_id", "ds").agg(
@@ -115,20 +126,30 @@ def track_daily_shop_totals(spark: SparkSession, landing_dir: str, out_dir: str,
             F.count(F.when(~late, 1)).alias("lines"),
             F.count(F.when(late, 1)).alias("late_lines"),
             F.max("received_at").alias("max_received"))
-        write_batch(partial, join_path(out_dir, "partials"), batch_id)
+        write_batch(partial, partials_dir, batch_id, partition_by=("ds",))
         session = batch.sparkSession
-        partials = session.read.parquet(join_path(out_dir, "partials"))
-        horizon = partials.agg(F.max("max_received")).first()[0]
-        if horizon is None:
+        this = session.read.schema(PARTIALS_SCHEMA).parquet(batch_folder(partials_dir, batch_id))
+        seen = this.agg(F.max("max_received")).first()[0]
+        previous = read_batches(session, progress_dir, "horizon timestamp_ntz", before=batch_id).agg(
+            F.max("horizon")).first()[0]
+        known = [h for h in (seen, previous) if h is not None]
+        if not known:
             return
-        # A day closes when the feed has reached ds + 8 days; emit the newly closed ones.
-        closed_dir = join_path(out_dir, "closed")
-        emitted = read_batches(session, closed_dir, "shop_id bigint, ds date")
-        closing = F.to_timestamp(F.date_add("ds", CLOSE_AFTER_DAYS)) <= F.lit(horizon)
-        totals = (partials.where(closing).groupBy("shop_id", "ds")
-                  .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines")))
+        horizon = max(known)
+        # Days that close now, and days this batch touched whose closing time has passed.
+        closes = F.to_timestamp(F.date_add("ds", CLOSE_AFTER_DAYS))
+        newly = closes <= F.lit(horizon)
+        if previous is not None:
+            newly = newly & (closes > F.lit(previous))
+        touched = [r["ds"] for r in this.where(closes <= F.lit(horizon)).select("ds").distinct().collect()]
+        wanted = newly | F.col("ds").isin(touched) if touched else newly
+        partials = read_batches(session, partials_dir, PARTIALS_SCHEMA, before=batch_id + 1).where(wanted)
+        emitted = read_batches(session, closed_dir, "shop_id bigint, ds date", before=batch_id).where(wanted)
+        totals = partials.groupBy("shop_id", "ds").agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"))
         fresh = totals.join(emitted.select("shop_id", "ds"), ["shop_id", "ds"], "left_anti")
-        write_batch(fresh, closed_dir, batch_id)
+        write_batch(fresh.select("shop_id", "units", "lines", "ds"), closed_dir, batch_id, partition_by=("ds",))
+        # Logged last: a batch that fails before this point is redone from its start.
+        write_batch(session.createDataFrame([(horizon,)], "horizon timestamp_ntz"), progress_dir, batch_id)
 
     stream = valid_unique_stream(read_feed_stream(spark, landing_dir, files_per_trigger))
     run_until_caught_up(lambda: stream.writeStream.foreachBatch(per_batch)
@@ -137,9 +158,7 @@ def track_daily_shop_totals(spark: SparkSession, landing_dir: str, out_dir: str,
 
 def daily_shop_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Units, on-time lines and too-late lines per shop and day over everything streamed."""
-    partials = read_batches(spark, join_path(out_dir, "partials"),
-                            "shop_id bigint, ds date, units double, lines bigint, late_lines bigint, "
-                            "max_received timestamp_ntz")
+    partials = read_batches(spark, join_path(out_dir, "partials"), PARTIALS_SCHEMA)
     return partials.groupBy("shop_id", "ds").agg(
         F.sum("units").alias("units"), F.sum("lines").cast("bigint").alias("lines"),
         F.sum("late_lines").cast("bigint").alias("late_lines"))
@@ -147,7 +166,8 @@ def daily_shop_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def closed_daily_shop_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The days emitted so far as closed, with their final units and lines."""
-    return read_batches(spark, join_path(out_dir, "closed"), "shop_id bigint, ds date, units double, lines bigint")
+    closed = read_batches(spark, join_path(out_dir, "closed"), "shop_id bigint, units double, lines bigint, ds date")
+    return closed.select("shop_id", "ds", "units", "lines")
 
 
 def upsert_daily_totals(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
