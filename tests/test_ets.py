@@ -117,3 +117,25 @@ def test_auto_fit_on_spark_gives_one_model_per_node(spark):
     models = ets_auto.fit_auto(series, 30, buckets=3).collect()
     assert sorted(m.unique_id for m in models) == ["Total", "Total/1", "Total/2"]
     assert all(m.n_obs == 90 and m.last_ds == D0 + dt.timedelta(days=89) for m in models)
+
+
+def test_auto_fit_does_not_depend_on_grouping(spark, monkeypatch):
+    rows = []
+    for i in range(7):
+        uid = f"Total/{i}"
+        rows += [(uid, 1, D0 + dt.timedelta(days=k), 10.0 + i + math.sin(k / (2.0 + i))) for k in range(70)]
+    # Two series of another length, so one group holds series of several lengths.
+    for uid in ("Total/7", "Total/8"):
+        rows += [(uid, 1, D0 + dt.timedelta(days=k), 5.0 + k % 4) for k in range(40)]
+    series = spark.createDataFrame(rows, "unique_id string, depth int, ds date, y double")
+    one = {m.unique_id: m.asDict() for m in ets_auto.fit_auto(series, 30, buckets=1).collect()}
+    monkeypatch.setattr(ets_auto, "SERIES_PER_CALL", 2)
+    many = {m.unique_id: m.asDict() for m in ets_auto.fit_auto(series, 30, nodes_per_bucket=2).collect()}
+    assert one.keys() == many.keys() and len(one) == 9
+    for uid, model in one.items():
+        assert model["model"] == many[uid]["model"]
+        assert model["last_level"] == pytest.approx(many[uid]["last_level"], rel=1e-9, abs=1e-9)
+        if model["aicc"] is None:
+            assert many[uid]["aicc"] is None
+        else:
+            assert model["aicc"] == pytest.approx(many[uid]["aicc"], rel=1e-9)
