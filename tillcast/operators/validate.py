@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.functions.dates import parse_day_month_year
 from tillcast.sources.tables import SALES_COLUMNS
@@ -45,18 +46,26 @@ def valid_sales(sales: DataFrame, with_day: bool = True) -> DataFrame:
     return valid.select(*SALES_COLUMNS, ds.alias("ds")) if with_day else valid.select(*SALES_COLUMNS)
 
 
+def _hash_safe(df: DataFrame, columns) -> list[str]:
+    """The columns whose equal values always hash alike (floating point aside: NaN, -0.0)."""
+    return [c for c in columns if not isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType))]
+
+
 def drop_replays(rows: DataFrame) -> DataFrame:
     """One copy of rows equal in all seven feed columns (nulls equal, NaN equal).
 
-    A hash aggregate on all seven columns: the partial step already removes replays that
-    sit in the same input split, and the shuffle spreads evenly because ``received_at``
+    Nearly every feed line is distinct, so a map-side partial aggregate would only build
+    (and spill) a hash map of the whole split. Instead the rows are hash-partitioned on
+    the non-floating-point feed columns, which equal rows share, and the aggregate on all
+    seven runs after that one shuffle. The shuffle spreads evenly because ``received_at``
     varies per line even within a hot shop or item.
     """
+    keyed = rows.repartition(*_hash_safe(rows, SALES_COLUMNS))
     extra = [c for c in rows.columns if c not in SALES_COLUMNS]
     if not extra:
-        return rows.distinct()
+        return keyed.distinct()
     # Extra columns are functions of the feed columns (such as the parsed day).
-    return rows.groupBy(*SALES_COLUMNS).agg(*[F.first(c).alias(c) for c in extra]).select(*rows.columns)
+    return keyed.groupBy(*SALES_COLUMNS).agg(*[F.first(c).alias(c) for c in extra]).select(*rows.columns)
 
 
 def count_copies(sales: DataFrame) -> DataFrame:
