@@ -24,7 +24,7 @@ FEATURE_BITS = 20
 BEGINNINGS = (3, 4, 5, 6, 7, 8, 10)
 #: A feature also exists as "at least this often in the text".
 OFTEN = 3
-FEATURES, VOTERS = 20_000, 200
+FEATURES, VOTERS = 5_000, 600
 TOGETHER_FROM = 0.6
 
 
@@ -99,7 +99,8 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
 def fit_linear(row: np.ndarray, column: np.ndarray, target: np.ndarray, width: int, rounds: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression on binary features with soft targets, by accelerated gradient steps."""
     n, weights, bias = len(target), np.zeros(width), float(np.log((target.mean() + 1e-3) / (1 - target.mean() + 1e-3)))
-    ahead, step = weights.copy(), 4 * n / max(1, np.bincount(row, minlength=n).max() * np.bincount(column, minlength=width).max())
+    # The curvature along a feature is at most a quarter of the features that its texts hold.
+    ahead, step = weights.copy(), 4 * n / np.maximum(1, np.bincount(column, np.bincount(row, minlength=n)[row], width))
     for t in range(rounds):
         chance = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, ahead[column], n), -30, 30)))
         error = chance - target
@@ -131,7 +132,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     pooled = (toxic + clean) / (totals[0] + totals[1])
     tell = (rate_toxic - rate_clean) / np.sqrt(pooled * (1 - pooled) * (1 / totals[1] + 1 / totals[0]) + 1e-9)
     best = feature[np.argsort(-np.abs(tell), kind="stable")[:FEATURES]]
-    marks = (tell > 4) & (rate_toxic > 8 * rate_clean)
+    marks = (tell > 4) & (toxic > 4 * clean)
     voters = feature[marks][np.argsort(-tell[marks], kind="stable")[:VOTERS]]
     wanted = np.zeros(1 << FEATURE_BITS, bool)
     wanted[best] = wanted[voters] = True
@@ -141,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     column = np.concatenate([*held.features.to_numpy(), np.zeros(0, np.int64)]).astype(np.int64)
     seat = np.full(1 << FEATURE_BITS, -1)
     seat[voters] = np.arange(len(voters))
-    votes = np.zeros((len(held), max(1, len(voters))))
+    votes = np.zeros((len(held), max(1, len(voters))), np.float32)
     fired = seat[column] >= 0
     votes[row[fired], seat[column[fired]]] = 1
     own = np.flatnonzero(wanted)
