@@ -21,10 +21,12 @@ from tillcast.llm.components import components
 from tillcast.llm.text import filled
 from tillcast.session import materialize
 
-#: 32 bands of 4 values find a pair of similarity 0.8 with a chance of 1 - 5e-8.
-BANDS, BAND_ROWS = 32, 4
+#: 32 bands of 5 values miss a pair of similarity 0.8 with a chance of 3e-6.
+BANDS, BAND_ROWS = 32, 5
 HASHES = BANDS * BAND_ROWS
 BATCH = 32
+#: The lowest bit of so many values is compared first, while candidates are being joined.
+BITS = 128
 MISS = 1e-7
 
 _rng = np.random.default_rng(7)
@@ -68,15 +70,18 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def _signed(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, key, sig = [], [], []
+            size, key, sig, bits = [], [], [], []
             for s in shingle_sets(batch.column("text"), width):
                 size.append(len(s))
                 total = mix(s.sum(dtype=np.uint64, keepdims=True) + mix(np.array([len(s)], np.uint64)))
                 key.append(int(total.view(np.int64)[0]) if len(s) else None)
-                sig.append(signature(s).tobytes() if len(s) else None)
+                values = signature(s)
+                sig.append(values.tobytes() if len(s) else None)
+                bits.append(np.packbits((values[:BITS] & 1).astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(size, pa.int64()), pa.array(key, pa.int64()),
-                 pa.array(sig, pa.binary())], ["doc_id", "text_key", "n_shingles", "set_key", "signature"])
+                 pa.array(sig, pa.binary()), *(pa.array([b[k] for b in bits], pa.int64()) for k in (0, 1))],
+                ["doc_id", "text_key", "n_shingles", "set_key", "signature", "bits_0", "bits_1"])
     return run
 
 
@@ -107,6 +112,18 @@ def fewest_matches(similarity: float, miss: float = MISS) -> list[tuple[int, int
     return out
 
 
+def most_different(similarity: float, miss: float = MISS) -> int:
+    """Differing bits of BITS above which a pair of the given similarity is this unlikely.
+
+    The lowest bits of two values differ half the time when the values do.
+    """
+    chance, differ, odds = 0.0, BITS, (1 - similarity) / 2
+    while chance < miss:
+        chance += math.comb(BITS, differ) * odds ** differ * (1 - odds) ** (BITS - differ)
+        differ -= 1
+    return differ + 1
+
+
 def _plausible(similarity: float):
     bounds = fewest_matches(similarity)
 
@@ -134,8 +151,8 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int
     likely = materialize(_both(pairs, classes, "signature").mapInArrow(
         _plausible(percent / 100), "a long, b long"), "likely-pairs")
     ends = likely.select(F.col("a").alias("set_key")).union(likely.select("b")).distinct()
-    holders = classes.join(ends, "set_key").select("set_key", F.col("first.doc_id").alias("_id"),
-                                                   F.col("first.text_key").alias("_key"))
+    holders = classes.join(ends, "set_key").select("set_key", F.col("doc_id").alias("_id"),
+                                                   F.col("text_key").alias("_key"))
     texts = (docs.join(holders, docs["doc_id"].eqNullSafe(holders["_id"]) & (F.col("text_key") == F.col("_key")))
              .select("set_key", "text"))
     sets = materialize(texts.mapInArrow(_listed(width), "set_key long, shingles array<long>")
@@ -154,21 +171,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nothing and kept. Rows that repeat doc_id and text share their fate. Null ids are linked
     like others and kept only where a group has no other id. Other columns are ignored.
 
-    Within a band, every class is first compared with one other class, which joins a large
-    group of near copies with few comparisons. Only classes that remain apart from the band's
+    Within a band, every class is first compared with the one that shares its bands with most
+    others. In a large group of near copies that is the text they were made from, so few
+    comparisons join the group. Only classes that remain apart from the band's
     largest component are then compared with all others of the band.
     """
     docs = docs.select("doc_id", filled("text").alias("text")).withColumn("text_key", F.xxhash64("text"))
     signed = materialize(docs.mapInArrow(
-        _signed(width), "doc_id long, text_key long, n_shingles long, set_key long, signature binary"), "signatures")
+        _signed(width), "doc_id long, text_key long, n_shingles long, set_key long, signature binary, bits_0 long, bits_1 long"), "signatures")
     classes = materialize(signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "signature")).alias("first"))
-        .select("set_key", "first", "first.signature"), "shingle-classes")
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "n_shingles", "bits_0", "bits_1", "signature")).alias("first"))
+        .select("set_key", "first.*"), "shingle-classes")
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + 4 * BAND_ROWS * i, 4 * BAND_ROWS))
                      for i in range(BANDS)])
     bands = classes.select("set_key", F.explode(keys).alias("band"))
-    bands = materialize(bands.join(bands.groupBy("band").agg(F.min("set_key").alias("hub"), F.count(F.lit(1)).alias("n"))
-                                   .where("n > 1").drop("n"), "band"), "shared-bands")
+    bands = materialize(bands.join(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band"),
+                        "shared-bands")
+    central = bands.groupBy("set_key").agg(F.sum("n").alias("company"))
+    hubs = (bands.join(central, "set_key").groupBy("band")
+            .agg(F.max(F.struct("company", "set_key")).alias("hub")).select("band", F.col("hub.set_key").alias("hub")))
+    bands = bands.join(hubs, "band").select("band", "set_key", "hub")
 
     stars = bands.where("set_key != hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
     links = materialize(_confirmed(stars, classes, docs, width, percent), "star-links")
@@ -177,14 +199,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .select("band", "set_key", F.coalesce("component", "set_key").alias("component")))
     largest = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
                .agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1"))
-    open_bands = materialize(placed.join(largest, "band"), "open-bands")
+    open_bands = materialize(placed.join(largest, "band").join(
+        classes.select("set_key", "n_shingles", "bits_0", "bits_1"), "set_key"), "open-bands")
     x, y = open_bands.where("component != largest").alias("x"), open_bands.alias("y")
-    apart = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")))
+    differ = sum(F.bit_count(F.col(f"x.bits_{k}").bitwiseXOR(F.col(f"y.bits_{k}"))) for k in (0, 1))
+    apart = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+                    & (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent)
+                    & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent)
+                    & (differ <= most_different(percent / 100)))
              .select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct())
     groups = components(links.unionByName(_confirmed(apart, classes, docs, width, percent)))
 
     of_class = classes.join(groups, F.col("set_key") == F.col("node"), "left").select(
-        "set_key", F.coalesce("component", "set_key").alias("component"), F.col("first.doc_id").alias("class_id"))
+        "set_key", F.coalesce("component", "set_key").alias("component"), F.col("doc_id").alias("class_id"))
     smallest = of_class.groupBy("component").agg(F.min("class_id").alias("component_id"))
     ids = of_class.join(smallest, "component").select("set_key", "component_id")
     return (signed.select("doc_id", "text_key", "n_shingles", "set_key").join(ids, "set_key", "left")
