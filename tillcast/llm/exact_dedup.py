@@ -65,7 +65,7 @@ def group_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame
     (same_bytes.withColumn("link", F.row_number().over(chain)).withColumn("slot", slot)
      .join(F.broadcast(directory), "slot").drop("slot")
      .repartition("depth", "bucket").write.partitionBy("depth", "bucket").parquet(path))
-    index = spark.read.parquet(path).select("key", "text_sha256", "keep_id", "group_size")
+    index = spark.read.schema(same_bytes.schema).parquet(path)
     return (entries.join(index, ["key", "text_sha256"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))
