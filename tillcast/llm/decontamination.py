@@ -88,7 +88,8 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
     width = known.edits[item] + 1
     band = diagonal // width + 2  # two more, so that no band is negative
     band[diagonal < -width] = 0
-    keys, shared = np.unique(np.concatenate((band, band - 1)) + (np.concatenate((item, item)) << 40), return_counts=True)
+    keys, shared = np.unique(band + (item << 40), return_counts=True)
+    shared[:-1] += np.where(keys[1:] == keys[:-1] + 1, shared[1:], 0)  # with the next band: twice the width, overlapping
     item, band = keys >> 40, (keys & ((1 << 40) - 1)) - 2
     lengths = np.array([len(t) for t in known.texts])
     enough = shared >= np.maximum(1, lengths[item] + 1 - Q * (known.edits[item] + 1))
