@@ -30,7 +30,7 @@ STATE_SHARE = 1e-4
 #: Arcs between states need this share; again at most the inverse of it many.
 ARC_SHARE = 2e-6
 DISCOUNT = 0.5
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 20
 END = np.uint64(0x5EED0FE2D)
 
 CHUNK_SCHEMA = "chunk long, doc_ids array<long>, lengths array<int>, words binary, hashes array<long>, counts array<long>"
