@@ -116,6 +116,13 @@ def test_missing_node_day_fails(spark):
         reconcile(base, _nodes(spark, PARENTS)).collect()
 
 
+def test_a_repeated_row_does_not_hide_a_missing_one(spark):
+    base = _base(spark, {D1: [1, 1, 1, 1, 1, 1], D2: [1, 1, 1, 1, 1, 1]})
+    at = lambda node: (F.col("unique_id") == node) & (F.col("ds") == D2)
+    with pytest.raises(ReconciliationError):
+        reconcile(base.where(~at("T/2")).unionByName(base.where(at("T/1"))), _nodes(spark, PARENTS)).collect()
+
+
 def test_non_finite_forecast_fails(spark):
     with pytest.raises(ReconciliationError):
         reconcile(_base(spark, {D1: [float("nan"), 1, 1, 1, 1, 1]}), _nodes(spark, PARENTS)).collect()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A sale day as written on the till: one- or two-digit day and month, four-digit year.
-DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+# A sale day as written on the till: one- or two-digit day and month, four-digit year from 0001.
+DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}$"
 DAY_MONTH_YEAR_FORMAT = "d.M.yyyy"
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.jobs.hierarchy import LEVELS, _panel
-from tillcast.jobs.models import level_forecast_sql
+from tillcast.jobs.models import SEASON_LENGTH, level_forecast_sql
 from tillcast.jobs.reconciliation import reconciled_sql
 from tillcast.jobs.sql_common import NODE_SERIES_SQL
 from tillcast.operators import hierarchy
-from tillcast.operators.evaluate import forecast_errors, origin_forecasts
+from tillcast.operators.evaluate import forecast_errors, origin_forecasts, selection_gain
 from tillcast.plans.train import FIXED_LEVEL_ALPHAS
 from tillcast.session import materialize
 
@@ -38,6 +38,15 @@ def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errors.select("unique_id", "depth", "mae_base", "mae_rec", "rmse_base", "rmse_rec")
 
 
+def holdout_accuracy_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per depth, what automatic model selection gains over the last 30 calendar days held out."""
+    series, nodes, last = _series_and_nodes(spark, tables_dir)
+    if last is None:
+        return spark.createDataFrame([], "depth int, nodes bigint, mae_fixed double, mae_auto double, "
+                                         "mae_rec_fixed double, mae_rec_auto double, auto_wins bigint")
+    return selection_gain(series, nodes, last - dt.timedelta(days=HORIZON), HORIZON, SEASON_LENGTH, FIXED_LEVEL_ALPHAS)
+
+
 def rolling_origin_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per node and origin (30, 60 and 90 days before the end), base and reconciled errors."""
     series, nodes, last = _series_and_nodes(spark, tables_dir)

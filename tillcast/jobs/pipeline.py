@@ -9,12 +9,13 @@ from tillcast.jobs.hierarchy import LEVELS, _panel
 from tillcast.jobs.reconciliation import RECONCILED_NONNEG_SQL, TREE_SQL
 from tillcast.jobs.sql_common import NODE_SERIES_SQL, PANEL_SQL
 from tillcast.plans import end_to_end
-from tillcast.plans.predict import predict
+from tillcast.plans.predict import predict, reconciled_forecasts
 from tillcast.plans.prepare import panel_schema
 from tillcast.plans.train import train_bundle_tables
 from tillcast.session import fresh_folder
 from tillcast.sources.bundle import load_bundle, save_bundle
 from tillcast.sources.forecast_sink import write_forecast as publish
+from tillcast.sources.storage import join_path
 from tillcast.sources.tables import read_headed_csv, read_sales, write_headed_csv
 
 SEASON_LENGTH = 30
@@ -102,6 +103,15 @@ def forecast_end_to_end_fixed(spark: SparkSession, tables_dir: str) -> DataFrame
     return _run(spark, tables_dir, "level")
 
 
+def forecast_end_to_end_at_least(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-to-end run for series with sales in at least 24 months; returns all nodes."""
+    work = fresh_folder(spark, "run")
+    end_to_end.run(read_sales(spark, tables_dir), work, 24, "at_least", season_length=SEASON_LENGTH, h=HORIZON)
+    bundle = load_bundle(spark, join_path(work, "bundle"))
+    return (reconciled_forecasts(bundle, HORIZON).join(bundle.nodes, "unique_id")
+            .select("unique_id", "depth", "shop_id", "item_id", "ds", "y_hat", "y_rec"))
+
+
 # Leaf rows of the non-negative reconciliation of the fixed level-only forecasts.
 FIXED_RUN_SQL = f"""
 SELECT r.ds, r.y_hat, r.y_rec, 'Total' AS total, t.shop_id, t.item_id

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators import ets
+from tillcast.operators import ets, ets_auto
 from tillcast.operators.reconcile import reconcile
 
 
@@ -40,3 +40,22 @@ def forecast_errors(forecasts: DataFrame, series: DataFrame, by: tuple[str, ...]
         F.first("depth").alias("depth"),
         F.avg(F.abs(e_base)).alias("mae_base"), F.avg(F.abs(e_rec)).alias("mae_rec"),
         F.sqrt(F.avg(e_base * e_base)).alias("rmse_base"), F.sqrt(F.avg(e_rec * e_rec)).alias("rmse_rec"))
+
+
+def selection_gain(series: DataFrame, nodes: DataFrame, origin, horizon: int, season_length: int,
+                   alphas: Mapping[int, float] | float) -> DataFrame:
+    """Per depth, held-out errors of the automatically selected models beside the fixed ones.
+
+    Both are fitted on the days up to ``origin``. Columns: depth, nodes, mae_fixed, mae_auto,
+    mae_rec_fixed, mae_rec_auto and auto_wins (nodes with a lower error after selection).
+    """
+    train = series.where(F.col("ds") <= F.lit(origin))
+    errors = {}
+    for kind, models in (("fixed", ets.fit_level(train, alphas)), ("auto", ets_auto.fit_auto(train, season_length))):
+        found = forecast_errors(reconcile(ets.forecast(models, horizon), nodes), series, ())
+        errors[kind] = found.select("unique_id", "depth", F.col("mae_base").alias(f"mae_{kind}"),
+                                    F.col("mae_rec").alias(f"mae_rec_{kind}"))
+    return (errors["fixed"].join(errors["auto"].drop("depth"), "unique_id").groupBy("depth")
+            .agg(F.count(F.lit(1)).alias("nodes"),
+                 *[F.avg(c).alias(c) for c in ("mae_fixed", "mae_auto", "mae_rec_fixed", "mae_rec_auto")],
+                 F.count_if(F.col("mae_auto") < F.col("mae_fixed")).alias("auto_wins")))

@@ -32,7 +32,7 @@ NEGATIVE_TOLERANCE = 1e-12
 
 
 class ReconciliationError(RuntimeError):
-    """Raised for incomplete or non-finite input, or when the non-negative loop does not end."""
+    """Raised for incomplete or non-finite input."""
 
 
 def _check_input(base: DataFrame, nodes: DataFrame, by: list[str]) -> int | None:
@@ -52,6 +52,9 @@ def _check_input(base: DataFrame, nodes: DataFrame, by: list[str]) -> int | None
         raise ReconciliationError(
             f"forecasts must cover every node on every day: {stats['rows']} rows for "
             f"{tree['n']} nodes and {stats['days']} days")
+    # With the right number of rows, a missing node-day always comes with a repeated one.
+    if repeated := base.groupBy("unique_id", *by).count().where("count > 1").first():
+        raise ReconciliationError(f"more than one forecast for {repeated['unique_id']} on one day")
     return tree["depth"]
 
 
@@ -92,14 +95,13 @@ def _sweep(levels: list[DataFrame], pinned: DataFrame | None, by: list[str]) ->
 
 
 def reconcile(forecasts: DataFrame, nodes: DataFrame, nonnegative: bool = True,
-              max_sweeps: int = 200, by: tuple[str, ...] = ("ds",)) -> DataFrame:
+              by: tuple[str, ...] = ("ds",)) -> DataFrame:
     """Reconciled forecasts: unique_id, the ``by`` columns, y_hat and y_rec for every node and day.
 
     ``forecasts`` holds (unique_id, *by, y_hat) for every node of ``nodes`` (unique_id,
     depth, parent_id) on every value of ``by`` (the forecast day by default; a back-test
-    adds its origin); anything less, or a non-finite forecast, fails. The non-negative
-    loop raises rather than return an approximation if it needs more than ``max_sweeps``
-    sweeps.
+    adds its origin); anything less, or a non-finite forecast, fails. Every non-negative
+    sweep but the last pins at least one more leaf to zero, so the loop ends on any tree.
     """
     by = list(by)
     tree = nodes.select("unique_id", "depth", "parent_id")
@@ -112,9 +114,7 @@ def reconcile(forecasts: DataFrame, nodes: DataFrame, nonnegative: bool = True,
               for d in range(depth_max + 1)]
     pinned = None
     pinned_count = 0
-    sweeps = 0
     while nonnegative:
-        sweeps += 1
         leaves = _sweep(levels, pinned, by)[depth_max]
         negative = leaves.where(F.col("x") < -NEGATIVE_TOLERANCE).select("unique_id", *by)
         # Pinned leaves come out exactly 0, so the new set is the old one plus the negatives.
@@ -123,8 +123,6 @@ def reconcile(forecasts: DataFrame, nodes: DataFrame, nonnegative: bool = True,
         count = grown.count()
         if count == pinned_count:
             break
-        if sweeps >= max_sweeps:
-            raise ReconciliationError(f"non-negative reconciliation did not end within {max_sweeps} sweeps")
         pinned, pinned_count = grown, count
     result = _sweep(levels, pinned, by)
     out = result[0].select("unique_id", *by, "y_hat", "x")
