@@ -39,12 +39,14 @@ def grams(data: bytes) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """An index of the q-grams of some benchmark items, in order of their codes."""
+    """An index of the q-grams of some benchmark items: ``codes`` are the different q-grams in
+    order, and code c occurs at ``item`` and ``place`` from ``first[c]`` to ``first[c + 1]``."""
 
     ids: list[int]
     texts: list[bytes]
     edits: np.ndarray
     codes: np.ndarray
+    first: np.ndarray
     item: np.ndarray
     place: np.ndarray
     slots: np.ndarray
@@ -58,7 +60,8 @@ def index_passages(items: list[tuple[int, bytes]], edit_percent: int) -> Passage
     order = np.argsort(codes, kind="stable")
     slots = np.zeros(1 << SLOT_BITS, bool)
     slots[(codes * _SPREAD) >> np.uint64(64 - SLOT_BITS)] = True
-    return Passages([i for i, _ in items], [t for _, t in items], edits, codes[order], item[order], place[order], slots)
+    different, first = np.unique(codes[order], return_index=True)
+    return Passages([i for i, _ in items], [t for _, t in items], edits, different, np.append(first, len(codes)), item[order], place[order], slots)
 
 
 def aligned(passage: bytes, window: bytes) -> tuple[int, int]:
@@ -81,8 +84,11 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
     starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
     codes = grams(data)
     at = np.flatnonzero(known.slots[(codes * _SPREAD) >> np.uint64(64 - SLOT_BITS)])
-    low, high = (np.searchsorted(known.codes, codes[at], side) for side in ("left", "right"))
-    count = high - low
+    code = np.minimum(np.searchsorted(known.codes, codes[at]), len(known.codes) - 1)
+    same = known.codes[code] == codes[at]
+    at, code = at[same], code[same]
+    low = known.first[code]
+    count = known.first[code + 1] - low
     posting = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum()) if len(at) else at
     item, diagonal = known.item[posting], np.repeat(at, count) - known.place[posting]
     width = known.edits[item] + 1
@@ -101,7 +107,8 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
         for r in {row, max(0, row - 1), min(row + 1, len(texts) - 1)}:
             first = max(int(starts[r]), int(b) * (k + 1) - k)
             last = min(int(starts[r + 1]) - 1, (int(b) + 2) * (k + 1) + m + k)
-            if last - first >= m - k:
+            # The band may lie across two texts; each must reach the bound on its own.
+            if last - first >= m - k and np.isin(grams(data[first:last]), grams(known.texts[i])).sum() >= m + 1 - Q * (k + 1):
                 edits, end = aligned(known.texts[i], data[first:last])
                 if edits <= k:
                     found[r, int(i), first + end - int(starts[r])] = edits
