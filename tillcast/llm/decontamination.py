@@ -64,6 +64,13 @@ def index_passages(items: list[tuple[int, bytes]], edit_percent: int) -> Passage
     return Passages([i for i, _ in items], [t for _, t in items], edits, different, np.append(first, len(codes)), item[order], place[order], slots)
 
 
+def shared_grams(a: bytes, b: bytes) -> int:
+    """How many q-grams two texts have in common, repeats counted as often as both have them."""
+    (x, n), (y, m) = (np.unique(grams(t), return_counts=True) for t in (a, b))
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    return int(np.minimum(n[i], m[j]).sum())
+
+
 def aligned(passage: bytes, window: bytes) -> tuple[int, int]:
     """(edits, end): the cheapest alignment of the whole passage inside the window."""
     at = window.find(passage)
@@ -108,7 +115,7 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
             first = max(int(starts[r]), int(b) * (k + 1) - k)
             last = min(int(starts[r + 1]) - 1, (int(b) + 2) * (k + 1) + m + k)
             # The band may lie across two texts; each must reach the bound on its own.
-            if last - first >= m - k and np.isin(grams(data[first:last]), grams(known.texts[i])).sum() >= m + 1 - Q * (k + 1):
+            if last - first >= m - k and shared_grams(data[first:last], known.texts[i]) >= m + 1 - Q * (k + 1):
                 edits, end = aligned(known.texts[i], data[first:last])
                 if edits <= k:
                     found[r, int(i), first + end - int(starts[r])] = edits
