@@ -94,3 +94,21 @@ def test_validation_counts_and_complete_series(spark):
     out = _run(spark, jobs.track_complete_series, rows)
     status = jobs.complete_series_status(spark, out, n_periods=1).collect()
     assert {(r.shop_id, r.item_id) for r in status if r.complete} == {(s, i) for s in (1, 2) for i in (100, 101, 102)}
+
+
+def test_rows_that_land_days_late_are_kept_and_their_replays_are_not(spark):
+    # Made up for the test: a day's file lands after later days, then lands again with one more row.
+    def line(day, units):
+        return (f"{day:02d}.03.2014", 14, 1, 100, None, units, dt.datetime(2014, 3, day, 10))
+
+    files = [[line(10, 1.0)], [line(11, 2.0)], [line(5, 3.0)], [line(5, 3.0), line(5, 4.0), line(11, 2.0)]]
+    run = tempfile.mkdtemp(prefix="tillcast-test-late-")
+    landing = os.path.join(run, "landing")
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"chunk={k}"))
+        for name, start in (("clean", jobs.ingest_feed), ("totals", jobs.upsert_daily_totals), ("shops", jobs.track_daily_shop_totals)):
+            start(spark, os.path.join(landing, "*", "*.parquet"), os.path.join(run, name), os.path.join(run, f"{name}-checkpoint"))
+    assert sorted(r.item_cnt_day for r in jobs.read_ingested(spark, os.path.join(run, "clean")).collect()) == [1, 2, 3, 4]
+    want = {dt.date(2014, 3, 5): (7, 2), dt.date(2014, 3, 10): (1, 1), dt.date(2014, 3, 11): (2, 1)}
+    assert {r.ds: (r.units, r.lines) for r in jobs.daily_totals(spark, os.path.join(run, "totals")).collect()} == want
+    assert {r.ds: (r.units, r.lines) for r in jobs.daily_shop_totals(spark, os.path.join(run, "shops")).collect()} == want

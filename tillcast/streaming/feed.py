@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.operators.validate import classify_sales
 from tillcast.sources.storage import join_path
 from tillcast.sources.tables import SALES_COLUMNS, SALES_SCHEMA
 
-# Replays carry the same received_at; a day of lateness in arrival order is tolerated.
-REPLAY_WINDOW = "1 day"
+CLEAN_SCHEMA = T.StructType([*SALES_SCHEMA.fields, T.StructField("ds", T.DateType()), T.StructField("arrival_day", T.DateType())])
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -28,19 +28,6 @@ def classified_stream(stream: DataFrame) -> DataFrame:
     return classify_sales(stream)
 
 
-def valid_unique_stream(stream: DataFrame) -> DataFrame:
-    """Valid rows with their day, each replay once.
-
-    Deduplication keys include ``received_at`` and the watermark is on it, so the
-    operator's state only spans the replay window and is evicted behind it.
-    """
-    valid = classified_stream(stream).where(F.col("reason").isNull()).select(
-        *SALES_COLUMNS, "ds", F.col("received_at").cast("timestamp").alias("_arrival"))
-    # Watermarks need a zoned timestamp; the cast is one-to-one, so keys keep their meaning.
-    unique = valid.withWatermark("_arrival", REPLAY_WINDOW).dropDuplicates([*SALES_COLUMNS, "_arrival"])
-    return unique.drop("_arrival")
-
-
 def batch_folder(out_dir: str, batch_id: int) -> str:
     return join_path(out_dir, f"batch_id={batch_id}")
 
@@ -61,7 +48,7 @@ def run_until_caught_up(query_builder: Callable[[], object]) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str, before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, out_dir: str, schema: str | T.StructType, before: int | None = None) -> DataFrame:
     """All micro-batch folders of a foreachBatch sink as one table (empty when none yet).
 
     With ``before``, only the batches numbered below it: a batch that is run again after a
@@ -76,3 +63,28 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str, before: int | N
     if before is not None:
         rows = rows.where(F.col("batch_id") < F.lit(before))
     return rows.drop("batch_id")
+
+
+def write_unique(spark: SparkSession, landing_dir: str, clean_dir: str, checkpoint_dir: str, files_per_trigger: int | None,
+                 then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Append all valid rows that have landed to ``clean_dir``, each replay once, however late it lands.
+
+    A replay carries the arrival time of its original, so a batch is compared with the stored
+    rows of its own arrival days only, and no state is kept in memory. A batch that runs again
+    replaces its earlier attempt. ``then`` receives the batch's new rows, read from the table.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        valid = (batch.where(F.col("reason").isNull())
+                 .select(*SALES_COLUMNS, "ds", F.to_date("received_at").alias("arrival_day")).distinct())
+        days = [r[0] for r in batch.select(F.to_date("received_at")).distinct().collect()]
+        stored = (read_batches(session, clean_dir, CLEAN_SCHEMA, before=batch_id)
+                  .where(F.col("arrival_day").isin([d for d in days if d]) | F.col("arrival_day").isNull()))
+        same = [valid[c].eqNullSafe(stored[c]) for c in SALES_COLUMNS]
+        write_batch(valid.join(stored, same, "left_anti"), clean_dir, batch_id, partition_by=("arrival_day",))
+        if then:
+            then(session.read.schema(CLEAN_SCHEMA).parquet(batch_folder(clean_dir, batch_id)).drop("arrival_day"), batch_id)
+
+    stream = classified_stream(read_feed_stream(spark, landing_dir, files_per_trigger))
+    run_until_caught_up(lambda: stream.writeStream.foreachBatch(per_batch)
+                        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.measures import units_or_zero
 from tillcast.sources.storage import join_path
 from tillcast.sources.tables import SALES_COLUMNS
-from tillcast.streaming.feed import (batch_folder, classified_stream, read_batches, read_feed_stream,
-                                     run_until_caught_up, valid_unique_stream, write_batch)
+from tillcast.streaming.feed import (CLEAN_SCHEMA, batch_folder, classified_stream, read_batches, read_feed_stream,
+                                     run_until_caught_up, write_batch, write_unique)
 
 COMPLETE_MONTHS = 34
 # A day closes one week after it ends: rows received at or after ds + 8 days are too late.
@@ -23,21 +23,22 @@ def ingest_feed(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_
     """Process all files that have landed: quarantine invalid rows, append clean unique rows.
 
     Two queries share the source: rejected rows (every copy, with its reason) go to
-    ``quarantine`` and valid rows, replays removed, with their day to ``clean``. Both are
-    file sinks with their own commit logs, so a restart neither loses nor doubles rows.
+    ``quarantine`` and valid rows, replays removed, with their day to ``clean``. Each has its
+    own commit log, so a restart neither loses nor doubles rows.
     """
     stream = read_feed_stream(spark, landing_dir, files_per_trigger)
     rejected = classified_stream(stream).where(F.col("reason").isNotNull()).select(*SALES_COLUMNS, "reason")
-    clean = valid_unique_stream(stream)
-    for name, df in (("quarantine", rejected), ("clean", clean)):
-        run_until_caught_up(lambda df=df, name=name: (
-            df.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", join_path(checkpoint_dir, name))
-            .trigger(availableNow=True).start(join_path(out_dir, name))))
+    run_until_caught_up(lambda: (
+        rejected.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", join_path(checkpoint_dir, "quarantine"))
+        .trigger(availableNow=True).start(join_path(out_dir, "quarantine"))))
+    write_unique(spark, landing_dir, join_path(out_dir, "clean"), join_path(checkpoint_dir, "clean"), files_per_trigger)
 
 
 def read_ingested(spark: SparkSession, out_dir: str, table: str = "clean") -> DataFrame:
     """The clean (or quarantine) table written by ``ingest_feed``."""
+    if table == "clean":
+        return read_batches(spark, join_path(out_dir, table), CLEAN_SCHEMA).select(*SALES_COLUMNS, "ds")
     return spark.read.parquet(join_path(out_dir, table))
 
 
@@ -151,9 +152,7 @@ def track_daily_shop_totals(spark: SparkSession, landing_dir: str, out_dir: str,
         # Logged last: a batch that fails before this point is redone from its start.
         write_batch(session.createDataFrame([(horizon,)], "horizon timestamp_ntz"), progress_dir, batch_id)
 
-    stream = valid_unique_stream(read_feed_stream(spark, landing_dir, files_per_trigger))
-    run_until_caught_up(lambda: stream.writeStream.foreachBatch(per_batch)
-                        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    write_unique(spark, landing_dir, join_path(out_dir, "clean"), checkpoint_dir, files_per_trigger, per_batch)
 
 
 def daily_shop_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -186,9 +185,7 @@ def upsert_daily_totals(spark: SparkSession, landing_dir: str, table_dir: str, c
             F.max("received_at").alias("last_received_at"))
         write_batch(delta, join_path(table_dir, "deltas"), batch_id)
 
-    stream = valid_unique_stream(read_feed_stream(spark, landing_dir, files_per_trigger))
-    run_until_caught_up(lambda: stream.writeStream.foreachBatch(per_batch)
-                        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    write_unique(spark, landing_dir, join_path(table_dir, "clean"), checkpoint_dir, files_per_trigger, per_batch)
 
 
 TOTALS_SCHEMA = "shop_id bigint, item_id bigint, ds date, units double, lines bigint, last_received_at timestamp_ntz"
