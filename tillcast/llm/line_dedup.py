@@ -4,6 +4,9 @@ An exact set-similarity join over the word sets of lines. Words are ordered from
 frequent; two sets of similarity t can only match if their rarest few words (the prefix)
 share one, their sizes are close, and enough words remain after the shared one. A parity
 bitmap bounds the number of differing words. What passes these filters is compared in full.
+
+Lines are never shuffled as text, except those of candidate pairs: a set travels as its
+prefix, and the texts of candidates are looked up in the documents again.
 """
 
 from __future__ import annotations
@@ -11,15 +14,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.text import ascii_lower, filled, words
+from tillcast.llm.text import filled, words
 from tillcast.session import materialize
 
 #: Word frequencies are kept as one byte for each of 2 to this power hash buckets.
 RARITY_BITS = 17
+#: Wanted lines are marked in one byte for each of 2 to this power hash buckets.
+WANTED_BITS = 20
+
+
+def bucket_of(key: Column, bits: int) -> Column:
+    return key.bitwiseAND((1 << bits) - 1).cast("int")
+
 
+def byte_table(values: DataFrame, bits: int) -> bytes:
+    """The rows (bucket, value from 1 to 127) as a table of fixed size, 0 where a bucket has none."""
+    table = bytearray(1 << bits)
+    for bucket, value in values.collect():
+        table[bucket] = value
+    return bytes(table)
 
-def bucket_of(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND((1 << RARITY_BITS) - 1)
+
+def looked_up(table: bytes, bucket: Column) -> Column:
+    return F.ascii(F.substring(F.lit(table), bucket + 1, F.lit(1)))
 
 
 def rarity_table(docs: DataFrame) -> bytes:
@@ -28,65 +45,80 @@ def rarity_table(docs: DataFrame) -> bytes:
     All words of all texts are counted. The table has a fixed size; words that share a bucket
     only look more frequent than they are, which costs time but never changes a result.
     """
-    counted = (docs.select(F.explode(words(ascii_lower(filled("text")))).alias("word"))
-               .groupBy(bucket_of(F.xxhash64("word")).cast("int").alias("bucket"))
-               .agg(F.floor(2 * F.log2(F.count(F.lit(1)))).cast("int").alias("level")))
-    levels = bytearray(1 << RARITY_BITS)
-    for row in counted.toLocalIterator():
-        levels[row.bucket] = row.level
-    return bytes(levels)
+    counted = (docs.select(F.explode(words(F.lower(filled("text")))).alias("word"))
+               .groupBy(bucket_of(F.xxhash64("word"), RARITY_BITS).alias("bucket"))
+               .agg((1 + F.floor(1.9 * F.log2(F.count(F.lit(1))))).cast("int").alias("level")))
+    return byte_table(counted, RARITY_BITS)
 
 
-def word_set(line: str) -> Column:
-    """The hashes of the different words of a line, case of A-Z ignored."""
-    return F.array_distinct(F.transform(words(ascii_lower(F.col(line))), lambda w: F.xxhash64(w)))
+def word_set(line: Column) -> Column:
+    """The hashes of the different words of a line in lower case."""
+    return F.array_distinct(F.transform(words(line), lambda w: F.xxhash64(w)))
 
 
-def line_sets(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line of at least ``min_words`` different words, with its set of word hashes."""
+def placed_lines(docs: DataFrame) -> DataFrame:
+    """One row per line: its place (doc_id, text_key, line_no) and its text."""
     text = filled("text")
-    lines = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return (lines.withColumn("tokens", word_set("line"))
-            .where(F.size("tokens") >= min_words)
-            .select(F.xxhash64(F.array_sort("tokens")).alias("set_key"),
-                    F.struct("doc_id", "text_key", "line_no").alias("place"), "line", "tokens"))
+    return (docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+            .select(F.struct("doc_id", "text_key", "line_no").alias("place"), "line"))
+
 
+def line_sets(docs: DataFrame, rarity: bytes, min_words: int) -> DataFrame:
+    """One row per line of at least ``min_words`` different words, with its words as numbers.
 
-def with_prefix(sets: DataFrame, rarity: bytes, percent: int) -> DataFrame:
-    """One row per set and prefix word: token, rank in the set, size, parity bitmap, place."""
-    rare_first = F.array_sort(F.transform("tokens", lambda t: F.struct(
-        F.substring(F.lit(rarity), bucket_of(t).cast("int") + 1, F.lit(1)).alias("level"), t.alias("token"))))
+    A word's number starts with its frequency class, so sorted numbers are ordered by rarity.
+    The lines of a document are filtered before they become rows: a filter on the rows
+    would split every text into words a second time.
+    """
+    def number(word_hash: Column) -> Column:
+        level = looked_up(rarity, bucket_of(word_hash, RARITY_BITS)).cast("long")
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+
+    text = filled("text")
+    lines = F.transform(F.split(F.lower(text), "\n"), lambda line, i: F.struct(
+        i.alias("line_no"), F.sort_array(F.transform(word_set(line), number)).alias("tokens")))
+    return (docs.select("doc_id", F.xxhash64(text).alias("text_key"),
+                        F.explode(F.filter(lines, lambda line: F.size(line["tokens"]) >= min_words)).alias("line"))
+            .select(F.struct("doc_id", "text_key", "line.line_no").alias("place"), "line.tokens",
+                    F.xxhash64("line.tokens").alias("set_key")))
+
+
+def distinct_sets(lines: DataFrame, percent: int) -> DataFrame:
+    """One row per different word set: its first place, size, parity bitmap and prefix."""
     parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(t, 58).cast("int"))))
+        F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
     length = F.size("tokens") - F.ceil(F.size("tokens") * percent / 100) + 1
-    return (sets
-            .select("set_key", "place", F.size("tokens").alias("size"), parity.alias("parity"),
-                    F.posexplode(F.slice(rare_first, F.lit(1), length.cast("int"))).alias("rank", "word"))
-            .select(F.col("word.token").alias("token"), "rank", "size", "parity", "set_key", "place"))
+    return (lines.select("set_key", F.struct("place", F.size("tokens").alias("size"), parity.alias("parity"),
+                                             F.slice("tokens", F.lit(1), length.cast("int")).alias("prefix")).alias("set"))
+            .groupBy("set_key").agg(F.min("set").alias("set")).select("set_key", "set.*"))
 
 
-def close_pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs that share a prefix word and pass the size, position and parity filters."""
-    a, b = later.alias("a"), earlier.alias("b")
+def may_match(percent: int) -> Column:
+    """The size, position and parity filters for rows a and b that share a prefix word."""
     total = F.col("a.size") + F.col("b.size")
     remaining = F.least(F.col("a.size") - F.col("a.rank"), F.col("b.size") - F.col("b.rank"))
     different = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
-    return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place"))
-                   & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-                   & (F.col("a.size") * 100 >= F.col("b.size") * percent)
-                   & (remaining * (100 + percent) >= total * percent)
-                   & (different * (100 + percent) <= total * (100 - percent)))
-            .select(F.col("a.set_key").alias("later"), F.col("b.set_key").alias("earlier")).distinct())
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The later set of every pair whose full word sets are similar enough."""
-    a = sets.select(F.col("set_key").alias("later"), F.col("tokens").alias("later_tokens"))
-    b = sets.select(F.col("set_key").alias("earlier"), F.col("tokens").alias("earlier_tokens"))
-    shared = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
-    return (pairs.join(a, "later").join(b, "earlier")
-            .where(shared * (100 + percent) >= (F.size("later_tokens") + F.size("earlier_tokens")) * percent)
-            .select(F.col("later").alias("set_key")).distinct())
+    return ((F.col("b.size") * 100 >= F.col("a.size") * percent) & (F.col("a.size") * 100 >= F.col("b.size") * percent)
+            & (remaining * (100 + percent) >= total * percent) & (different * (100 + percent) <= total * (100 - percent)))
+
+
+def later_of_similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The set_key of the later set of every pair (a, b) whose full word sets are similar enough."""
+    pairs = materialize(pairs.distinct(), "line-pairs")
+    keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+    wanted = materialize(keys.join(sets.select("set_key", "place"), "set_key"), "wanted-lines")
+    bucket = bucket_of(F.xxhash64("place"), WANTED_BITS)
+    marks = byte_table(wanted.select(bucket.alias("bucket"), F.lit(1)).distinct(), WANTED_BITS)
+    texts = (placed_lines(docs).where(looked_up(marks, bucket) == 1).join(wanted, "place")
+             .select("set_key", "place", "line").dropDuplicates(["set_key"]))
+    texts = materialize(texts.select("set_key", "place", word_set(F.lower("line")).alias("words")), "candidate-lines")
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("set_key").alias(end), F.col("place").alias(f"{end}_place"),
+                                        F.col("words").alias(f"{end}_words")), end)
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    return (pairs.where(shared * (100 + percent) >= (F.size("a_words") + F.size("b_words")) * percent)
+            .select(F.when(F.col("a_place") > F.col("b_place"), F.col("a")).otherwise(F.col("b")).alias("set_key"))
+            .distinct())
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
@@ -95,32 +127,41 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
     A line is repeated if an earlier line's word set has ``percent`` of the words of both in
     common (Jaccard). Earlier means a smaller doc_id (null first), then a smaller text hash,
     then a smaller line number. Lines of fewer than ``min_words`` different words, blank ones
-    included, are never repeated. A null text has no lines. Rows that repeat both doc_id and
+    included, are never repeated. The case of letters is ignored. A null text has no lines. Rows that repeat both doc_id and
     text are the same document and lose the same lines.
 
     Most lines of a large group of near copies resemble the group's first line, so every line
-    is compared with the first holder of its rarest words to begin with, and only lines that
-    this leaves undecided meet all others.
+    is compared with a line of the first document with its rarest words to begin with, and two lines that
+    are both known to be repeated are not compared again.
     """
-    lines = line_sets(docs, min_words)
-    sets = materialize(lines.groupBy("set_key").agg(F.min(F.struct("place", "line")).alias("first"))
-                       .select("set_key", "first.place", "first.line"), "line-sets")
-    sets = sets.withColumn("tokens", word_set("line"))
-    prefixes = with_prefix(sets, rarity_table(docs), percent)
-
-    rarest = materialize(prefixes.where("rank < 2"), "rarest-words")
-    holders = (rarest.groupBy("token").agg(F.min(F.struct("place", "set_key", "rank", "size", "parity")).alias("h"))
-               .select("token", "h.*"))
-    removed = materialize(confirmed(close_pairs(rarest, holders, percent), sets, percent), "near-first-lines")
-    undecided = prefixes.join(removed, "set_key", "left_anti")
-    rest = confirmed(materialize(close_pairs(undecided, prefixes, percent), "line-pairs"), sets, percent)
-    near = removed.unionByName(rest).withColumn("near", F.lit(True))
+    lines = line_sets(docs, rarity_table(docs), min_words)
+    sets = materialize(distinct_sets(lines, percent), "line-sets")
+
+    rarest = sets.select("place.doc_id", "set_key", "size", "parity", F.posexplode(F.slice("prefix", 1, 2)).alias("rank", "token"))
+    holders = (rarest.groupBy("token").agg(F.min(F.struct("doc_id", "set_key", "rank", "size", "parity")).alias("h"),
+                                             F.count(F.lit(1)).alias("n"))
+               .where("n > 1").select("token", "h.*"))
+    stars = (rarest.alias("a").join(holders.alias("b"), (F.col("a.token") == F.col("b.token"))
+                                    & (F.col("a.set_key") != F.col("b.set_key")) & may_match(percent))
+             .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
+    known = materialize(later_of_similar(stars, sets, docs, percent), "near-first-lines").withColumn("known", F.lit(True))
+
+    # Both sides of the join are the same rows with the same columns, so they are shuffled once.
+    prefixes = (sets.join(known, "set_key", "left")
+                .select("set_key", "size", "parity", F.coalesce("known", F.lit(False)).alias("known"),
+                        F.posexplode("prefix").alias("rank", "token")))
+    pairs = (prefixes.alias("a").join(prefixes.alias("b"), (F.col("a.token") == F.col("b.token"))
+                                      & (F.col("a.set_key") < F.col("b.set_key"))
+                                      & ~(F.col("a.known") & F.col("b.known")) & may_match(percent))
+             .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
+    near = (known.select("set_key").union(later_of_similar(pairs, sets, docs, percent)).distinct()
+            .withColumn("near", F.lit(True)))
 
     firsts = sets.select("set_key", F.col("place").alias("first_place")).join(near, "set_key", "left")
     return (lines.select("set_key", "place").join(firsts, "set_key")
             .where(F.col("near") | (F.col("place") != F.col("first_place")))
             .groupBy("place.doc_id", "place.text_key")
-            .agg(F.array_sort(F.collect_set("place.line_no")).alias("removed")))
+            .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed")))
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
