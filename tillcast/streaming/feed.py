@@ -81,7 +81,8 @@ def write_unique(spark: SparkSession, landing_dir: str, clean_dir: str, checkpoi
         stored = (read_batches(session, clean_dir, CLEAN_SCHEMA, before=batch_id)
                   .where(F.col("arrival_day").isin([d for d in days if d]) | F.col("arrival_day").isNull()))
         same = [valid[c].eqNullSafe(stored[c]) for c in SALES_COLUMNS]
-        write_batch(valid.join(stored, same, "left_anti"), clean_dir, batch_id, partition_by=("arrival_day",))
+        # A plain column: a folder for each day would hold tiny files, and file statistics prune as well.
+        write_batch(valid.join(stored, same, "left_anti"), clean_dir, batch_id)
         if then:
             then(session.read.schema(CLEAN_SCHEMA).parquet(batch_folder(clean_dir, batch_id)).drop("arrival_day"), batch_id)
 
