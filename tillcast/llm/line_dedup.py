@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.text import filled, words
+from tillcast.llm.text import filled
 from tillcast.session import materialize
 
 #: Word frequencies are kept as one byte for each of 2 to this power hash buckets.
@@ -39,21 +39,33 @@ def looked_up(table: bytes, bucket: Column) -> Column:
     return F.ascii(F.substring(F.lit(table), bucket + 1, F.lit(1)))
 
 
+def plain(text: Column) -> Column:
+    """The text in lower case with spaces for other white space but line ends.
+
+    Splitting at one fixed character is much faster than splitting at a pattern.
+    """
+    text = F.lower(text)
+    for space in "\t\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
+
+
 def rarity_table(docs: DataFrame) -> bytes:
     """A frequency class, one byte, for every bucket of word hashes.
 
     All words of all texts are counted. The table has a fixed size; words that share a bucket
     only look more frequent than they are, which costs time but never changes a result.
     """
-    counted = (docs.select(F.explode(words(F.lower(filled("text")))).alias("word"))
+    text = F.replace(plain(filled("text")), F.lit("\n"), F.lit(" "))
+    counted = (docs.select(F.explode(F.split(text, " ")).alias("word")).where("word != ''")
                .groupBy(bucket_of(F.xxhash64("word"), RARITY_BITS).alias("bucket"))
                .agg((1 + F.floor(1.9 * F.log2(F.count(F.lit(1))))).cast("int").alias("level")))
     return byte_table(counted, RARITY_BITS)
 
 
 def word_set(line: Column) -> Column:
-    """The hashes of the different words of a line in lower case."""
-    return F.array_distinct(F.transform(words(line), lambda w: F.xxhash64(w)))
+    """The hashes of the different words of a line made ``plain``."""
+    return F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w)))
 
 
 def placed_lines(docs: DataFrame) -> DataFrame:
@@ -63,33 +75,36 @@ def placed_lines(docs: DataFrame) -> DataFrame:
             .select(F.struct("doc_id", "text_key", "line_no").alias("place"), "line"))
 
 
-def line_sets(docs: DataFrame, rarity: bytes, min_words: int) -> DataFrame:
-    """One row per line of at least ``min_words`` different words, with its words as numbers.
+def line_sets(docs: DataFrame, rarity: bytes, percent: int, min_words: int) -> DataFrame:
+    """One row per line of at least ``min_words`` different words: place, size, parity bitmap and prefix.
 
     A word's number starts with its frequency class, so sorted numbers are ordered by rarity.
     The lines of a document are filtered before they become rows: a filter on the rows
     would split every text into words a second time.
     """
+    # As an array, parsed once when the query is planned, the table is read faster than as bytes.
+    levels = F.from_json(F.lit(str(list(rarity))), "array<tinyint>")
+
     def number(word_hash: Column) -> Column:
-        level = looked_up(rarity, bucket_of(word_hash, RARITY_BITS)).cast("long")
+        level = F.get(levels, bucket_of(word_hash, RARITY_BITS)).cast("long")
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
     text = filled("text")
-    lines = F.transform(F.split(F.lower(text), "\n"), lambda line, i: F.struct(
+    lines = F.transform(F.split(plain(text), "\n"), lambda line, i: F.struct(
         i.alias("line_no"), F.sort_array(F.transform(word_set(line), number)).alias("tokens")))
-    return (docs.select("doc_id", F.xxhash64(text).alias("text_key"),
+    rows = (docs.select("doc_id", F.xxhash64(text).alias("text_key"),
                         F.explode(F.filter(lines, lambda line: F.size(line["tokens"]) >= min_words)).alias("line"))
-            .select(F.struct("doc_id", "text_key", "line.line_no").alias("place"), "line.tokens",
-                    F.xxhash64("line.tokens").alias("set_key")))
-
-
-def distinct_sets(lines: DataFrame, percent: int) -> DataFrame:
-    """One row per different word set: its first place, size, parity bitmap and prefix."""
+            .select(F.struct("doc_id", "text_key", "line.line_no").alias("place"), "line.tokens"))
     parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
     length = F.size("tokens") - F.ceil(F.size("tokens") * percent / 100) + 1
-    return (lines.select("set_key", F.struct("place", F.size("tokens").alias("size"), parity.alias("parity"),
-                                             F.slice("tokens", F.lit(1), length.cast("int")).alias("prefix")).alias("set"))
+    return rows.select(F.xxhash64("tokens").alias("set_key"), "place", F.size("tokens").alias("size"),
+                       parity.alias("parity"), F.slice("tokens", F.lit(1), length.cast("int")).alias("prefix"))
+
+
+def distinct_sets(lines: DataFrame) -> DataFrame:
+    """One row per different word set, that of its first place."""
+    return (lines.select("set_key", F.struct("place", "size", "parity", "prefix").alias("set"))
             .groupBy("set_key").agg(F.min("set").alias("set")).select("set_key", "set.*"))
 
 
@@ -111,7 +126,7 @@ def later_of_similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent
     marks = byte_table(wanted.select(bucket.alias("bucket"), F.lit(1)).distinct(), WANTED_BITS)
     texts = (placed_lines(docs).where(looked_up(marks, bucket) == 1).join(wanted, "place")
              .select("set_key", "place", "line").dropDuplicates(["set_key"]))
-    texts = materialize(texts.select("set_key", "place", word_set(F.lower("line")).alias("words")), "candidate-lines")
+    texts = materialize(texts.select("set_key", "place", word_set(plain(F.col("line"))).alias("words")), "candidate-lines")
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("set_key").alias(end), F.col("place").alias(f"{end}_place"),
                                         F.col("words").alias(f"{end}_words")), end)
@@ -134,8 +149,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
     is compared with a line of the first document with its rarest words to begin with, and two lines that
     are both known to be repeated are not compared again.
     """
-    lines = line_sets(docs, rarity_table(docs), min_words)
-    sets = materialize(distinct_sets(lines, percent), "line-sets")
+    lines = materialize(line_sets(docs, rarity_table(docs), percent, min_words), "line-sets")
+    sets = materialize(distinct_sets(lines), "different-line-sets")
 
     rarest = sets.select("place.doc_id", "set_key", "size", "parity", F.posexplode(F.slice("prefix", 1, 2)).alias("rank", "token"))
     holders = (rarest.groupBy("token").agg(F.min(F.struct("doc_id", "set_key", "rank", "size", "parity")).alias("h"),
