@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, spark_rows
 from tillcast.jobs import feed_profile, panel
 from tillcast.operators import prep, validate
-from tillcast.sources.tables import SALES_SCHEMA
+from tillcast.sources.tables import SALES_SCHEMA, read_sales_csv
 
 SQL_CASES = [
     (panel.validate_sales, panel.REJECTED_ROWS_SQL),
@@ -138,3 +138,13 @@ def test_select_target_accepts_any_number_of_keys(spark):
     assert out.count() == len(SMALL)
     assert spark_rows(prep.select_target(df, keys=("shop_id",))) == spark_rows(
         df.select("shop_id", "ds", F.col("item_cnt_day").alias("y")))
+
+
+@pytest.mark.parametrize("second", ["item_id,shop_id,date,date_block_num,item_cnt_day\n7,5,02.01.2013,0,1\n",
+                                    "date,date_block_num,shop_id,item_id,item_cnt_day\n02.01.2013,0,5x,7,1\n"])
+def test_csv_files_with_another_header_or_bad_numbers_fail(spark, tmp_path, second):
+    (tmp_path / "a.csv").write_text("date,date_block_num,shop_id,item_id,item_cnt_day\n01.01.2013,0,5,7,1\n")
+    assert read_sales_csv(spark, str(tmp_path)).collect()[0]["shop_id"] == 5
+    (tmp_path / "b.csv").write_text(second)
+    with pytest.raises(Exception, match="header|not bigint"):
+        read_sales_csv(spark, str(tmp_path)).collect()

@@ -127,3 +127,36 @@ def test_predict_reads_levels_from_config(spark, sf0001):
     _, rows = predict(spark, path, _work(), 5)
     assert rows.columns == ["ds", "y_hat", "y_rec", "root", "shop_id", "item_id"]
     assert rows.count() == 5 * panel.select("shop_id", "item_id").distinct().count()
+
+
+def test_a_stopped_write_does_not_block_the_next_run(spark, sf0001):
+    work = _work()
+    sales = read_sales(spark, sf0001)
+    # Folders as a stopped run leaves them: some output, no marker of success.
+    for part in ("prepare/checked", "prepare/panel", "bundle/series", "bundle/models/batch=0",
+                 "forecasts/predictions_20240101_000000"):
+        os.makedirs(os.path.join(work, part, "_temporary"))
+    _, rows = end_to_end.run(sales, work, fit="level", stamp="20240101_000000")
+    _, clean = end_to_end.run(sales, _work(), fit="level", stamp="20240101_000000")
+    assert spark_rows(rows) == spark_rows(clean)
+    # Other parameters in the same folder fail instead of returning the old results.
+    with pytest.raises(ValueError, match="another folder"):
+        end_to_end.run(sales, work, fit="level", season_length=7, stamp="20240101_000000")
+    with pytest.raises(ValueError, match="another folder"):
+        prepare(sales, os.path.join(work, "prepare"), 12, "at_least")
+
+
+def test_a_stopped_refresh_loses_no_load(spark, sf0001, monkeypatch):
+    sales = read_sales(spark, sf0001)
+    loads = [sales.where(F.pmod(F.xxhash64("received_at"), F.lit(3)) == k) for k in range(3)]
+    store = _work()
+    incremental.build_panel_store(loads[0], store, 3, "at_least")
+    with monkeypatch.context() as stopped:
+        # The run ends after the daily table and before the panel.
+        stopped.setattr(incremental.prep, "panel_from_daily", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.refresh_panel_store(loads[1], store, 3, "at_least")
+    incremental.refresh_panel_store(loads[2], store, 3, "at_least")
+    incremental.refresh_panel_store(loads[1], store, 3, "at_least")
+    again = incremental.refresh_panel_store(loads[1], store, 3, "at_least")
+    assert spark_rows(again) == spark_rows(incremental.build_panel_store(sales, _work(), 3, "at_least"))

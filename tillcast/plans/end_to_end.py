@@ -14,7 +14,7 @@ from tillcast.operators import ets_auto
 from tillcast.plans.predict import predict
 from tillcast.plans.prepare import prepare
 from tillcast.plans.train import DEFAULT_LEVELS, FIXED_LEVEL_ALPHAS, train_bundle_tables
-from tillcast.sources.storage import join_path, path_exists
+from tillcast.sources.storage import join_path, match_parameters, path_exists
 
 
 def run(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "exact",
@@ -28,6 +28,8 @@ def run(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "exact
     bundle_path = join_path(work_dir, "bundle")
     train_bundle_tables(panel, bundle_path, levels, season_length, fit, forms, alphas, model_batches)
     out_dir = join_path(work_dir, "forecasts")
+    if stamp is not None:
+        match_parameters(spark, join_path(work_dir, "runs", stamp), h=h)
     if stamp is not None and path_exists(spark, join_path(out_dir, f"predictions_{stamp}", "_SUCCESS")):
         from tillcast.plans.predict import published_schema
         from tillcast.sources.bundle import load_bundle

@@ -17,33 +17,42 @@ from pyspark.sql import functions as F
 from tillcast.operators import ets_auto, hierarchy, prep
 from tillcast.operators.validate import distinct_valid_sales
 from tillcast.plans.train import DEFAULT_LEVELS, FIXED_LEVEL_ALPHAS, fit_models
-from tillcast.sources.bundle import Bundle, config_frame, load_bundle, read_series, write_table
-from tillcast.sources.storage import is_complete, join_path
-from tillcast.sources.versions import current_version, version_path
+from tillcast.sources.bundle import Bundle, config_frame, load_bundle, read_series
+from tillcast.sources.storage import input_identity, is_complete, join_path, match_parameters, write_table
+from tillcast.sources.versions import current_version, load_of, next_version
 
 
-def _write_version(daily: DataFrame, store: str, version: int, n_periods: int, mode: str) -> DataFrame:
+def load_identity(sales: DataFrame) -> str:
+    """The number of rows and a sum of row hashes, which tell one load from another."""
+    rows, hashes = sales.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sales.columns).cast("decimal(38,0)"))).first()
+    return f"{rows}-{int(hashes or 0) % (1 << 64):016x}"
+
+
+def _write_version(daily: DataFrame, store: str, version: str, n_periods: int, mode: str) -> DataFrame:
     spark = daily.sparkSession
-    daily_path = version_path(join_path(store, "daily"), version)
+    daily_path = join_path(store, "daily", version)
     if not is_complete(spark, daily_path):
-        daily.write.mode("overwrite").parquet(daily_path)
+        write_table(daily, daily_path)
     stored_daily = spark.read.parquet(daily_path)
-    panel_path = version_path(join_path(store, "panel"), version)
+    panel_path = join_path(store, "panel", version)
     if not is_complete(spark, panel_path):
-        prep.panel_from_daily(stored_daily, n_periods, mode).write.mode("overwrite").parquet(panel_path)
+        write_table(prep.panel_from_daily(stored_daily, n_periods, mode), panel_path)
     return spark.read.parquet(panel_path)
 
 
 def build_panel_store(sales: DataFrame, store: str, n_periods: int = 34, mode: str = "exact") -> DataFrame:
     """Version 0 of a panel store from an initial load of raw sales; returns the panel."""
-    return _write_version(prep.daily_units(distinct_valid_sales(sales)), store, 0, n_periods, mode)
+    if current_version(sales.sparkSession, join_path(store, "panel")) is not None:
+        raise FileExistsError(f"{store} already holds a panel; refresh it instead")
+    return _write_version(prep.daily_units(distinct_valid_sales(sales)), store,
+                          next_version(None, load_identity(sales)), n_periods, mode)
 
 
 def read_current_panel(spark: SparkSession, store: str) -> DataFrame:
     version = current_version(spark, join_path(store, "panel"))
     if version is None:
         raise FileNotFoundError(f"no committed panel in {store}")
-    return spark.read.parquet(version_path(join_path(store, "panel"), version))
+    return spark.read.parquet(join_path(store, "panel", version))
 
 
 def refresh_panel_store(new_sales: DataFrame, store: str, n_periods: int = 34, mode: str = "exact") -> DataFrame:
@@ -51,15 +60,19 @@ def refresh_panel_store(new_sales: DataFrame, store: str, n_periods: int = 34, m
 
     The previous version stays readable until the new panel has committed. Series may
     become complete, the calendar may widen at either end and late rows change earlier
-    days, exactly as a build from scratch over all rows would.
+    days, exactly as a build from scratch over all rows would. A version belongs to its
+    load: after a stop, repeat the same call, and no other load takes its place. Repeating
+    the latest load adds no rows again.
     """
     spark = new_sales.sparkSession
     current = current_version(spark, join_path(store, "panel"))
     if current is None:
         return build_panel_store(new_sales, store, n_periods, mode)
-    old_daily = spark.read.parquet(version_path(join_path(store, "daily"), current))
-    merged = prep.merge_daily([old_daily, prep.daily_units(distinct_valid_sales(new_sales))])
-    return _write_version(merged, store, current + 1, n_periods, mode)
+    load = load_identity(new_sales)
+    daily = spark.read.parquet(join_path(store, "daily", current))
+    if load != load_of(current):
+        daily = prep.merge_daily([daily, prep.daily_units(distinct_valid_sales(new_sales))])
+    return _write_version(daily, store, next_version(current, load), n_periods, mode)
 
 
 def changed_nodes(old_series: DataFrame, new_series: DataFrame) -> DataFrame:
@@ -78,10 +91,13 @@ def retrain_bundle(panel: DataFrame, old_bundle_path: str, path: str, levels: Se
 
     Models of unchanged nodes are copied as they are; nodes that no longer exist lose
     their models. Refits are stored in hash batches, so a stopped run resumes without
-    refitting what it already stored.
+    refitting what it already stored. Fails if ``path`` holds a bundle of another panel or
+    other parameters.
     """
     spark = panel.sparkSession
     levels = list(levels)
+    match_parameters(spark, join_path(path, "parameters"), levels=levels, season_length=season_length, fit=fit,
+                     forms=list(forms), batches=batches, panel=input_identity(panel), old_bundle=old_bundle_path)
     types = {lv: panel.schema[lv].dataType for lv in levels}
     series_path = join_path(path, "series")
     if not is_complete(spark, series_path):

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tillcast.operators import prep
 from tillcast.operators.validate import classify_sales
-from tillcast.sources.storage import is_complete, join_path
+from tillcast.sources.storage import input_identity, is_complete, join_path, match_parameters, write_table
 from tillcast.sources.tables import SALES_COLUMNS
 
 VALID = "valid"
@@ -23,7 +23,7 @@ def write_checked_feed(sales: DataFrame, path: str) -> None:
     """
     checked = classify_sales(sales).select(*SALES_COLUMNS, "ds",
                                            F.coalesce("reason", F.lit(VALID)).alias("verdict"))
-    checked.write.mode("errorifexists").partitionBy("verdict").parquet(path)
+    write_table(checked, path, "verdict")
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
@@ -55,14 +55,17 @@ def prepare(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "e
     """Check the feed and build the panel under ``work_dir``; finished steps are not redone.
 
     Writes ``checked`` (clean rows and quarantine) and ``panel``; returns the panel as
-    read back from storage.
+    read back from storage. Fails if ``work_dir`` holds the results of other files or
+    another month rule.
     """
     spark = sales.sparkSession
+    match_parameters(spark, join_path(work_dir, "parameters"), n_periods=n_periods, mode=mode,
+                     sales=input_identity(sales))
     checked = join_path(work_dir, "checked")
     panel_path = join_path(work_dir, "panel")
     if not is_complete(spark, checked):
         write_checked_feed(sales, checked)
     if not is_complete(spark, panel_path):
         clean = read_clean(spark, checked).select(*SALES_COLUMNS)
-        prep.prepare_panel(clean, n_periods, mode).write.mode("errorifexists").parquet(panel_path)
+        write_table(prep.prepare_panel(clean, n_periods, mode), panel_path)
     return read_panel(spark, panel_path)

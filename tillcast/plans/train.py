@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators import ets, ets_auto, hierarchy
-from tillcast.sources.bundle import Bundle, config_frame, load_bundle, read_series, write_table
-from tillcast.sources.storage import is_complete, join_path
+from tillcast.sources.bundle import Bundle, config_frame, load_bundle, read_series
+from tillcast.sources.storage import input_identity, is_complete, join_path, match_parameters, write_table
 
 DEFAULT_LEVELS = ("total", "shop_id", "item_id")
 FIXED_LEVEL_ALPHAS = {0: 0.1, 1: 0.2, 2: 0.3}
@@ -37,10 +37,14 @@ def train_bundle_tables(panel: DataFrame, path: str, levels: Sequence[str] = DEF
 
     Each table is written once; a rerun after a stop skips committed tables. Models are
     fitted from the stored node series in ``batches`` hash batches of nodes, each stored
-    on its own, so a rerun only fits the batches that were not stored yet.
+    on its own, so a rerun only fits the batches that were not stored yet. Fails if
+    ``path`` holds a bundle of another panel or other parameters.
     """
     spark = panel.sparkSession
     levels = list(levels)
+    match_parameters(spark, join_path(path, "parameters"), levels=levels, season_length=season_length, fit=fit,
+                     forms=list(forms), alphas=alphas if isinstance(alphas, float) else dict(alphas), batches=batches,
+                     panel=input_identity(panel))
     types = {lv: panel.schema[lv].dataType for lv in levels}
     series_path = join_path(path, "series")
     if not is_complete(spark, series_path):

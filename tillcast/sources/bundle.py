@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.operators.ets import MODEL_COLUMNS, MODEL_SCHEMA
-from tillcast.sources.storage import is_complete, join_path
+from tillcast.sources.storage import is_complete, join_path, write_table
 
 BUNDLE_TABLES = ("models", "series", "membership", "nodes", "config")
 
@@ -45,13 +45,6 @@ def config_frame(spark: SparkSession, levels: list[str], types: dict[str, T.Data
         [(list(levels), [types[lv].simpleString() for lv in levels], int(season_length))], CONFIG_SCHEMA)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
 def save_bundle(bundle: Bundle, path: str) -> None:
     """Write the five tables under ``path``; the node series are partitioned by depth.
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from tillcast.sources.storage import join_path, path_exists
+from tillcast.sources.storage import is_complete, join_path, write_whole
 
 
 def run_stamp(now: dt.datetime | None = None) -> str:
@@ -21,7 +21,7 @@ def write_forecast(df: DataFrame, out_dir: str, stamp: str | None = None) -> str
     """
     stamp = stamp or run_stamp()
     path = join_path(out_dir, f"predictions_{stamp}")
-    if path_exists(df.sparkSession, path):
+    if is_complete(df.sparkSession, path):
         raise FileExistsError(f"{path} already exists; a run stamp names one run only")
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    write_whole(df.sparkSession, path, df.write.option("header", True).csv)
     return path

@@ -1,8 +1,14 @@
-"""Small storage checks through the Hadoop file system API of the session."""
+"""Storage steps that survive a stopped run, through the Hadoop file system API of the session."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -23,3 +29,45 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def join_path(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [p.strip("/") for p in parts[1:]])
+
+
+def write_whole(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path`` and rename it to ``path`` when it is complete.
+
+    A stopped write leaves only a folder whose name starts with an underscore, which readers
+    skip. An incomplete folder already at ``path`` is set aside under such a name, not deleted.
+    """
+    if is_complete(spark, path):
+        raise FileExistsError(f"{path} is already complete")
+    parent, attempt = path.rstrip("/").rpartition("/")[0], uuid.uuid4().hex[:12]
+    new = join_path(parent, f"_writing-{attempt}")
+    write(new)
+    fs, target = _fs_path(spark, path)
+    if fs.exists(target):
+        fs.rename(target, _fs_path(spark, join_path(parent, f"_stopped-{attempt}"))[1])
+    if not fs.rename(_fs_path(spark, new)[1], target):
+        raise OSError(f"cannot rename {new} to {path}")
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a Parquet table that appears at ``path`` only as a whole."""
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    write_whole(df.sparkSession, path, writer.parquet)
+
+
+def input_identity(df: DataFrame) -> str:
+    """A digest of the names of the files that ``df`` reads, and of its columns."""
+    return hashlib.sha256(json.dumps([sorted(df.inputFiles()), df.columns]).encode()).hexdigest()
+
+
+def match_parameters(spark: SparkSession, path: str, **parameters) -> None:
+    """Record a stage's parameters at ``path``, or fail if other ones are recorded there.
+
+    A rerun thus never takes the results of other parameters or inputs for its own.
+    """
+    text = json.dumps(parameters, sort_keys=True)
+    if not is_complete(spark, path):
+        write_whole(spark, path, spark.range(1).select(F.lit(text).alias("value")).write.text)
+    stored = spark.read.text(path).first()["value"]
+    if stored != text:
+        raise ValueError(f"{path} belongs to a run with {stored}, not {text}; use another folder")

@@ -44,7 +44,8 @@ SCHEMAS = {
 def bind_by_name(df: DataFrame, schema: T.StructType, source: str = "input") -> DataFrame:
     """Select the schema's columns by name, cast to the declared types, dropping the rest.
 
-    Fails when a declared column is missing, whatever the column order of the source.
+    Fails when a declared column is missing, whatever the column order of the source, and
+    when a value cannot be read as its declared type.
     """
     present = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
@@ -53,8 +54,11 @@ def bind_by_name(df: DataFrame, schema: T.StructType, source: str = "input") ->
     cols = []
     for f in schema.fields:
         src = F.col(f"`{present[f.name.lower()]}`")
-        cols.append((src if df.schema[present[f.name.lower()]].dataType == f.dataType
-                     else src.try_cast(f.dataType)).alias(f.name))
+        if df.schema[present[f.name.lower()]].dataType != f.dataType:
+            value = src.try_cast(f.dataType)
+            unreadable = F.concat(F.lit(f"{source}: {f.name} is not {f.dataType.simpleString()}: "), src.cast("string"))
+            src = F.when(src.isNotNull() & value.isNull(), F.raise_error(unreadable)).otherwise(value)
+        cols.append(src.alias(f.name))
     return df.select(*cols)
 
 
@@ -77,13 +81,14 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """A folder of headed CSV files, columns bound by header name and cast to ``schema``.
 
     Spark's own CSV schema binds by position; here every field is read as text and then
-    bound by name, so files with reordered or extra columns read the same. Empty fields
-    are null, an explicitly quoted empty text stays empty, and the text NaN is NaN.
+    bound by name, so files with reordered or extra columns read the same. All files of one
+    folder must have the same header; reading fails at a file with another one. Empty fields are null, an explicitly quoted empty text stays empty, and the text NaN is NaN.
     """
     # With a null marker that never occurs, an unquoted empty field still reads as null
     # while a quoted empty text ("") keeps its value.
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("nullValue", UNUSED_NULL_MARKER).option("mode", "FAILFAST").csv(path))
+    reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("nullValue", UNUSED_NULL_MARKER).option("mode", "FAILFAST"))
+    raw = reader.option("enforceSchema", False).schema(reader.csv(path).schema).csv(path)
     return bind_by_name(raw, schema, path)
 
 

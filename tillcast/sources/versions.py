@@ -1,7 +1,8 @@
 """Versioned folders: a new version becomes visible only once its write has committed.
 
-A store keeps ``v=<n>`` sub-folders; readers take the highest committed one, so the old
-version stays readable while the next is being written, and a stopped write is ignored.
+A store keeps ``v=<number>-<load>`` sub-folders, named after the load of rows that each added;
+readers take the highest committed one, so the old version stays readable while the next is being
+written, and a stopped write is ignored.
 """
 
 from __future__ import annotations
@@ -11,22 +12,23 @@ from pyspark.sql import SparkSession
 from tillcast.sources.storage import _fs_path, is_complete, join_path
 
 
-def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    fs, hpath = _fs_path(spark, store)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit() and is_complete(spark, join_path(store, name)):
-            found.append(int(name[2:]))
-    return sorted(found)
+def number_of(version: str) -> int:
+    return int(version[2:].partition("-")[0])
+
 
+def load_of(version: str) -> str:
+    return version.partition("-")[2]
 
-def current_version(spark: SparkSession, store: str) -> int | None:
-    versions = committed_versions(spark, store)
-    return versions[-1] if versions else None
+
+def current_version(spark: SparkSession, store: str) -> str | None:
+    """The name of the highest committed version, or None."""
+    fs, hpath = _fs_path(spark, store)
+    if not fs.exists(hpath):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return max((name for name in names if name.startswith("v=") and is_complete(spark, join_path(store, name))),
+               key=number_of, default=None)
 
 
-def version_path(store: str, version: int) -> str:
-    return join_path(store, f"v={version}")
+def next_version(current: str | None, load: str) -> str:
+    return f"v={0 if current is None else number_of(current) + 1}-{load}"
