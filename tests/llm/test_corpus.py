@@ -116,6 +116,13 @@ def test_repeated_lines_go_and_clean_documents_stay(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_are_compared_like_long_ones(spark):
+    texts = ["All rights reserved.\n\n%s\nred green blue" % prose(0, 4), "all  rights reserved.\n\n无空格的一行\nred green",
+             "无空格的一行\n%s\n%s\n\nend" % (prose(0, 5), prose(1, 4))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(rows).collect()} == {1: [0], 2: [0, 1, 2]}
+
+
 def test_leaks_are_found_with_edits_and_nothing_else(spark, docs, empty):
     passage = prose(105, 30)
     bench = spark.createDataFrame([(1, passage), (2, passage.replace("w110", "v110").upper()), (3, "tiny"), (4, None), (5, prose(350, 40))],

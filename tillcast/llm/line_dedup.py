@@ -75,8 +75,8 @@ def placed_lines(docs: DataFrame) -> DataFrame:
             .select(F.struct("doc_id", "text_key", "line_no").alias("place"), "line"))
 
 
-def line_sets(docs: DataFrame, rarity: bytes, percent: int, min_words: int) -> DataFrame:
-    """One row per line of at least ``min_words`` different words: place, size, parity bitmap and prefix.
+def line_sets(docs: DataFrame, rarity: bytes, percent: int) -> DataFrame:
+    """One row per line that is not blank: place, size, parity bitmap and prefix.
 
     A word's number starts with its frequency class, so sorted numbers are ordered by rarity.
     The lines of a document are filtered before they become rows: a filter on the rows
@@ -93,7 +93,7 @@ def line_sets(docs: DataFrame, rarity: bytes, percent: int, min_words: int) -> D
     lines = F.transform(F.split(plain(text), "\n"), lambda line, i: F.struct(
         i.alias("line_no"), F.sort_array(F.transform(word_set(line), number)).alias("tokens")))
     rows = (docs.select("doc_id", F.xxhash64(text).alias("text_key"),
-                        F.explode(F.filter(lines, lambda line: F.size(line["tokens"]) >= min_words)).alias("line"))
+                        F.explode(F.filter(lines, lambda line: F.size(line["tokens"]) > 0)).alias("line"))
             .select(F.struct("doc_id", "text_key", "line.line_no").alias("place"), "line.tokens"))
     parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
@@ -136,23 +136,25 @@ def later_of_similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent
             .distinct())
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document with a repeated line: doc_id, text_key, removed (line numbers from 0).
 
     A line is repeated if an earlier line's word set has ``percent`` of the words of both in
     common (Jaccard). Earlier means a smaller doc_id (null first), then a smaller text hash,
-    then a smaller line number. Lines of fewer than ``min_words`` different words, blank ones
-    included, are never repeated. The case of letters is ignored. A null text has no lines. Rows that repeat both doc_id and
-    text are the same document and lose the same lines.
+    then a smaller line number. Blank lines are never repeated. The case of letters is ignored.
+    A null text has no lines. Rows that repeat both doc_id and text are the same document and
+    lose the same lines.
 
     Most lines of a large group of near copies resemble the group's first line, so every line
     is compared with a line of the first document with its rarest words to begin with, and two lines that
     are both known to be repeated are not compared again.
     """
-    lines = materialize(line_sets(docs, rarity_table(docs), percent, min_words), "line-sets")
+    lines = materialize(line_sets(docs, rarity_table(docs), percent), "line-sets")
     sets = materialize(distinct_sets(lines), "different-line-sets")
 
-    rarest = sets.select("place.doc_id", "set_key", "size", "parity", F.posexplode(F.slice("prefix", 1, 2)).alias("rank", "token"))
+    # One word more or less already makes the smallest sets too different: only equal ones match.
+    comparable = sets.where(F.col("size") * 100 >= (F.col("size") + 1) * percent)
+    rarest = comparable.select("place.doc_id", "set_key", "size", "parity", F.posexplode(F.slice("prefix", 1, 2)).alias("rank", "token"))
     holders = (rarest.groupBy("token").agg(F.min(F.struct("doc_id", "set_key", "rank", "size", "parity")).alias("h"),
                                              F.count(F.lit(1)).alias("n"))
                .where("n > 1").select("token", "h.*"))
@@ -162,7 +164,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
     known = materialize(later_of_similar(stars, sets, docs, percent), "near-first-lines").withColumn("known", F.lit(True))
 
     # Both sides of the join are the same rows with the same columns, so they are shuffled once.
-    prefixes = (sets.join(known, "set_key", "left")
+    prefixes = (comparable.join(known, "set_key", "left")
                 .select("set_key", "size", "parity", F.coalesce("known", F.lit(False)).alias("known"),
                         F.posexplode("prefix").alias("rank", "token")))
     pairs = (prefixes.alias("a").join(prefixes.alias("b"), (F.col("a.token") == F.col("b.token"))
@@ -179,13 +181,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
             .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed")))
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without their repeated lines; documents left without any text go.
 
     All columns are kept as they are, except ``text``. Documents without repeated lines are
     returned unchanged, also those with a null or empty text.
     """
-    found = repeated_lines(docs, percent, min_words).select(
+    found = repeated_lines(docs, percent).select(
         F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("removed").alias("_removed"))
     text_key = F.xxhash64(filled("text"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i)), "\n")
