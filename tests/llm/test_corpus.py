@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import os
 import re
 import zlib
@@ -153,6 +154,21 @@ def test_scores_count_every_token(docs, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_every_pair_seen_twice_counts_however_rare_it_is(spark):
+    texts = ["rare pair", "rare pair", "rare other"] + ["common words " * 20000] * 2 + ["rare pair", "pair rare"]
+    ids = [i for i in range(40) if not language_model.is_held_out(i)][:5] + [i for i in range(40) if language_model.is_held_out(i)][:2]
+    rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_documents(rows).collect()}
+    tokens, types = 80011, 6  # rare, pair, other, common, words and the end
+    plain = lambda n: (n - 0.5) / (tokens + 1)
+    # "pair" was followed by the end twice; what that leaves goes to all other words.
+    price = (0.5 / 2) / (1 - plain(5))
+    assert scores[ids[5]] == pytest.approx(math.log10(plain(3) * (1.5 / 3) * (1.5 / 2)))
+    # "rare" was never followed by the end.
+    price_rare = (1.5 / 3) / (1 - plain(2))
+    assert scores[ids[6]] == pytest.approx(math.log10(plain(2) * price * plain(3) * price_rare * plain(5)))
+
+
 def test_token_files_come_back_in_order(spark, docs, folder, tmp_path):
     from tokenizers import Tokenizer
 
