@@ -135,6 +135,16 @@ def test_leaks_are_found_with_edits_and_nothing_else(spark, docs, empty):
     assert decontamination.leaked_passages(empty, bench).count() == 0
 
 
+def test_short_items_are_found_with_all_their_edits(spark):
+    items = ["which river is the longest one", "capital of peru now?", "red planet"]
+    copies = ["whixh river is thx longest xne", "capixal of pexu now?", "red plxnet"]  # 3, 2 and 1 edits
+    too_far = ["whixh rixer is thx longest xne", "capixal of pexu nxw?", "rxd plxnet"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(0, 9)} {t} {prose(50, 9)}" for t in copies + too_far]
+    found = decontamination.leaked_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench)
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == {(0, 0, 3), (1, 1, 2), (2, 2, 1)}
+
+
 def test_toxicity_is_learned_from_other_documents(spark, empty):
     rows = [(i, prose(i % 300, 20) + (" dreadful" if i % 4 == 0 else ""), None) for i in range(400)]
     docs, labels = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")

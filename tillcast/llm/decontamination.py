@@ -2,7 +2,8 @@
 
 A passage of m characters that was copied with at most k edits still shares m + 1 - q(k + 1)
 q-grams with the original, all near one diagonal. Shared q-grams are counted in overlapping
-diagonal bands; only bands that reach this bound are aligned.
+diagonal bands; only bands that reach this bound are aligned. Short items take a smaller q, so
+that the bound leaves room for all their edits.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.text import filled
 from tillcast.session import materialize
 
+#: The longest q-grams, and the shortest items looked for.
 Q = 8
 #: Benchmark text that one pass over the documents looks for; larger benchmarks take more passes.
 BLOCK_BYTES = 4 << 20
@@ -31,17 +33,27 @@ def normal(text: str | None) -> bytes:
     return " ".join((text or "").lower().split()).encode("utf-8", "replace")
 
 
-def grams(data: bytes) -> np.ndarray:
-    """The eight bytes at every position as one number."""
-    n = max(0, len(data) - Q + 1)
-    return np.ndarray((n,), "<u8", data, strides=(1,)) if n else np.zeros(0, "<u8")
+def gram_length(length: int, edits: int) -> int:
+    """The longest q for which an item with this many edits still shares q or more q-grams."""
+    return max(1, min(Q, (length + 1) // (edits + 2))) if edits else Q
+
+
+def grams(data: bytes, q: int) -> np.ndarray:
+    """The q bytes, eight at most, at every position as one number."""
+    n = max(0, len(data) - q + 1)
+    if not n:
+        return np.zeros(0, "<u8")
+    if q == 8:
+        return np.ndarray((n,), "<u8", data, strides=(1,))
+    return np.ndarray((n,), "<u8", data + bytes(8 - q), strides=(1,)) & np.uint64((1 << 8 * q) - 1)
 
 
 @dataclass
 class Passages:
-    """An index of the q-grams of some benchmark items: ``codes`` are the different q-grams in
+    """An index of the q-grams of some benchmark items with the same q: ``codes`` are the different q-grams in
     order, and code c occurs at ``item`` and ``place`` from ``first[c]`` to ``first[c + 1]``."""
 
+    q: int
     ids: list[int]
     texts: list[bytes]
     edits: np.ndarray
@@ -52,21 +64,30 @@ class Passages:
     slots: np.ndarray
 
 
-def index_passages(items: list[tuple[int, bytes]], edit_percent: int) -> Passages:
-    edits = np.array([min(len(t) * edit_percent // 100, (len(t) + 1) // Q - 2 if len(t) >= 3 * Q else 0) for _, t in items], np.int64)
-    codes = np.concatenate([grams(t) for _, t in items])
-    item = np.repeat(np.arange(len(items)), [len(t) - Q + 1 for _, t in items])
-    place = np.concatenate([np.arange(len(t) - Q + 1) for _, t in items])
+def index_passages(items: list[tuple[int, bytes]], edit_percent: int) -> list[Passages]:
+    """One index for each q that the items need."""
+    by_q: dict[int, list[tuple[int, bytes]]] = {}
+    for item in items:
+        length = len(item[1])
+        by_q.setdefault(gram_length(length, length * edit_percent // 100), []).append(item)
+    return [_indexed(q, own, edit_percent) for q, own in by_q.items()]
+
+
+def _indexed(q: int, items: list[tuple[int, bytes]], edit_percent: int) -> Passages:
+    edits = np.array([len(t) * edit_percent // 100 for _, t in items], np.int64)
+    codes = np.concatenate([grams(t, q) for _, t in items])
+    item = np.repeat(np.arange(len(items)), [len(t) - q + 1 for _, t in items])
+    place = np.concatenate([np.arange(len(t) - q + 1) for _, t in items])
     order = np.argsort(codes, kind="stable")
     slots = np.zeros(1 << SLOT_BITS, bool)
     slots[(codes * _SPREAD) >> np.uint64(64 - SLOT_BITS)] = True
     different, first = np.unique(codes[order], return_index=True)
-    return Passages([i for i, _ in items], [t for _, t in items], edits, different, np.append(first, len(codes)), item[order], place[order], slots)
+    return Passages(q, [i for i, _ in items], [t for _, t in items], edits, different, np.append(first, len(codes)), item[order], place[order], slots)
 
 
-def shared_grams(a: bytes, b: bytes) -> int:
+def shared_grams(a: bytes, b: bytes, q: int) -> int:
     """How many q-grams two texts have in common, repeats counted as often as both have them."""
-    (x, n), (y, m) = (np.unique(grams(t), return_counts=True) for t in (a, b))
+    (x, n), (y, m) = (np.unique(grams(t, q), return_counts=True) for t in (a, b))
     _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
     return int(np.minimum(n[i], m[j]).sum())
 
@@ -89,7 +110,7 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
     """(text, item, end, edits) of every region that holds an item within its edit budget."""
     data = b"\n".join(texts)
     starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    codes = grams(data)
+    codes = grams(data, known.q)
     at = np.flatnonzero(known.slots[(codes * _SPREAD) >> np.uint64(64 - SLOT_BITS)])
     code = np.minimum(np.searchsorted(known.codes, codes[at]), len(known.codes) - 1)
     same = known.codes[code] == codes[at]
@@ -105,7 +126,7 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
     shared[:-1] += np.where(keys[1:] == keys[:-1] + 1, shared[1:], 0)  # with the next band: twice the width, overlapping
     item, band = keys >> 40, (keys & ((1 << 40) - 1)) - 2
     lengths = np.array([len(t) for t in known.texts])
-    enough = shared >= np.maximum(1, lengths[item] + 1 - Q * (known.edits[item] + 1))
+    enough = shared >= np.maximum(1, lengths[item] + 1 - known.q * (known.edits[item] + 1))
     found: dict[tuple[int, int, int], int] = {}
     for i, b in zip(item[enough], band[enough]):
         k, m = int(known.edits[i]), len(known.texts[i])
@@ -115,7 +136,7 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
             first = max(int(starts[r]), int(b) * (k + 1) - k)
             last = min(int(starts[r + 1]) - 1, (int(b) + 2) * (k + 1) + m + k)
             # The band may lie across two texts; each must reach the bound on its own.
-            if last - first >= m - k and shared_grams(data[first:last], known.texts[i]) >= m + 1 - Q * (k + 1):
+            if last - first >= m - k and shared_grams(data[first:last], known.texts[i], known.q) >= m + 1 - known.q * (k + 1):
                 edits, end = aligned(known.texts[i], data[first:last])
                 if edits <= k:
                     found[r, int(i), first + end - int(starts[r])] = edits
@@ -123,7 +144,7 @@ def find_passages(texts: list[bytes], known: Passages) -> Iterator[tuple[int, in
         yield r, i, end, edits
 
 
-def _searched(known: Passages):
+def _searched(indexes: list[Passages]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, texts, first, size = [], [], 0, 0
@@ -131,10 +152,11 @@ def _searched(known: Passages):
                 texts.append(normal(text.as_py()))
                 size += len(texts[-1])
                 if size >= TOGETHER or n + 1 == len(batch):
-                    for r, i, end, edits in find_passages(texts, known):
-                        rows.append((batch.column("doc_id")[first + r].as_py(), batch.column("text_key")[first + r].as_py(),
-                                     known.ids[i], texts[r].count(b" ", 0, max(0, end - len(known.texts[i]))),
-                                     texts[r].count(b" ", 0, end) + 1, edits))
+                    for known in indexes:
+                        for r, i, end, edits in find_passages(texts, known):
+                            rows.append((batch.column("doc_id")[first + r].as_py(), batch.column("text_key")[first + r].as_py(),
+                                         known.ids[i], texts[r].count(b" ", 0, max(0, end - len(known.texts[i]))),
+                                         texts[r].count(b" ", 0, end) + 1, edits))
                     texts, first, size = [], n + 1, 0
             columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
