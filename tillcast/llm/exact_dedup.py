@@ -1,8 +1,9 @@
 """Exact deduplication over an extendible-hash index kept in shared files.
 
 A directory of hash buckets doubles until no bucket holds more text than one task should
-read. Texts meet by hash key inside their bucket; texts with the same key form a chain and
-count as equal only if their bytes are.
+read. Equal texts are found by grouping on hash key and bytes, before buckets are known. The
+index then stores one entry for every different text in the folder of its bucket, with its
+place in the chain of texts that have the same key.
 """
 
 from __future__ import annotations
