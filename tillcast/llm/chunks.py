@@ -90,3 +90,14 @@ def stretches(texts: pa.Array, most: int = STRETCH_BYTES) -> Iterator[Stretch]:
         row = np.searchsorted(own, starts, "right") - 1
         yield Stretch(first, last, part, own, starts, ends, row, np.bincount(row, minlength=last - first))
         first = last
+
+
+_EXACT = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte span ``starts`` to ``ends`` of ``data``; case counts."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT[data] * _powers(_STEP, len(data) + 1)[:-1], out=total[1:], dtype=np.uint64)
+    undo = _powers(_UNSTEP, len(data) + 1)
+    return mix((total[ends] - total[starts]) * undo[starts] + (ends - starts).astype(np.uint64))
