@@ -1,6 +1,7 @@
 """Feed checks and panel preparation, against DuckDB statements and small hand-made cases."""
 
 import datetime as dt
+import gzip
 import math
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, spark_rows
 from tillcast.jobs import feed_profile, panel
-from tillcast.operators import prep, validate
-from tillcast.sources.tables import SALES_SCHEMA, read_sales_csv
+from tillcast.operators import prep, profile, validate
+from tillcast.sources.tables import SALES_CSV_SCHEMA, SALES_SCHEMA, SHOP_SCHEMA, read_headed_csv, read_sales_csv
 
 SQL_CASES = [
     (panel.validate_sales, panel.REJECTED_ROWS_SQL),
@@ -140,11 +141,53 @@ def test_select_target_accepts_any_number_of_keys(spark):
         df.select("shop_id", "ds", F.col("item_cnt_day").alias("y")))
 
 
-@pytest.mark.parametrize("second", ["item_id,shop_id,date,date_block_num,item_cnt_day\n7,5,02.01.2013,0,1\n",
-                                    "date,date_block_num,shop_id,item_id,item_cnt_day\n02.01.2013,0,5x,7,1\n"])
-def test_csv_files_with_another_header_or_bad_numbers_fail(spark, tmp_path, second):
-    (tmp_path / "a.csv").write_text("date,date_block_num,shop_id,item_id,item_cnt_day\n01.01.2013,0,5,7,1\n")
-    assert read_sales_csv(spark, str(tmp_path)).collect()[0]["shop_id"] == 5
-    (tmp_path / "b.csv").write_text(second)
-    with pytest.raises(Exception, match="header|not bigint"):
-        read_sales_csv(spark, str(tmp_path)).collect()
+def test_a_csv_table_with_mixed_headers_or_bad_numbers_fails(spark, tmp_path):
+    good = "date,date_block_num,shop_id,item_id,item_cnt_day\n01.01.2013,0,5,7,1\n"
+    for name, second in (("order", "item_id,shop_id,date,date_block_num,item_cnt_day\n7,5,02.01.2013,0,1\n"),
+                         ("number", "date,date_block_num,shop_id,item_id,item_cnt_day\n02.01.2013,0,5x,7,1\n")):
+        folder = tmp_path / name
+        folder.mkdir()
+        (folder / "a.csv").write_text(good)
+        assert read_headed_csv(spark, str(folder), SALES_CSV_SCHEMA).collect()[0]["shop_id"] == 5
+        (folder / "b.csv").write_text(second)
+        with pytest.raises(Exception, match="header|not bigint"):
+            read_headed_csv(spark, str(folder), SALES_CSV_SCHEMA).collect()
+
+
+def test_sales_exports_bind_each_file_by_its_own_header(spark, tmp_path):
+    # Made up for the test, with values and lines damaged on purpose.
+    (tmp_path / "a.csv").write_text("date,date_block_num,shop_id,item_id,item_cnt_day\n01.01.2013,0,5,7,1\n01.01.2013,0,5,7,1\n")
+    (tmp_path / "b.csv").write_text('\ufeffitem_id,note,Shop_ID,"date",item_cnt_day,date_block_num\n8,"a, b",5,02.01.2013,NaN,0\n'
+                                    "8,,5x,03.01.2013,2,0\n8,,5\n9,,,2013-01-04,y,0\n8,,5,\"\",,\n")
+    with gzip.open(tmp_path / "c.csv.gz", "wt") as packed:
+        packed.write("shop_id,item_id,date,date_block_num,item_cnt_day\n6,7,05.01.2013,0,-1\n")
+    (tmp_path / "d.csv").write_text("")
+    rows = read_sales_csv(spark, str(tmp_path))
+    got = spark_rows(rows.select("date", "shop_id", "item_id", "item_cnt_day", "unreadable"))
+    assert sorted(map(str, got)) == sorted(map(str, [
+        ("01.01.2013", 5, 7, 1.0, None), ("01.01.2013", 5, 7, 1.0, None), ("02.01.2013", 5, 8, "NaN", None), ("05.01.2013", 6, 7, -1.0, None),
+        ("03.01.2013", None, 8, 2.0, "shop_id: 5x"), (None, 5, 8, None, "line: 8,,5"),
+        ("2013-01-04", None, 9, None, "item_cnt_day: y"), ("", 5, 8, None, None)]))
+    reasons = sorted((r.item_id, r.reason) for r in validate.classify_sales(rows).where("reason is not null").collect())
+    assert reasons == [(8, "bad_date"), (8, "bad_date"), (8, "unreadable"), (9, "bad_date")]
+    # Without arrival times equal lines are separate receipts.
+    assert validate.distinct_valid_sales(rows).where("shop_id = 5 and item_id = 7").count() == 2
+    (tmp_path / "e.csv").write_text("shop_id,item_id,date\n1,2,01.01.2013\n")
+    with pytest.raises(ValueError, match="e.csv lacks.*item_cnt_day"):
+        read_sales_csv(spark, str(tmp_path))
+
+
+def test_month_numbers_of_any_size_count_exactly(spark):
+    months = [-70, -1, -1, 0, 63, 64, 64, 1000, None]
+    rows = [_row("01.01.2013", m, 1, 10, 1.0, at=T0 + dt.timedelta(hours=k)) for k, m in enumerate(months)]
+    assert prep.complete_series(_sales(spark, rows), 6, with_counts=True).first().periods == 6
+    panel_df = prep.prepare_panel(_sales(spark, rows), 6)
+    assert [tuple(r) for r in panel_df.collect()] == [(1, 10, dt.date(2013, 1, 1), 9.0, "Total")]
+
+
+def test_shops_with_several_ids_share_one_history(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(panel.merge_shop_histories(spark, folder), folder, panel.MERGED_PANEL_SQL)
+    names = [(1, " "), (2, ""), (3, "A  b"), (4, "a B "), (5, "c")]
+    shops = spark.createDataFrame([(i, n, None, None) for i, n in names], SHOP_SCHEMA)
+    assert sorted(map(tuple, profile.main_shop_ids(shops).collect())) == [(3, 3), (4, 3)]

@@ -8,17 +8,24 @@ from pyspark.sql import types as T
 
 from tillcast.jobs.panel import COMPLETE_MONTHS
 from tillcast.jobs.sql_common import NODE_SERIES_SQL, PANEL_SQL, escaped
-from tillcast.operators import hierarchy, prep
+from tillcast.operators import hierarchy, prep, validate
 from tillcast.session import fresh_folder
 from tillcast.sources.tables import read_sales, read_table
 
 LEVELS = ["total", "shop_id", "item_id"]
+CITY_LEVELS = ["total", "city", "shop_id", "item_id"]
 
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prep.prepare_panel(read_sales(spark, tables_dir), COMPLETE_MONTHS, "exact")
 
 
+def _leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaves of the tree, from the month counts of the feed alone."""
+    valid = validate.valid_sales(read_sales(spark, tables_dir), with_day=False)
+    return prep.add_total(prep.complete_series(valid, COMPLETE_MONTHS, "exact"))
+
+
 def node_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily node series of Total -> shop -> item over the panel of complete series."""
     return hierarchy.aggregate_hierarchy(_panel(spark, tables_dir), LEVELS, leaves_unique=True)
@@ -50,13 +57,14 @@ def shop_cities(shops: DataFrame) -> DataFrame:
     return shops.select("shop_id", F.coalesce(F.col("city"), F.lit("")).alias("city"))
 
 
+def _with_city(rows: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    cities = shop_cities(read_table(spark, tables_dir, "shop_directory"))
+    return rows.join(cities, "shop_id", "left").withColumn("city", F.coalesce("city", F.lit("")))
+
+
 def aggregate_hierarchy_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sums up Total -> city -> shop -> item, the city taken from the shop directory."""
-    panel = _panel(spark, tables_dir)
-    cities = shop_cities(read_table(spark, tables_dir, "shop_directory"))
-    with_city = (panel.join(cities, "shop_id", "left")
-                 .select("total", F.coalesce("city", F.lit("")).alias("city"), "shop_id", "item_id", "ds", "y"))
-    return hierarchy.aggregate_hierarchy(with_city, ["total", "city", "shop_id", "item_id"], leaves_unique=True)
+    return hierarchy.aggregate_hierarchy(_with_city(_panel(spark, tables_dir), spark, tables_dir), CITY_LEVELS, leaves_unique=True)
 
 
 CITY_SERIES_SQL = f"""
@@ -118,7 +126,7 @@ SELECT 'Total', 0, 'Total', NULL, NULL, NULL, ds, sum(y) FROM p GROUP BY ds
 
 def hierarchy_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every node of Total -> shop -> item once with level, depth, parent and keys."""
-    return hierarchy.hierarchy_nodes(hierarchy.leaf_keys(_panel(spark, tables_dir), LEVELS), LEVELS)
+    return hierarchy.hierarchy_nodes(_leaves(spark, tables_dir), LEVELS)
 
 
 NODES_SQL = f"""
@@ -135,7 +143,7 @@ SELECT 'total', 0, 'Total', NULL, 'Total', NULL, NULL FROM (SELECT count(*) AS n
 
 def summing_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sparse summing matrix: (node, leaf) for every leaf below or equal to each node."""
-    return hierarchy.summing_matrix(hierarchy.leaf_keys(_panel(spark, tables_dir), LEVELS), LEVELS)
+    return hierarchy.summing_matrix(_leaves(spark, tables_dir), LEVELS)
 
 
 MEMBERSHIP_SQL = f"""
@@ -149,8 +157,9 @@ UNION ALL SELECT 'Total', leaf_id FROM leaves
 
 def split_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node ids of the city hierarchy split back into typed total, city, shop and item columns."""
-    ids = aggregate_hierarchy_city(spark, tables_dir).select("unique_id").distinct()
-    return hierarchy.split_ids(ids, ["total", "city", "shop_id", "item_id"],
+    leaves = _with_city(_leaves(spark, tables_dir), spark, tables_dir)
+    ids = hierarchy.hierarchy_nodes(leaves, CITY_LEVELS).select("unique_id")
+    return hierarchy.split_ids(ids, CITY_LEVELS,
                                {"shop_id": T.LongType(), "item_id": T.LongType()})
 
 

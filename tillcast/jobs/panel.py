@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from tillcast.jobs.sql_common import (DISTINCT_VALID_SQL, PANEL_SQL, UNITS_SQL, VALID_ROWS_SQL,
                                       panel_sql)
-from tillcast.operators import prep, validate
-from tillcast.sources.tables import SALES_COLUMNS, read_sales
+from tillcast.operators import prep, profile, validate
+from tillcast.plans.prepare import prepare, read_quarantine, write_checked_feed
+from tillcast.session import fresh_folder
+from tillcast.sources.tables import SALES_COLUMNS, read_sales, read_table
 
 COMPLETE_MONTHS = 34
 
 
 def validate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected feed rows with the first reason that applies (bad_date, null_shop, null_item)."""
-    return validate.rejected_sales(read_sales(spark, tables_dir))
+    """Rejected feed rows with the first reason that applies (bad_date, null_shop, null_item).
+
+    Stores the checked feed, clean rows and quarantine apart, and returns the quarantine.
+    """
+    path = fresh_folder(spark, "checked-feed")
+    write_checked_feed(read_sales(spark, tables_dir), path)
+    return read_quarantine(spark, path)
 
 
 REJECTED_ROWS_SQL = r"""
@@ -121,7 +128,26 @@ FILLED_SQL = PANEL_SQL.replace("CAST(coalesce(daily.y, 0.0) AS DOUBLE) AS y, 'To
 
 
 def prepare_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dense daily panel of series with records in exactly 34 distinct months."""
-    return prep.prepare_panel(read_sales(spark, tables_dir), COMPLETE_MONTHS, "exact")
+    """The dense daily panel of series with records in exactly 34 distinct months.
+
+    Runs the whole stage: the checked feed and the panel are stored and the panel is read back.
+    """
+    return prepare(read_sales(spark, tables_dir), fresh_folder(spark, "prepare"), COMPLETE_MONTHS, "exact")
+
+
+def merge_shop_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel with one history for each shop, however many ids the directory lists it under."""
+    shops = profile.main_shop_ids(read_table(spark, tables_dir, "shop_directory"))
+    return prepare(read_sales(spark, tables_dir), fresh_folder(spark, "prepare"), COMPLETE_MONTHS, "exact", shops)
+
+
+# Shops whose names agree in composed Unicode, lower case and single spaces take the smallest id.
+MERGED_PANEL_SQL = f"""
+WITH named AS (SELECT shop_id, trim(regexp_replace(lower(nfc_normalize(shop_name)), '\\s+', ' ', 'g')) AS name
+               FROM shop_directory),
+main AS (SELECT shop_id, min(shop_id) OVER (PARTITION BY name) AS main_shop_id FROM named WHERE name <> ''),
+{PANEL_SQL.strip().removeprefix("WITH").replace(DISTINCT_VALID_SQL,
+    f"SELECT f.* REPLACE (coalesce(main_shop_id, f.shop_id) AS shop_id) FROM ({DISTINCT_VALID_SQL}) f LEFT JOIN main USING (shop_id)")}
+"""
 
 

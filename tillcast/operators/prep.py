@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.functions.dates import parse_day_month_year
 from tillcast.functions.measures import units_or_zero
-from tillcast.operators.validate import distinct_valid_sales
+from tillcast.operators.validate import distinct_valid_sales, drop_replays
 from tillcast.session import materialize
 
 SERIES_KEYS = ("shop_id", "item_id")
@@ -35,11 +36,37 @@ def add_total(df: DataFrame, label: str = ROOT_LABEL, column: str = "total") ->
     return df.withColumn(column, F.lit(label))
 
 
+def month_set(period: str = "date_block_num") -> tuple[Column, Column]:
+    """A month number as ``span``, which 64 months it lies in, and its bit among them.
+
+    The months of any rows are the bitwise or of their bits per span: sets of months from several
+    days, loads or stream batches merge by the same aggregate, and repeated rows change nothing.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(period).bitwiseAND(F.lit(63)).cast("int"))
+    return F.shiftright(F.col(period), 6).alias("span"), bit
+
+
+def month_sets(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, period: str = "date_block_num") -> DataFrame:
+    """The months with any record, per series and span."""
+    span, bit = month_set(period)
+    return rows.select(*keys, span, bit.alias("months")).groupBy(*keys, "span").agg(F.bit_or("months").alias("months"))
+
+
+def count_months(sets: DataFrame, keys: Sequence[str] = SERIES_KEYS, with_days: bool = False) -> DataFrame:
+    """Distinct months (``periods``) per series over any number of month sets.
+
+    ``with_days`` adds the series' first_ds and last_ds from the day ``ds`` of each set.
+    """
+    days = [F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds")] if with_days else []
+    merged = sets.groupBy(*keys, "span").agg(F.bit_or("months").alias("months"), *days)
+    days = [F.min("first_ds").alias("first_ds"), F.max("last_ds").alias("last_ds")] if with_days else []
+    return merged.groupBy(*keys).agg(F.coalesce(F.sum(F.bit_count("months")), F.lit(0)).cast("long").alias("periods"), *days)
+
+
 def count_periods(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                   period: str = "date_block_num") -> DataFrame:
     """Distinct periods with any record, per series (exact)."""
-    return (rows.where(F.col(period).isNotNull())
-            .groupBy(*keys).agg(F.count_distinct(period).alias("periods")))
+    return count_months(month_sets(rows.where(F.col(period).isNotNull()), keys, period), keys)
 
 
 def _period_rule(periods, n_periods: int, mode: str):
@@ -69,44 +96,47 @@ def keep_series(rows: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES
     return rows.join(series.select(*keys), list(keys), "left_semi").select(*rows.columns)
 
 
-def day_bounds(days: DataFrame, first_col: str, last_col: str) -> tuple[dt.date, dt.date] | None:
-    """The earliest and latest day over a table; one tiny global aggregate."""
-    row = days.agg(F.min(first_col).alias("lo"), F.max(last_col).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"], row["hi"]
-
+def on_every_day(daily: DataFrame, bounds: tuple[dt.date, dt.date], keys: Sequence[str] = SERIES_KEYS,
+                 value_col: str = "y", out_col: str = "y") -> DataFrame:
+    """One row per series and day from the first to the last of ``bounds``, 0 where ``daily`` has no row.
 
-def densify(series: DataFrame, daily: DataFrame, bounds: tuple[dt.date, dt.date] | None,
-            keys: Sequence[str], value_col: str, out_col: str) -> DataFrame:
-    """One row per series and calendar day, with 0 where ``daily`` has no row.
-
-    The calendar is generated next to each series key (a narrow explode, no cross join),
-    then matched to the daily values by an equi-join on (keys, day). Every join key is
-    unique on both sides, so the join cannot skew.
+    Every recorded day looks ahead to the series' next one and fills the gap up to it, so no
+    calendar is joined. Several rows of one day are summed. With ``daily`` partitioned by series
+    nothing is shuffled.
     """
-    key_fields = [series.schema[k] for k in keys]
-    if bounds is None:
-        schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
-                              + [T.StructField("ds", T.DateType()), T.StructField(out_col, T.DoubleType())])
-        return series.sparkSession.createDataFrame([], schema)
     lo, hi = bounds
-    grid = series.select(*keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("ds"))
-    joined = grid.join(daily.select(*keys, "ds", F.col(value_col).alias("_v")), [*keys, "ds"], "left")
-    return joined.select(*keys, "ds", F.coalesce(F.col("_v"), F.lit(0.0)).alias(out_col))
+    by_day = (daily.select(*keys, "ds", F.col(value_col).alias("_value"))
+              .groupBy(*keys, "ds").agg(F.sum("_value").alias("_value")))
+    days = Window.partitionBy(*keys).orderBy("ds")
+    start = F.when(F.lag("ds").over(days).isNull(), F.lit(lo)).otherwise(F.col("ds"))
+    following = F.coalesce(F.lead("ds").over(days), F.lit(hi + dt.timedelta(days=1)))
+    filled = by_day.select(*keys, F.col("ds").alias("_recorded"), "_value", start.alias("_start"), following.alias("_following"))
+    return (filled.select(*keys, "_recorded", "_value", F.explode(F.sequence("_start", F.date_sub("_following", 1))).alias("ds"))
+            .select(*keys, "ds", F.when(F.col("ds") == F.col("_recorded"), F.col("_value")).otherwise(F.lit(0.0)).alias(out_col)))
 
 
 def daily_units(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, measure: str = "item_cnt_day",
-                period: str | None = "date_block_num") -> DataFrame:
-    """Units per series and day (null and NaN as 0), with the set of periods recorded that day.
+                period: str = "date_block_num") -> DataFrame:
+    """Units per series and day (null and NaN as 0), with the set of months recorded that day.
 
     A hash aggregate with a partial step before the shuffle, so a hot shop or item sends
-    one partial row per split and day rather than all its lines.
+    one partial row per split and day rather than all its lines. A day whose month numbers
+    lie in different spans has a row for each.
     """
-    aggs = [F.sum(units_or_zero(measure)).alias("y")]
-    if period:
-        aggs.append(F.collect_set(period).alias("periods_seen"))
-    return rows.groupBy(*keys, "ds").agg(*aggs)
+    span, bit = month_set(period)
+    return (rows.select(*keys, "ds", span, bit.alias("months"), units_or_zero(measure).alias("y"))
+            .groupBy(*keys, "ds", "span").agg(F.sum("y").alias("y"), F.bit_or("months").alias("months")))
+
+
+def merge_daily(parts: list[DataFrame], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Fold several daily-unit tables (of disjoint rows) into one: units summed, month sets joined."""
+    return (reduce(DataFrame.unionByName, parts).groupBy(*keys, "ds", "span")
+            .agg(F.sum("y").alias("y"), F.bit_or("months").alias("months")))
+
+
+def _empty(rows: DataFrame, keys: Sequence[str], out_col: str) -> DataFrame:
+    return rows.sparkSession.createDataFrame([], T.StructType(
+        [rows.schema[k] for k in keys] + [T.StructField("ds", T.DateType()), T.StructField(out_col, T.DoubleType())]))
 
 
 def fill_gaps(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, measure: str = "item_cnt_day") -> DataFrame:
@@ -116,50 +146,45 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, measure: str =
     The calendar runs from the earliest to the latest day of ``rows``, shared by all
     series; only observed series appear.
     """
-    from tillcast.operators.validate import drop_replays
-
-    daily = materialize(daily_units(drop_replays(rows.where(F.col("ds").isNotNull())), keys, measure, None),
-                        "daily-units")
-    series = daily.groupBy(*keys).agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
-    return densify(series, daily, day_bounds(series, "first_ds", "last_ds"), keys, "y", measure)
-
-
-def merge_daily(parts: list[DataFrame], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Fold several daily-unit tables (of disjoint rows) into one: units summed, period sets joined."""
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return merged.groupBy(*keys, "ds").agg(
-        F.sum("y").alias("y"), F.array_distinct(F.flatten(F.collect_list("periods_seen"))).alias("periods_seen"))
+    daily = materialize(daily_units(drop_replays(rows.where(F.col("ds").isNotNull())), keys, measure), "daily-units")
+    bounds = daily.agg(F.min("ds"), F.max("ds")).first()
+    return on_every_day(daily.repartition(*keys), tuple(bounds), keys, "y", measure) if bounds[0] else _empty(daily, keys, measure)
 
 
 def panel_from_daily(daily: DataFrame, n_periods: int = 34, mode: str = "exact",
                      keys: Sequence[str] = SERIES_KEYS, root_label: str = ROOT_LABEL) -> DataFrame:
-    """The dense panel of complete series from daily units with their period sets.
+    """The dense panel of complete series from daily units with their month sets.
 
-    Series counts come from a small aggregate of ``daily``; the calendar bounds are one
-    global min/max over the complete series; the grid is joined back to ``daily``.
+    The complete series and their first and last days come from a small aggregate of ``daily``
+    that is stored, since both the calendar and the panel need it.
     """
-    series = (daily.groupBy(*keys)
-              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("periods_seen")))).alias("periods"),
-                   F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
-              .where(_period_rule(F.col("periods"), n_periods, mode)))
-    bounds = day_bounds(series, "first_ds", "last_ds")
-    return add_total(densify(series, daily, bounds, keys, "y", "y"), root_label)
+    counted = count_months(daily, keys, with_days=True)
+    series = materialize(counted.where(_period_rule(F.col("periods"), n_periods, mode)), "complete-series")
+    bounds = series.agg(F.min("first_ds"), F.max("last_ds")).first()
+    if bounds[0] is None:
+        return add_total(_empty(daily, keys, "y"), root_label)
+    return add_total(on_every_day(keep_series(daily.repartition(*keys), series, keys), tuple(bounds), keys), root_label)
 
 
 def prepare_panel(sales: DataFrame, n_periods: int = 34, mode: str = "exact",
-                  keys: Sequence[str] = SERIES_KEYS, root_label: str = ROOT_LABEL) -> DataFrame:
+                  keys: Sequence[str] = SERIES_KEYS, root_label: str = ROOT_LABEL,
+                  same_shops: DataFrame | None = None) -> DataFrame:
     """Raw sales to the dense daily panel of complete series: keys, ds, y, total.
 
     Valid rows only, replays once. A series is complete when its distinct stored month
     numbers number ``n_periods`` (or at least that many). The calendar runs from the
-    earliest to the latest day of the complete series' rows.
-
-    Plan: one shuffle to drop replays (on all seven columns, even under skew), one
-    partially aggregated shuffle to daily units per series, then per-series counts on
-    that small table. The daily table is materialized because both the series counts and
-    the final join read it; the raw feed is scanned once.
+    earliest to the latest day of the complete series' rows. ``same_shops`` (shop_id,
+    main_shop_id) merges the histories of shops with several ids; receipts that become
+    alike only then all count.
+
+    Plan: one shuffle to drop replays (on all feed columns, even under skew), one
+    partially aggregated shuffle to daily units per series, then one by series for that
+    small table. The daily table is stored because the month counts and the panel both
+    read it; the raw feed is scanned once.
     """
-    daily = materialize(daily_units(distinct_valid_sales(sales), keys), "daily-units")
+    rows = distinct_valid_sales(sales)
+    if same_shops is not None:
+        rows = (rows.join(same_shops.select("shop_id", "main_shop_id"), "shop_id", "left")
+                .withColumn("shop_id", F.coalesce("main_shop_id", "shop_id")).drop("main_shop_id"))
+    daily = materialize(daily_units(rows, keys), "daily-units")
     return panel_from_daily(daily, n_periods, mode, keys, root_label)

@@ -143,3 +143,12 @@ def shop_alias_groups(shops: DataFrame) -> DataFrame:
     groups = normed.groupBy("norm_name").agg(F.array_sort(F.collect_set("shop_id")).alias("shop_ids"))
     return (groups.select("norm_name", "shop_ids", F.size("shop_ids").cast("bigint").alias("shops"))
             .where(F.col("shops") >= 2))
+
+
+def main_shop_ids(shops: DataFrame) -> DataFrame:
+    """(shop_id, main_shop_id) of shops listed under several ids; the smallest id is the main one.
+
+    Blank names say nothing about the shop and match no other.
+    """
+    groups = shop_alias_groups(shops).where(F.col("norm_name") != "")
+    return groups.select(F.explode("shop_ids").alias("shop_id"), F.array_min("shop_ids").alias("main_shop_id"))

@@ -10,14 +10,23 @@ from tillcast.functions.dates import parse_day_month_year
 from tillcast.sources.tables import SALES_COLUMNS
 
 # Rejection reasons, in the order they are tested; a row gets the first that applies.
-REASONS = ("bad_date", "null_shop", "null_item")
+REASONS = ("bad_date", "unreadable", "null_shop", "null_item")
 
 
-def rejection_reason(day: str = "ds", shop: str = "shop_id", item: str = "item_id") -> Column:
-    """Why a raw row is rejected, or null when it is valid; ``day`` is the parsed date."""
-    return (F.when(F.col(day).isNull(), F.lit("bad_date"))
-            .when(F.col(shop).isNull(), F.lit("null_shop"))
-            .when(F.col(item).isNull(), F.lit("null_item")))
+def rejection_reason(day: str = "ds", shop: str = "shop_id", item: str = "item_id", unreadable: str | None = None) -> Column:
+    """Why a raw row is rejected, or null when it is valid; ``day`` is the parsed date.
+
+    ``unreadable`` names a column that is not null where a value could not be read.
+    """
+    reason = F.when(F.col(day).isNull(), F.lit("bad_date"))
+    if unreadable:
+        reason = reason.when(F.col(unreadable).isNotNull(), F.lit("unreadable"))
+    return reason.when(F.col(shop).isNull(), F.lit("null_shop")).when(F.col(item).isNull(), F.lit("null_item"))
+
+
+def feed_columns(sales: DataFrame) -> list[str]:
+    """The feed's columns that ``sales`` has; exports lack price and arrival time."""
+    return [c for c in [*SALES_COLUMNS, "unreadable"] if c in sales.columns]
 
 
 def classify_sales(sales: DataFrame) -> DataFrame:
@@ -26,8 +35,10 @@ def classify_sales(sales: DataFrame) -> DataFrame:
     The day is parsed once and the reason read from it; the optimizer keeps the two
     projections apart rather than repeat the parse.
     """
-    parsed = sales.select(*SALES_COLUMNS, parse_day_month_year("date").alias("ds"))
-    return parsed.select(*SALES_COLUMNS, "ds", rejection_reason().alias("reason"))
+    columns = feed_columns(sales)
+    parsed = sales.select(*columns, parse_day_month_year("date").alias("ds"))
+    reason = rejection_reason(unreadable="unreadable" if "unreadable" in columns else None)
+    return parsed.select(*columns, "ds", reason.alias("reason"))
 
 
 def rejected_sales(sales: DataFrame) -> DataFrame:
@@ -74,23 +85,10 @@ def count_copies(sales: DataFrame) -> DataFrame:
 
 
 def distinct_valid_sales(sales: DataFrame) -> DataFrame:
-    """Valid rows with replays collapsed, with the parsed day ``ds``."""
-    return drop_replays(valid_sales(sales, with_day=True))
-
+    """Valid rows with replays collapsed, with the parsed day ``ds``.
 
-def write_checked_sales(sales: DataFrame, clean_path: str, quarantine_path: str) -> tuple[int, int]:
-    """Write valid rows to a clean table and rejected rows with reasons to a quarantine table.
-
-    The feed is classified once and cached for the two writes. Returns the row counts
-    (clean, quarantined).
+    Without arrival times a replay can't be told from a second receipt, so every valid row stays.
     """
-    classified = classify_sales(sales).persist()
-    try:
-        clean = classified.where(F.col("reason").isNull()).select(*SALES_COLUMNS, "ds")
-        bad = classified.where(F.col("reason").isNotNull()).select(*SALES_COLUMNS, "reason")
-        clean.write.mode("errorifexists").parquet(clean_path)
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-        session = sales.sparkSession
-        return (session.read.parquet(clean_path).count(), session.read.parquet(quarantine_path).count())
-    finally:
-        classified.unpersist()
+    if "received_at" not in sales.columns:
+        return classify_sales(sales).where("reason is null").drop("reason", "unreadable")
+    return drop_replays(valid_sales(sales, with_day=True))

@@ -18,16 +18,10 @@ from tillcast.operators import ets_auto, hierarchy, prep
 from tillcast.operators.validate import distinct_valid_sales
 from tillcast.plans.train import DEFAULT_LEVELS, FIXED_LEVEL_ALPHAS, fit_models
 from tillcast.sources.bundle import Bundle, config_frame, load_bundle, read_series
-from tillcast.sources.storage import input_identity, is_complete, join_path, match_parameters, write_table
+from tillcast.sources.storage import content_identity, input_identity, is_complete, join_path, match_parameters, write_table
 from tillcast.sources.versions import current_version, load_of, next_version
 
 
-def load_identity(sales: DataFrame) -> str:
-    """The number of rows and a sum of row hashes, which tell one load from another."""
-    rows, hashes = sales.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sales.columns).cast("decimal(38,0)"))).first()
-    return f"{rows}-{int(hashes or 0) % (1 << 64):016x}"
-
-
 def _write_version(daily: DataFrame, store: str, version: str, n_periods: int, mode: str) -> DataFrame:
     spark = daily.sparkSession
     daily_path = join_path(store, "daily", version)
@@ -45,7 +39,7 @@ def build_panel_store(sales: DataFrame, store: str, n_periods: int = 34, mode: s
     if current_version(sales.sparkSession, join_path(store, "panel")) is not None:
         raise FileExistsError(f"{store} already holds a panel; refresh it instead")
     return _write_version(prep.daily_units(distinct_valid_sales(sales)), store,
-                          next_version(None, load_identity(sales)), n_periods, mode)
+                          next_version(None, content_identity(sales)), n_periods, mode)
 
 
 def read_current_panel(spark: SparkSession, store: str) -> DataFrame:
@@ -68,7 +62,7 @@ def refresh_panel_store(new_sales: DataFrame, store: str, n_periods: int = 34, m
     current = current_version(spark, join_path(store, "panel"))
     if current is None:
         return build_panel_store(new_sales, store, n_periods, mode)
-    load = load_identity(new_sales)
+    load = content_identity(new_sales)
     daily = spark.read.parquet(join_path(store, "daily", current))
     if load != load_of(current):
         daily = prep.merge_daily([daily, prep.daily_units(distinct_valid_sales(new_sales))])

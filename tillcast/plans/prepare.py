@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from tillcast.operators import prep
 from tillcast.operators.validate import classify_sales
+from tillcast.session import temporary_tables
 from tillcast.sources.storage import input_identity, is_complete, join_path, match_parameters, write_table
-from tillcast.sources.tables import SALES_COLUMNS
 
 VALID = "valid"
 
@@ -21,20 +21,20 @@ def write_checked_feed(sales: DataFrame, path: str) -> None:
     is a quarantine named by its rejection reason. Readers prune to the partition they
     need, so the feed is scanned and written once for both.
     """
-    checked = classify_sales(sales).select(*SALES_COLUMNS, "ds",
-                                           F.coalesce("reason", F.lit(VALID)).alias("verdict"))
-    write_table(checked, path, "verdict")
+    checked = classify_sales(sales)
+    write_table(checked.select(*[c for c in checked.columns if c != "reason"],
+                               F.coalesce("reason", F.lit(VALID)).alias("verdict")), path, "verdict")
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """The valid rows of a checked feed table (one partition read)."""
-    return spark.read.parquet(path).where(F.col("verdict") == F.lit(VALID)).drop("verdict")
+    return spark.read.parquet(path).where(F.col("verdict") == F.lit(VALID)).drop("verdict", "unreadable")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The rejected rows of a checked feed table, with ``reason``."""
     bad = spark.read.parquet(path).where(F.col("verdict") != F.lit(VALID))
-    return bad.select(*SALES_COLUMNS, F.col("verdict").alias("reason"))
+    return bad.select(*[c for c in bad.columns if c not in ("ds", "verdict")], F.col("verdict").alias("reason"))
 
 
 def panel_schema(key_types: dict[str, T.DataType]) -> T.StructType:
@@ -51,21 +51,24 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
                      F.col("total").cast("string").alias("total"))
 
 
-def prepare(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "exact") -> DataFrame:
+def prepare(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "exact",
+            same_shops: DataFrame | None = None) -> DataFrame:
     """Check the feed and build the panel under ``work_dir``; finished steps are not redone.
 
     Writes ``checked`` (clean rows and quarantine) and ``panel``; returns the panel as
-    read back from storage. Fails if ``work_dir`` holds the results of other files or
-    another month rule.
+    read back from storage. Fails if ``work_dir`` holds the results of other files, of files
+    changed since, of other filters or of another month rule.
     """
     spark = sales.sparkSession
+    merged = {} if same_shops is None else {"same_shops": input_identity(same_shops)}
     match_parameters(spark, join_path(work_dir, "parameters"), n_periods=n_periods, mode=mode,
-                     sales=input_identity(sales))
+                     sales=input_identity(sales), **merged)
     checked = join_path(work_dir, "checked")
     panel_path = join_path(work_dir, "panel")
     if not is_complete(spark, checked):
         write_checked_feed(sales, checked)
     if not is_complete(spark, panel_path):
-        clean = read_clean(spark, checked).select(*SALES_COLUMNS)
-        write_table(prep.prepare_panel(clean, n_periods, mode), panel_path)
+        with temporary_tables(spark):
+            write_table(prep.prepare_panel(read_clean(spark, checked).drop("ds"), n_periods, mode, same_shops=same_shops),
+                        panel_path)
     return read_panel(spark, panel_path)

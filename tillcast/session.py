@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,8 +49,8 @@ def build_session(master: str | None = None, app_name: str = "tillcast",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from the session's ``spark.checkpoint.dir``. Only when the session names none
-    (a local run or a test) is a private folder created and registered.
+    Taken from the session's ``spark.checkpoint.dir``. Only a local session that names none
+    gets a private folder; on a cluster that would hide tables from the executors, so it fails.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the Spark driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tillcast-checkpoints-")
     sc.setCheckpointDir(configured)
     # setCheckpointDir adds a unique sub-folder; report the folder actually used.
@@ -69,6 +73,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{name}" if "://" in root else os.path.join(root, name)
 
 
+_temporary: list[list[str]] = []
+
+
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes in this block when it ends.
+
+    For steps that store their results elsewhere; nothing may read the tables afterwards.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -77,5 +99,7 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     only the columns they need, and gives the optimizer the table's real size.
     """
     path = fresh_folder(df.sparkSession, purpose)
+    for paths in _temporary[-1:]:
+        paths.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

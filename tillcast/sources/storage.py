@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +57,38 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     write_whole(df.sparkSession, path, writer.parquet)
 
 
+def _plan_text(df: DataFrame) -> str:
+    """The logical plan of ``df`` without the ids that Spark numbers anew in every session."""
+    spark = df.sparkSession
+    conf, shown = "spark.sql.debug.maxToStringFields", 1 << 20
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, shown)
+    try:
+        text = df._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.set(conf, before)
+    return re.sub(r"#\d+L?", "", text)
+
+
+def content_identity(df: DataFrame) -> str:
+    """The number of rows and a sum of row hashes, whatever their order."""
+    rows, hashes = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{rows}-{int(hashes or 0) % (1 << 64):016x}"
+
+
 def input_identity(df: DataFrame) -> str:
-    """A digest of the names of the files that ``df`` reads, and of its columns."""
-    return hashlib.sha256(json.dumps([sorted(df.inputFiles()), df.columns]).encode()).hexdigest()
+    """A digest of what ``df`` reads: its steps and filters, and every file's name, size and time.
+
+    Rows that come from no file, such as those made in a program, are hashed themselves.
+    """
+    files = [unquote(name) for name in df.inputFiles()]
+    if files:
+        # The binary source lists files without opening them unless their content is selected.
+        listed = df.sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+        read = content_identity(listed)
+    else:
+        read = content_identity(df)
+    return hashlib.sha256(json.dumps([read, _plan_text(df)]).encode()).hexdigest()
 
 
 def match_parameters(spark: SparkSession, path: str, **parameters) -> None:

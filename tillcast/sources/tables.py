@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,6 +105,48 @@ SALES_CSV_SCHEMA = T.StructType([f for f in SALES_SCHEMA.fields
                                  if f.name in ("date", "date_block_num", "shop_id", "item_id", "item_cnt_day")])
 
 
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in the first line of a file, which may be compressed; none if it is empty."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hadoop_path.getFileSystem(conf).open(hadoop_path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hadoop_path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    return tuple(name.strip().lower() for name in next(csv.reader([line.lstrip("\ufeff")]), ())) if line else ()
+
+
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw sales CSV export: date (unparsed text), month number, keys and units."""
-    return read_headed_csv(spark, path, SALES_CSV_SCHEMA)
+    """Raw sales exports: a headed CSV file, a folder of them or a pattern.
+
+    Every file is bound by its own header, so their column orders may differ; other columns are
+    dropped, and a file that lacks a needed one fails the read. Returns date (unparsed text), month
+    number, keys and units, and ``unreadable``: null, or the values that are no numbers (null in
+    their own column) and lines with too few or too many fields, for the feed check to set aside.
+    """
+    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: _header(spark, file), files))
+    parts = []
+    for header in sorted(set(headers) - {()}):
+        own = [file for file, h in zip(files, headers) if h == header]
+        if missing := [f.name for f in SALES_CSV_SCHEMA.fields if f.name not in header]:
+            raise ValueError(f"{own[0]} lacks required columns {missing}; it has {list(header)}")
+        texts = T.StructType([T.StructField(f"field_{i}", T.StringType()) for i in range(len(header))]
+                             + [T.StructField("broken_line", T.StringType())])
+        raw = (spark.read.schema(texts).option("header", True).option("nullValue", UNUSED_NULL_MARKER)
+               # Unselected columns must be parsed too, or lines with missing fields pass as whole.
+               .option("columnPruning", False).option("columnNameOfCorruptRecord", "broken_line").csv(own))
+        columns, faults = [], [F.when(F.col("broken_line").isNotNull(), F.concat(F.lit("line: "), "broken_line"))]
+        for f in SALES_CSV_SCHEMA.fields:
+            text = F.col(f"field_{header.index(f.name)}")
+            value = text.try_cast(f.dataType)
+            columns.append(value.alias(f.name))
+            faults.append(F.when(text.isNotNull() & value.isNull(), F.concat(F.lit(f"{f.name}: "), text)))
+        parts.append(raw.select(*columns, F.nullif(F.concat_ws("; ", *faults), F.lit("")).alias("unreadable")))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([*SALES_CSV_SCHEMA.fields, T.StructField("unreadable", T.StringType())]))
+    return reduce(DataFrame.unionByName, parts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.measures import units_or_zero
+from tillcast.operators import prep
 from tillcast.sources.storage import join_path
 from tillcast.sources.tables import SALES_COLUMNS
 from tillcast.streaming.feed import (CLEAN_SCHEMA, batch_folder, classified_stream, read_batches, read_feed_stream,
@@ -79,25 +80,22 @@ def validation_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def track_complete_series(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                           files_per_trigger: int | None = 1) -> None:
-    """Record each (series, month) the first time a valid row shows it.
+    """Append the month sets of every batch's valid rows.
 
-    The stream keeps the distinct (shop, item, month) keys as state, so late rows and
-    replays never count a month twice; each batch appends only the new keys.
+    Sets merge when they are read, so late rows and replays never count a month twice and the
+    stream keeps no keys in memory.
     """
     valid = classified_stream(read_feed_stream(spark, landing_dir, files_per_trigger)).where(
         F.col("reason").isNull())
-    months = valid.select("shop_id", "item_id", "date_block_num").dropDuplicates()
-    run_until_caught_up(lambda: months.writeStream.foreachBatch(
-        lambda b, i: write_batch(b, join_path(out_dir, "months"), i))
+    run_until_caught_up(lambda: valid.writeStream.foreachBatch(
+        lambda b, i: write_batch(prep.month_sets(b), join_path(out_dir, "months"), i))
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def complete_series_status(spark: SparkSession, out_dir: str, n_periods: int = COMPLETE_MONTHS) -> DataFrame:
     """Per series seen: its distinct months so far, and whether it has all ``n_periods``."""
-    months = read_batches(spark, join_path(out_dir, "months"),
-                          "shop_id bigint, item_id bigint, date_block_num bigint")
-    periods = months.groupBy("shop_id", "item_id").agg(F.count_distinct("date_block_num").alias("periods"))
-    return periods.withColumn("complete", F.col("periods") == F.lit(n_periods))
+    sets = read_batches(spark, join_path(out_dir, "months"), "shop_id bigint, item_id bigint, span bigint, months bigint")
+    return prep.count_months(sets).withColumn("complete", F.col("periods") == F.lit(n_periods))
 
 
 PARTIALS_SCHEMA = ("shop_id bigint, units double, lines bigint, late_lines bigint, "
