@@ -77,65 +77,78 @@ def test_fixed_fits_match_sql(spark, sf0001, job, sql):
     assert_same(job(spark, sf0001), sf0001, sql)
 
 
-def test_auto_selection_recovers_trend_and_season():
-    rng = np.random.default_rng(7)
-    t = np.arange(600)
-    y = np.stack([80 + 0.1 * t + 12 * np.sin(2 * np.pi * t / 30) + rng.normal(0, 1, t.size),
-                  50 + rng.normal(0, 1, t.size)])
-    seasonal, flat = ets_auto.select_models(y, 30)
-    assert seasonal["model"].split(",")[2] in ("A", "M") and seasonal["model"].split(",")[1] in ("A", "Ad")
-    assert flat["model"].split(",")[1:] == ["N", "N"]
-    fc = seasonal["last_level"] + seasonal["last_slope"] + seasonal["season"][0]
-    truth = 80 + 0.1 * 600 + 12 * np.sin(2 * np.pi * 600 / 30)
-    assert abs(fc - truth) < 5
+def _auto(spark, rows, **options):
+    """Automatic models of several series, given as lists of values, by position."""
+    series = spark.createDataFrame([(f"n{i}", 1, D0 + dt.timedelta(days=k), float(v)) for i, row in enumerate(rows) for k, v in enumerate(row)],
+                                   "unique_id string, depth int, ds date, y double").repartition(5)
+    models = {r.unique_id: r for r in ets_auto.fit_auto(series, **options).collect()}
+    return [models[f"n{i}"] for i in range(len(rows))]
 
 
-def test_auto_selection_bounds_and_positivity():
+def test_auto_selection_recovers_trend_and_season(spark):
+    rng = np.random.default_rng(7)
+    t = np.arange(600)
+    season = np.sin(2 * np.pi * t / 30)
+    seasonal, flat, growing = _auto(spark, [80 + 0.1 * t + 12 * season + rng.normal(0, 1, t.size), 50 + rng.normal(0, 1, t.size),
+                                            (100 + 0.5 * t) * (1 + 0.4 * season) * (1 + rng.normal(0, 0.01, t.size))])
+    assert seasonal.model.split(",")[2] in ("A", "M") and seasonal.model.split(",")[1] in ("A", "Ad")
+    assert flat.model.split(",")[1:] == ["N", "N"]
+    assert growing.model.split(",")[::2] == ["M", "M"]
+    fc = seasonal.last_level + seasonal.last_slope + seasonal.season[0]
+    assert abs(fc - (80 + 0.1 * 600)) < 5
+    assert len(seasonal.season) == 30
+
+
+def test_auto_selection_bounds_and_positivity(spark):
     rng = np.random.default_rng(3)
-    y = np.stack([rng.poisson(3, 200).astype(float), np.full(200, 4.0), 5 + rng.random(200)])
-    out = ets_auto.select_models(y, 30)
-    assert out[1]["model"] == "A,N,N" and out[1]["last_level"] == 4.0
-    for model, row in zip(out, y):
-        e, t, s = model["model"].split(",")
-        if (row <= 0).any():
+    rows = [rng.poisson(3, 200).astype(float), np.full(200, 4.0), 5 + rng.random(200), np.cumsum(rng.normal(0, 1, 200)),
+            [1.0], [1.0, 2.0], rng.random(45), np.r_[np.zeros(150), rng.random(50)]]
+    out = _auto(spark, rows)
+    assert out[1].model == "A,N,N" and out[1].last_level == 4.0 and out[4].last_level == 1.0 and out[5].last_level == 2.0
+    for model, row in zip(out, rows):
+        e, t, s = model.model.split(",")
+        if (np.asarray(row) <= 0).any():
             assert e == "A" and s != "M"
-        assert not (e == "A" and s == "M")
-        assert 0 < model["alpha"] < 1
-        if model["beta"] is not None:
-            assert 0 < model["beta"] < model["alpha"]
-        if model["gamma"] is not None:
-            assert 0 < model["gamma"] < 1 - model["alpha"]
-        if model["phi"] is not None:
-            assert 0.8 <= model["phi"] <= 0.98
-
-
-def test_auto_fit_on_spark_gives_one_model_per_node(spark):
-    rows = []
-    for uid, depth, base in (("Total", 0, 40.0), ("Total/1", 1, 25.0), ("Total/2", 1, 15.0)):
-        rows += [(uid, depth, D0 + dt.timedelta(days=k), base + math.sin(k / 3.0)) for k in range(90)]
-    series = spark.createDataFrame(rows, "unique_id string, depth int, ds date, y double")
-    models = ets_auto.fit_auto(series, 30, buckets=3).collect()
-    assert sorted(m.unique_id for m in models) == ["Total", "Total/1", "Total/2"]
-    assert all(m.n_obs == 90 and m.last_ds == D0 + dt.timedelta(days=89) for m in models)
-
-
-def test_auto_fit_does_not_depend_on_grouping(spark, monkeypatch):
-    rows = []
-    for i in range(7):
-        uid = f"Total/{i}"
-        rows += [(uid, 1, D0 + dt.timedelta(days=k), 10.0 + i + math.sin(k / (2.0 + i))) for k in range(70)]
-    # Two series of another length, so one group holds series of several lengths.
-    for uid in ("Total/7", "Total/8"):
-        rows += [(uid, 1, D0 + dt.timedelta(days=k), 5.0 + k % 4) for k in range(40)]
-    series = spark.createDataFrame(rows, "unique_id string, depth int, ds date, y double")
-    one = {m.unique_id: m.asDict() for m in ets_auto.fit_auto(series, 30, buckets=1).collect()}
-    monkeypatch.setattr(ets_auto, "SERIES_PER_CALL", 2)
-    many = {m.unique_id: m.asDict() for m in ets_auto.fit_auto(series, 30, nodes_per_bucket=2).collect()}
-    assert one.keys() == many.keys() and len(one) == 9
-    for uid, model in one.items():
-        assert model["model"] == many[uid]["model"]
-        assert model["last_level"] == pytest.approx(many[uid]["last_level"], rel=1e-9, abs=1e-9)
-        if model["aicc"] is None:
-            assert many[uid]["aicc"] is None
-        else:
-            assert model["aicc"] == pytest.approx(many[uid]["aicc"], rel=1e-9)
+        assert not (e == "A" and s == "M") and (s == "N" or len(row) >= 60)
+        assert 0 < model.alpha < 1 and math.isfinite(model.last_level)
+        assert (model.beta is None) == (t == "N") and (model.gamma is None) == (s == "N") and (model.phi is None) == (t != "Ad")
+        if model.beta is not None:
+            assert 0 < model.beta < model.alpha
+        if model.gamma is not None:
+            assert 0 < model.gamma < 1 - model.alpha
+        if model.phi is not None:
+            assert 0.8 <= model.phi <= 0.98
+        assert model.n_obs == len(row) and model.last_ds == D0 + dt.timedelta(days=len(row) - 1)
+
+
+def _recursion(y, model, start):
+    """The level-only recursion and its AICc in plain Python."""
+    level, squares, relative, logs = start, 0.0, 0.0, 0.0
+    for v in y:
+        e = v - level
+        squares, relative, logs = squares + e * e, relative + (e / level) ** 2, logs + math.log(abs(level))
+        level += model.alpha * e
+    n, size = len(y), 3
+    fit = n * math.log(squares) if model.model[0] == "A" else n * math.log(relative) + 2 * logs
+    return level, fit + 2 * size + 2 * size * (size + 1) / (n - size - 1)
+
+
+@pytest.mark.parametrize("form", ["A,N,N", "M,N,N"])
+def test_auto_fit_equals_its_recursion_and_beats_the_grid(spark, form):
+    rng = np.random.default_rng(11)
+    y = 20 + np.cumsum(rng.normal(0, 0.3, 120))
+    model = _auto(spark, [y], forms=(form,))[0]
+    start = y[:ets_auto.HEAD].mean()
+    level, aicc = _recursion(y, model, start)
+    assert model.model == form and model.last_level == pytest.approx(level) and model.aicc == pytest.approx(aicc)
+    for alpha in ets_auto.GRID["N"][0]:
+        assert model.aicc <= _recursion(y, type("Model", (), {"model": form, "alpha": alpha}), start)[1] + 1e-9
+
+
+def test_auto_fit_chooses_among_the_named_forms(spark, sf0001):
+    models = jobs.fit_ets_restricted_search(spark, sf0001).collect()
+    assert models and {m.model for m in models} <= set(jobs.RESTRICTED_FORMS)
+    summary = jobs.model_selection_summary(spark, sf0001).collect()
+    assert sum(r.nodes for r in summary) == len(models)
+    with pytest.raises(ValueError, match="unstable"):
+        ets_auto.fit_auto(_series(spark, [1, 2]), 30, ("A,N,M",))

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, spark_rows
+from tillcast import __main__ as cli
 from tillcast.jobs import pipeline, sql_common
 from tillcast.jobs.panel import COMPLETE_MONTHS
-from tillcast.plans import end_to_end, incremental
+from tillcast.plans import end_to_end, incremental, train
 from tillcast.plans.predict import predict
 from tillcast.plans.prepare import prepare, read_quarantine
 from tillcast.plans.train import train_bundle_tables
@@ -160,3 +161,74 @@ def test_a_stopped_refresh_loses_no_load(spark, sf0001, monkeypatch):
     incremental.refresh_panel_store(loads[1], store, 3, "at_least")
     again = incremental.refresh_panel_store(loads[1], store, 3, "at_least")
     assert spark_rows(again) == spark_rows(incremental.build_panel_store(sales, _work(), 3, "at_least"))
+
+
+def test_stages_never_take_old_results_for_new_input(spark, sf0001, tmp_path):
+    sales = read_sales(spark, sf0001)
+    feed = str(tmp_path / "daily_sales.parquet")
+    sales.where("shop_id = 1").coalesce(1).write.parquet(feed)
+    work = _work()
+    first = prepare(read_sales(spark, str(tmp_path)), work, 3, "at_least").count()
+    assert prepare(read_sales(spark, str(tmp_path)), work, 3, "at_least").count() == first
+    with pytest.raises(ValueError, match="another folder"):
+        prepare(read_sales(spark, str(tmp_path)).where("item_id > 5"), work, 3, "at_least")
+    # The same name with other content.
+    sales.coalesce(1).write.mode("overwrite").parquet(feed)
+    spark.catalog.refreshByPath(feed)
+    with pytest.raises(ValueError, match="another folder"):
+        prepare(read_sales(spark, str(tmp_path)), work, 3, "at_least")
+
+
+def test_a_stopped_fit_goes_on_and_new_data_refits_changed_nodes_only(spark, sf0001, monkeypatch):
+    panel = prepare(read_sales(spark, sf0001), _work(), COMPLETE_MONTHS)
+    fitted, fit_models = [], train.fit_models
+
+    def counted(nodes, **rules):
+        if len(fitted) == 2:
+            raise KeyboardInterrupt
+        fitted.append([r.unique_id for r in nodes.select("unique_id").collect()])
+        return fit_models(nodes, **rules)
+
+    path = _work()
+    monkeypatch.setattr(train, "fit_models", counted)
+    with pytest.raises(KeyboardInterrupt):
+        train_bundle_tables(panel, path, fit="level", batch_nodes=3)
+    done = {n for part in fitted for n in part}
+    fitted.clear()
+    monkeypatch.setattr(train, "fit_models", lambda nodes, **rules: fitted.append(nodes) or fit_models(nodes, **rules))
+    bundle = train_bundle_tables(panel, path, fit="level", batch_nodes=1000)
+    ids = [r.unique_id for r in bundle.models.collect()]
+    assert done and len(ids) == len(set(ids)) == bundle.nodes.count()
+    assert len(fitted) == 1
+    # One changed day of one leaf: its own model, its shop's and the total's are fitted again.
+    leaf = panel.orderBy("shop_id", "item_id", "ds").first()
+    changed = F.when((F.col("shop_id") == leaf.shop_id) & (F.col("item_id") == leaf.item_id) & (F.col("ds") == leaf.ds), 50.0)
+    later = panel.withColumn("y", F.coalesce(changed, "y"))
+    new = incremental.retrain_bundle(later, path, _work(), fit="level")
+    old = {r.unique_id: r for r in bundle.models.collect()}
+    refitted = {r.unique_id for r in new.models.collect() if r != old[r.unique_id]}
+    assert refitted == {"Total", f"Total/{leaf.shop_id}", f"Total/{leaf.shop_id}/{leaf.item_id}"}
+    assert spark_rows(new.models) == spark_rows(train_bundle_tables(later, _work(), fit="level").models)
+    # Models of other rules are not taken over.
+    other = incremental.retrain_bundle(panel, path, _work(), fit="auto")
+    assert other.models.where("aicc is not null").count() > 0
+
+
+def test_items_first_add_up_over_their_shops(spark, sf0001):
+    rows = pipeline.forecast_item_first(spark, sf0001).persist()
+    leaves = rows.where("depth = 2")
+    sums = leaves.groupBy("item_id", "ds").agg(F.sum("y_rec").alias("below"))
+    gaps = rows.where("depth = 1").join(sums, ["item_id", "ds"])
+    assert gaps.count() == rows.where("depth = 1").count() > 0
+    assert gaps.where(F.abs(F.col("y_rec") - F.col("below")) > 1e-9).isEmpty()
+    assert leaves.where(~F.col("unique_id").eqNullSafe(F.concat_ws("/", F.lit("Total"), "item_id", "shop_id"))).isEmpty()
+
+
+def test_the_command_line_runs_on_exports(spark, sf0001, tmp_path, monkeypatch, capsys):
+    read_sales(spark, sf0001).select("item_id", "shop_id", "date", "item_cnt_day", "date_block_num").write.option(
+        "header", True).csv(str(tmp_path / "exports"))
+    monkeypatch.setattr(type(spark), "stop", lambda self: None)
+    cli.main(["run", "--csv", str(tmp_path / "exports"), "--work", str(tmp_path / "run"), "--fit", "level", "--months", "30",
+              "--at-least", "--levels", "total,item_id,shop_id", "--horizon", "2", "--stamp", "20240101_000000"])
+    assert "forecast rows published" in capsys.readouterr().out
+    assert load_bundle(spark, str(tmp_path / "run" / "bundle")).levels() == ["total", "item_id", "shop_id"]

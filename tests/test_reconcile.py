@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillcast.operators.reconcile import ReconciliationError, reconcile
+from tillcast.operators.reconcile import ReconciliationError, count_sweeps, reconcile, solve
 
 D1, D2, D3 = dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 3)
 IDS = ["T", "T/1", "T/2", "T/1/10", "T/1/20", "T/2/10"]
@@ -135,3 +135,28 @@ def test_least_squares_job_matches_sql(spark, request, tables):
 
     folder = request.getfixturevalue(tables)
     assert_same(reconcile_ols(spark, folder), folder, RECONCILED_OLS_SQL)
+
+
+def _tree_forecasts(spark, values, day=D1):
+    """Nodes and forecasts from {node id: forecast}, the parent being the id's path."""
+    parents = {u: u.rpartition("/")[0] or None for u in values}
+    base = spark.createDataFrame([(u, day, float(v)) for u, v in values.items()], "unique_id string, ds date, y_hat double")
+    return base, _nodes(spark, parents)
+
+
+def test_uneven_trees_keep_their_short_branches(spark):
+    values = {"T": 20, "T/5": 5, "T/12": 12, "T/12/a": 6, "T/12/b": 4}
+    got = {r.unique_id: r.y_rec for r in reconcile(*_tree_forecasts(spark, values)).collect()}
+    assert got == pytest.approx({"T": 149 / 8, "T/5": 51 / 8, "T/12": 49 / 4, "T/12/a": 57 / 8, "T/12/b": 41 / 8})
+    base, nodes = _tree_forecasts(spark, values)
+    with pytest.raises(ReconciliationError, match="parent"):
+        reconcile(base.where("unique_id != 'T/12'"), nodes.where("unique_id != 'T/12'")).collect()
+
+
+def test_days_leave_the_loop_when_they_are_solved(spark):
+    hard = {"T": 1, "T/1": 2, "T/2": 7, "T/1/a": 11, "T/1/b": -9, "T/2/a": -6}
+    base, nodes = _tree_forecasts(spark, hard)
+    easy, _ = _tree_forecasts(spark, {"T": 19, "T/1": 12, "T/2": 7, "T/1/a": 11, "T/1/b": 1, "T/2/a": 7}, D2)
+    solved = solve(base.unionByName(easy), nodes)
+    assert sorted(map(tuple, count_sweeps(solved).collect())) == [(D1, 3, 2, 3), (D2, 1, 0, 3)]
+    assert solved.count() == 12 and solved.where("y_rec < 0").count() == 0

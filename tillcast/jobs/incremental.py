@@ -16,19 +16,22 @@ from tillcast.session import fresh_folder
 from tillcast.sources.storage import join_path
 from tillcast.sources.tables import read_sales
 
-CUTOFF = dt.datetime(2015, 10, 1)
+# Within the last of the 34 months, so that the first panel can already hold complete series.
+PANEL_CUTOFF = dt.datetime(2015, 10, 16)
+# After the last sale day: late rows change some series and leave the others alone.
+MODEL_CUTOFF = dt.datetime(2015, 11, 1)
 SEASON_LENGTH = 30
 
 
-def _loads(spark: SparkSession, tables_dir: str):
+def _loads(spark: SparkSession, tables_dir: str, received_before: dt.datetime):
     sales = read_sales(spark, tables_dir)
-    cutoff = F.lit(CUTOFF).cast("timestamp_ntz")
+    cutoff = F.lit(received_before).cast("timestamp_ntz")
     return sales.where(F.col("received_at") < cutoff), sales.where(F.col("received_at") >= cutoff)
 
 
 def refresh_panel_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The panel built from rows received before the cutoff, then refreshed with the rest."""
-    before, after = _loads(spark, tables_dir)
+    before, after = _loads(spark, tables_dir, PANEL_CUTOFF)
     store = fresh_folder(spark, "panel-store")
     incremental.build_panel_store(before, store, COMPLETE_MONTHS)
     incremental.refresh_panel_store(after, store, COMPLETE_MONTHS)
@@ -41,7 +44,7 @@ REFRESHED_PANEL_SQL = PANEL_SQL
 
 def retrain_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model table after retraining on the refreshed panel, refitting changed nodes only."""
-    before, after = _loads(spark, tables_dir)
+    before, after = _loads(spark, tables_dir, MODEL_CUTOFF)
     run = fresh_folder(spark, "retrain")
     store = join_path(run, "panel-store")
     old_panel = incremental.build_panel_store(before, store, COMPLETE_MONTHS)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.jobs.hierarchy import LEVELS, _panel
+from tillcast.jobs.panel import COMPLETE_MONTHS
 from tillcast.jobs.reconciliation import RECONCILED_NONNEG_SQL, TREE_SQL
 from tillcast.jobs.sql_common import NODE_SERIES_SQL, PANEL_SQL
 from tillcast.plans import end_to_end
-from tillcast.plans.predict import predict, reconciled_forecasts
-from tillcast.plans.prepare import panel_schema
+from tillcast.plans.predict import node_forecasts, predict
+from tillcast.plans.prepare import panel_schema, prepare
 from tillcast.plans.train import train_bundle_tables
 from tillcast.session import fresh_folder
 from tillcast.sources.bundle import load_bundle, save_bundle
@@ -59,8 +60,9 @@ FROM ({PANEL_SQL})
 
 
 def _trained(spark: SparkSession, tables_dir: str, fit: str = "auto"):
+    panel = prepare(read_sales(spark, tables_dir), fresh_folder(spark, "prepare"), COMPLETE_MONTHS)
     path = fresh_folder(spark, "bundle")
-    bundle = train_bundle_tables(_panel(spark, tables_dir), path, LEVELS, SEASON_LENGTH, fit)
+    bundle = train_bundle_tables(panel, path, LEVELS, SEASON_LENGTH, fit)
     return path, bundle
 
 
@@ -93,6 +95,13 @@ def _run(spark: SparkSession, tables_dir: str, fit: str) -> DataFrame:
     return rows.select(*PUBLISHED_COLUMNS)
 
 
+def _run_nodes(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    work = fresh_folder(spark, "run")
+    path, _ = end_to_end.run(read_sales(spark, tables_dir), work, season_length=SEASON_LENGTH, h=HORIZON, **options)
+    return (node_forecasts(spark, path, load_bundle(spark, join_path(work, "bundle")))
+            .select("unique_id", "depth", "shop_id", "item_id", "ds", "y_hat", "y_rec"))
+
+
 def forecast_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw sales through prepare, train (automatic fit) and predict to published leaf forecasts."""
     return _run(spark, tables_dir, "auto")
@@ -105,11 +114,12 @@ def forecast_end_to_end_fixed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def forecast_end_to_end_at_least(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end-to-end run for series with sales in at least 24 months; returns all nodes."""
-    work = fresh_folder(spark, "run")
-    end_to_end.run(read_sales(spark, tables_dir), work, 24, "at_least", season_length=SEASON_LENGTH, h=HORIZON)
-    bundle = load_bundle(spark, join_path(work, "bundle"))
-    return (reconciled_forecasts(bundle, HORIZON).join(bundle.nodes, "unique_id")
-            .select("unique_id", "depth", "shop_id", "item_id", "ds", "y_hat", "y_rec"))
+    return _run_nodes(spark, tables_dir, n_periods=24, mode="at_least")
+
+
+def forecast_item_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-to-end run on the levels total, item, shop: each item's shops add up to it; returns all nodes."""
+    return _run_nodes(spark, tables_dir, levels=["total", "item_id", "shop_id"])
 
 
 # Leaf rows of the non-negative reconciliation of the fixed level-only forecasts.

@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.jobs.hierarchy import LEVELS, _panel
+from tillcast.jobs.hierarchy import LEVELS, _leaves, _panel
 from tillcast.jobs.models import LEVEL_FORECAST_SQL
 from tillcast.jobs.sql_common import NODE_SERIES_SQL
 from tillcast.operators import ets, hierarchy
-from tillcast.operators.reconcile import NEGATIVE_TOLERANCE, reconcile as reconcile_tree
+from tillcast.operators.reconcile import NEGATIVE_TOLERANCE, count_sweeps, reconcile as reconcile_tree, solve
 from tillcast.plans.train import FIXED_LEVEL_ALPHAS
+from tillcast.session import materialize
 
 HORIZON = 30
 
 
 def level_fixed_inputs(spark: SparkSession, tables_dir: str):
     """Base forecasts of the fixed level-only model and the node list of the panel's tree."""
-    panel = _panel(spark, tables_dir)
-    series = hierarchy.aggregate_hierarchy(panel, LEVELS, leaves_unique=True)
-    nodes = hierarchy.hierarchy_nodes(hierarchy.leaf_keys(panel, LEVELS), LEVELS)
-    base = ets.forecast(ets.fit_level(series, FIXED_LEVEL_ALPHAS), HORIZON)
-    return base, nodes
+    series = hierarchy.aggregate_hierarchy(_panel(spark, tables_dir), LEVELS, leaves_unique=True)
+    base = materialize(ets.forecast(ets.fit_level(series, FIXED_LEVEL_ALPHAS), HORIZON), "base-forecasts")
+    return base, materialize(hierarchy.hierarchy_nodes(_leaves(spark, tables_dir), LEVELS), "nodes")
 
 
 def reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,3 +161,8 @@ def select_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, nodes = level_fixed_inputs(spark, tables_dir)
     return hierarchy.select_level(reconcile_tree(base, nodes, nonnegative=True), nodes,
                                   hierarchy.level_name(LEVELS, len(LEVELS) - 1))
+
+
+def reconcile_sweeps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per forecast day, the sweeps of the non-negative reconciliation and the leaves it pins to zero."""
+    return count_sweeps(solve(*level_fixed_inputs(spark, tables_dir)))

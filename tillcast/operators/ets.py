@@ -29,12 +29,19 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("aicc", T.DoubleType()),
     T.StructField("n_obs", T.IntegerType()),
     T.StructField("last_ds", T.DateType()),
+    T.StructField("series_digest", T.StringType()),
 ])
 MODEL_COLUMNS = [f.name for f in MODEL_SCHEMA.fields]
 
 
 def ordered_values(series: DataFrame, carry: tuple[str, ...] = ("depth",)) -> DataFrame:
-    """One row per node: ``ys``, its values in day order, with n_obs, first_ds and last_ds."""
+    """One row per node: ``ys``, its values in day order, with n_obs, first_ds and last_ds.
+
+    ``series_digest`` tells whether a node's days or values have changed since a model was
+    fitted. Rows that already have ``ys`` are returned as they are.
+    """
+    if "ys" in series.columns:
+        return series
     carried = [F.first(c).alias(c) for c in carry if c in series.columns]
     grouped = series.groupBy("unique_id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("ds"), F.col("y").cast("double").alias("y")))).alias("_pts"),
@@ -44,7 +51,8 @@ def ordered_values(series: DataFrame, carry: tuple[str, ...] = ("depth",)) -> Da
         F.transform("_pts", lambda p: p["y"]).alias("ys"),
         F.size("_pts").cast("int").alias("n_obs"),
         F.col("_pts")[0]["ds"].alias("first_ds"),
-        F.element_at("_pts", -1)["ds"].alias("last_ds"))
+        F.element_at("_pts", -1)["ds"].alias("last_ds"),
+        F.concat(F.hex(F.xxhash64("_pts")), F.hex(F.xxhash64(F.lit(1), "_pts"))).alias("series_digest"))
 
 
 def by_depth(values: Mapping[int, float] | float, depth: Column | None = None) -> Column:

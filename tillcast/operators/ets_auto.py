@@ -1,33 +1,30 @@
-"""Automatic exponential-smoothing selection, fitted per node on Spark workers.
+"""Automatic exponential-smoothing selection, as Spark folds over each node's series.
 
 A form is error {A, M} x trend {N, A, Ad} x season {N, A, M}; additive error with a
 multiplicative season is left out as unstable, which leaves 15 forms. Multiplicative
 parts are tried only on strictly positive series and seasonal forms only when the
-series spans two full seasons. Each form's smoothing weights are searched on a fixed
-coarse grid refined once around each series' best point (no randomness), and the form
-with the lowest corrected information criterion (AICc) wins; ties go to fewer
-parameters, then to the form name.
-
-Spark side: nodes are hashed into buckets and each bucket's series are fitted together
-by ``applyInPandas``; the recursion runs once over time with all series of equal length
-and all grid points as one NumPy array. A bucket holds a share of the nodes, each node
-at most one row per calendar day, so no group grows with the feed.
+series spans two full seasons. The choice takes two steps:
+
+* every form runs over the series once for each point of a fixed grid of smoothing weights,
+  seasonal forms with the average season of the whole history taken out beforehand, and the
+  lowest corrected information criterion (AICc) decides the form;
+* the weights of that form are refined around the best point, now with a season that learns.
+
+Ties go to fewer parameters, then to the form name, so a fit never depends on chance.
+
+A node is one row with its values as an array. All of its candidates are folded and compared
+within that row, in the JVM, so nodes spread over the cluster and only series are shuffled.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.ets import MODEL_COLUMNS, MODEL_SCHEMA
+from tillcast.operators.ets import MODEL_SCHEMA, ordered_values
 
 ERRORS = ("A", "M")
 TRENDS = ("N", "A", "Ad")
@@ -35,291 +32,164 @@ SEASONS = ("N", "A", "M")
 ALL_FORMS = tuple(f"{e},{t},{s}" for e in ERRORS for t in TRENDS for s in SEASONS
                   if not (e == "A" and s == "M"))
 
-# Coarse search grid: level weights, slope and season weights as shares of their upper
-# bounds (beta < alpha, gamma < 1 - alpha) and damping factors.
-ALPHAS = (0.02, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
-BETA_SHARES = (0.05, 0.2, 0.5)
-GAMMA_SHARES = (0.05, 0.2, 0.5)
-PHIS = (0.8, 0.9, 0.98)
+# The search grid per trend: level weights, slope weights as shares of their upper bound (beta < alpha)
+# and damping factors. Season weights are shares of 1 - alpha.
+GRID = {
+    "N": ((0.02, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9), (0.0,), (1.0,)),
+    "A": ((0.05, 0.2, 0.6), (0.05, 0.3), (1.0,)),
+    "Ad": ((0.05, 0.2, 0.6), (0.05, 0.3), (0.9,)),
+}
+GAMMA_SHARES = (0.02, 0.1, 0.3)
 PHI_BOUNDS = (0.8, 0.98)
 SSE_FLOOR = 1e-10
-# Series fitted together in one vectorised call; bounds the grid arrays' memory per task.
-SERIES_PER_CALL = 256
-# Nodes per Spark group at most (on average); bounds the rows one group holds in pandas.
-NODES_PER_BUCKET = 2000
+# The number of first values whose mean starts the level.
+HEAD = 10
+
+_POINT = "struct<alpha:double,beta:double,gamma:double,phi:double>"
 
 
 def _parse(form: str) -> tuple[str, str, str]:
-    e, t, s = form.split(",")
-    if e not in ERRORS or t not in TRENDS or s not in SEASONS or (e == "A" and s == "M"):
-        raise ValueError(f"unknown smoothing form {form!r}")
-    return e, t, s
-
-
-def parameter_count(form: str, m: int) -> int:
-    """Smoothing and damping weights, free initial states and the variance."""
-    _, t, s = _parse(form)
-    k = 1 + 1 + 1  # alpha, initial level, variance
-    if t != "N":
-        k += 2  # beta, initial slope
-    if t == "Ad":
-        k += 1
-    if s != "N":
-        k += 1 + (m - 1)
-    return k
-
-
-def _coarse_grid(t: str, s: str) -> np.ndarray:
-    """Rows of (alpha, beta, gamma, phi) for a form; unused weights are 0 and phi 1."""
-    rows = []
-    for a, bs, gs, p in itertools.product(ALPHAS, BETA_SHARES if t != "N" else (0.0,),
-                                          GAMMA_SHARES if s != "N" else (0.0,),
-                                          PHIS if t == "Ad" else (1.0,)):
-        rows.append((a, a * bs, (1.0 - a) * gs, p))
-    return np.array(rows)
-
-
-def _refined_grid(best: np.ndarray, t: str, s: str) -> np.ndarray:
-    """Per-series grids around each series' best point: shape (series, points, 4)."""
-    a0, b0, g0, p0 = (best[:, i] for i in range(4))
-    bshare = np.where(a0 > 0, b0 / a0, 0.0)
-    gshare = np.where(a0 < 1, g0 / (1.0 - a0), 0.0)
-    pts = []
-    for fa, fb, fg, dp in itertools.product((0.7, 0.85, 1.0, 1.2, 1.4),
-                                            (0.5, 1.0, 2.0) if t != "N" else (1.0,),
-                                            (0.5, 1.0, 2.0) if s != "N" else (1.0,),
-                                            (-0.03, 0.0, 0.03) if t == "Ad" else (0.0,)):
-        a = np.clip(a0 * fa, 1e-4, 0.9999)
-        b = a * np.clip(bshare * fb, 0.0, 0.99)
-        g = (1.0 - a) * np.clip(gshare * fg, 0.0, 0.99)
-        p = np.clip(p0 + dp, *PHI_BOUNDS) if t == "Ad" else np.ones_like(a)
-        pts.append(np.stack([a, b, g, p], axis=1))
-    return np.stack(pts, axis=1)
-
-
-def _moving_average(z: np.ndarray, m: int) -> np.ndarray:
-    """Centred moving average of order m (2 x m for even m) along axis 1; NaN at the ends."""
-    s, n = z.shape
-    out = np.full((s, n), np.nan)
-    c = np.concatenate([np.zeros((s, 1)), np.cumsum(z, axis=1)], axis=1)
-    if m % 2:
-        h = m // 2
-        out[:, h:n - h] = (c[:, m:] - c[:, :n - m + 1]) / m
-    else:
-        h = m // 2
-        ma = (c[:, m:] - c[:, :n - m + 1]) / m  # window starting at j, length m
-        if ma.shape[1] >= 2:
-            out[:, h:n - h] = (ma[:, :-1] + ma[:, 1:]) / 2.0
-    return out
-
-
-def initial_states(y: np.ndarray, m: int, t: str, s: str):
-    """Initial level, slope and seasonal states (ring, first day first) per series."""
-    n_series, n = y.shape
-    if s != "N":
-        cycles = max(2, min(n // m, 4))
-        z = y[:, :cycles * m]
-        trend = _moving_average(z, m)
-        with np.errstate(all="ignore"):
-            detr = z - trend if s == "A" else z / trend
-            idx = np.nanmean(detr.reshape(n_series, cycles, m), axis=1)
-        idx = np.where(np.isfinite(idx), idx, 0.0 if s == "A" else 1.0)
-        if s == "A":
-            idx = idx - idx.mean(axis=1, keepdims=True)
-        else:
-            idx = idx / idx.mean(axis=1, keepdims=True)
-    else:
-        idx = np.zeros((n_series, max(m, 1)))
-    p = min(10, n)
-    pos = np.arange(p) % max(m, 1)
-    head = y[:, :p] - idx[:, pos] if s != "M" else y[:, :p] / idx[:, pos]
-    if t == "N" or p < 2:
-        level, slope = head.mean(axis=1), np.zeros(n_series)
-    else:
-        tt = np.arange(1, p + 1, dtype=float)
-        tc = tt - tt.mean()
-        slope = (head - head.mean(axis=1, keepdims=True)) @ tc / (tc @ tc)
-        level = head.mean(axis=1) - slope * tt.mean()
-    return level, slope, idx
-
-
-def run_recursion(y: np.ndarray, form: str, params: np.ndarray, level0, slope0, season0, m: int):
-    """Run a form over series ``y`` (S, n) for parameter points ``params`` (S or 1, G, 4).
-
-    Returns the likelihood term ``n log SSE + 2 sum log|r|`` (S, G) and the final level,
-    slope and season ring (next day first).
-    """
-    e_type, t, s = _parse(form)
-    n_series, n = y.shape
-    g = params.shape[1]
-    a, b_w, g_w, phi = (np.broadcast_to(params[..., i], (n_series, g)) for i in range(4))
-    level = np.repeat(level0[:, None], g, axis=1).astype(float)
-    slope = np.repeat(slope0[:, None], g, axis=1).astype(float) if t != "N" else np.zeros((n_series, g))
-    ring = np.repeat(season0[:, None, :m], g, axis=1).astype(float) if s != "N" else None
-    sse = np.zeros((n_series, g))
-    logr = np.zeros((n_series, g))
-    with np.errstate(all="ignore"):
-        for i in range(n):
-            yi = y[:, i:i + 1]
-            q = level + phi * slope
-            if s == "N":
-                mu = q
-            else:
-                sv = ring[:, :, i % m]
-                mu = q + sv if s == "A" else q * sv
-            e = yi - mu
-            if e_type == "A":
-                sse += e * e
-            else:
-                sse += (e / mu) ** 2
-                logr += np.log(np.abs(mu))
-            if s == "M":
-                level = q + a * e / sv
-                slope = phi * slope + b_w * e / sv
-                ring[:, :, i % m] = sv + g_w * e / q
-            else:
-                level = q + a * e
-                slope = phi * slope + b_w * e
-                if s == "A":
-                    ring[:, :, i % m] = sv + g_w * e
-        lik = n * np.log(np.maximum(sse, SSE_FLOOR)) + 2.0 * logr
-    lik = np.where(np.isfinite(lik), lik, np.inf)
-    if ring is not None:
-        ring = np.roll(ring, -(n % m), axis=2)
-    return lik, level, slope, ring
-
-
-def _best(lik: np.ndarray):
-    idx = np.argmin(lik, axis=1)
-    return idx, lik[np.arange(lik.shape[0]), idx]
-
-
-def fit_form(y: np.ndarray, form: str, m: int):
-    """Fit one form to every series in ``y``: AICc and chosen parameters and states."""
-    _, t, s = _parse(form)
-    n_series, n = y.shape
-    level0, slope0, season0 = initial_states(y, m, t, s)
-    coarse = _coarse_grid(t, s)[None, :, :]
-    lik, *_ = run_recursion(y, form, coarse, level0, slope0, season0, m)
-    idx, _ = _best(lik)
-    best = coarse[0, idx]
-    fine = np.concatenate([best[:, None, :], _refined_grid(best, t, s)], axis=1)
-    lik, lvl, slp, ring = run_recursion(y, form, fine, level0, slope0, season0, m)
-    idx, best_lik = _best(lik)
-    rows = np.arange(n_series)
-    k = parameter_count(form, m)
-    with np.errstate(all="ignore"):
-        aicc = best_lik + 2 * k + (2.0 * k * (k + 1) / (n - k - 1) if n - k - 1 > 0 else np.inf)
-    return {
-        "aicc": np.where(np.isfinite(aicc), aicc, np.inf),
-        "params": fine[rows, idx],
-        "level": lvl[rows, idx],
-        "slope": slp[rows, idx],
-        "season": ring[rows, idx] if ring is not None else None,
-    }
+    if form not in ALL_FORMS:
+        raise ValueError(f"unknown or unstable form {form!r}")
+    return tuple(form.split(","))
 
 
-def candidate_forms(y: np.ndarray, m: int, forms: Sequence[str]) -> list[str]:
-    """Forms allowed for a block of series of one length, before the positivity check."""
-    n = y.shape[1]
-    out = []
-    for f in forms:
-        _, _, s = _parse(f)
-        if s != "N" and (m <= 1 or n < 2 * m):
-            continue
-        if n - parameter_count(f, m) - 1 <= 0:
-            continue
-        out.append(f)
-    # Fewer parameters first, then the name, so ties keep the simpler form.
-    return sorted(out, key=lambda f: (parameter_count(f, m), f))
-
-
-def select_models(y: np.ndarray, m: int, forms: Sequence[str] = ALL_FORMS) -> list[dict]:
-    """Choose and fit the best form for each row of ``y`` (series of equal length)."""
-    n_series, n = y.shape
-    positive = np.all(y > 0, axis=1)
-    constant = np.all(y == y[:, :1], axis=1)
-    best_aicc = np.full(n_series, np.inf)
-    chosen: list[dict | None] = [None] * n_series
-    for form in candidate_forms(y, m, forms):
-        e, _, s = _parse(form)
-        needs_positive = e == "M" or s == "M"
-        rows = np.flatnonzero(positive) if needs_positive else np.arange(n_series)
-        if rows.size == 0:
-            continue
-        fit = fit_form(y[rows], form, m)
-        for j, r in enumerate(rows):
-            if fit["aicc"][j] < best_aicc[r]:
-                best_aicc[r] = fit["aicc"][j]
-                chosen[r] = {"form": form, "aicc": float(fit["aicc"][j]), "params": fit["params"][j],
-                             "level": float(fit["level"][j]), "slope": float(fit["slope"][j]),
-                             "season": None if fit["season"] is None else fit["season"][j]}
-    out = []
-    for r in range(n_series):
-        c = chosen[r]
-        if constant[r] or c is None or not np.isfinite(c["level"]):
-            # Nothing to learn, or nothing fits: forecast the last value.
-            out.append({"model": "A,N,N", "alpha": 0.5, "beta": None, "gamma": None, "phi": None,
-                        "last_level": float(y[r, -1]), "last_slope": None, "season": None,
-                        "aicc": None})
-            continue
-        _, t, s = _parse(c["form"])
-        a, b_w, g_w, phi = (float(v) for v in c["params"])
-        out.append({"model": c["form"], "alpha": a,
-                    "beta": b_w if t != "N" else None,
-                    "gamma": g_w if s != "N" else None,
-                    "phi": phi if t == "Ad" else None,
-                    "last_level": c["level"],
-                    "last_slope": c["slope"] if t != "N" else None,
-                    "season": None if s == "N" else [float(v) for v in c["season"]],
-                    "aicc": c["aicc"]})
-    return out
-
-
-def _fit_bucket(pdf: pd.DataFrame, m: int, forms: Sequence[str]) -> pd.DataFrame:
-    pdf = pdf.sort_values(["unique_id", "ds"], kind="mergesort")
-    ids, starts, counts = np.unique(pdf["unique_id"].to_numpy(), return_index=True, return_counts=True)
-    values = pdf["y"].to_numpy(dtype=float)
-    depth = pdf["depth"].to_numpy()
-    days = pdf["ds"].to_numpy()
-    records = []
-    for n in np.unique(counts):
-        same_length = np.flatnonzero(counts == n)
-        for lo in range(0, same_length.size, SERIES_PER_CALL):
-            sel = same_length[lo:lo + SERIES_PER_CALL]
-            y = np.stack([values[starts[i]:starts[i] + n] for i in sel])
-            for i, model in zip(sel, select_models(y, m, forms)):
-                last = starts[i] + n - 1
-                records.append({"unique_id": ids[i], "depth": int(depth[starts[i]]), **model,
-                                "n_obs": int(n), "last_ds": days[last]})
-    return pd.DataFrame.from_records(records, columns=MODEL_COLUMNS)
-
-
-def fit_auto(series: DataFrame, season_length: int = 30, forms: Sequence[str] = ALL_FORMS,
-             buckets: int | None = None, nodes_per_bucket: int = NODES_PER_BUCKET) -> DataFrame:
+def _point(alpha, beta_share="0D", gamma_share="0D", phi="1D") -> str:
+    return (f"named_struct('alpha', {alpha}, 'beta', ({alpha}) * {beta_share}, "
+            f"'gamma', (1 - ({alpha})) * {gamma_share}, 'phi', {phi})")
+
+
+def _grid(trend: str) -> str:
+    return f"array({', '.join(_point(f'{a}D', f'{b}D', phi=f'{p}D') for a, b, p in itertools.product(*GRID[trend]))})"
+
+
+def _around_best(trend: str, season: str) -> str:
+    """The best point again and points near it, within the bounds of every weight."""
+    a, phi = "best.alpha", "best.phi"
+    share = "best.beta / best.alpha"
+    alphas = [a, f"{a} * 0.6", f"{a} + 0.12 * (1 - {a})"]
+    if season != "N":
+        return f"array({', '.join(_point(x, f'({share})', f'{g}D', phi) for x in alphas for g in GAMMA_SHARES)})"
+    points = [_point(x, f"({share})", phi=phi) for x in [*alphas, f"{a} * 0.8", f"{a} + 0.25 * (1 - {a})"]]
+    if trend != "N":
+        points += [_point(a, f"({share} * 0.4)", phi=phi), _point(a, f"({share} + 0.25 * (1 - {share}))", phi=phi)]
+    if trend == "Ad":
+        points += [_point(a, f"({share})", phi=f"{p}D") for p in (PHI_BOUNDS[0], 0.85, 0.95, PHI_BOUNDS[1])]
+    return f"array({', '.join(points)})"
+
+
+def _folded(points: str, trend: str, season: str, m: int, errors: Sequence[str], learning: bool) -> str:
+    """SQL for the fitted candidates of one trend and season at all ``points``, per kind of error.
+
+    Both kinds of error share their recursion; they differ only in how the misses are judged.
+    Without ``learning`` the average season is taken out of the values first.
+    """
+    ring = learning and season != "N"
+    values = "ys" if season == "N" or ring else {"A": "without_added", "M": "without_factors"}[season]
+    base = "st.l" if trend == "N" else "(st.l + p.phi * st.b)"
+    expected = {"A": f"({base} + st.s[0])", "M": f"({base} * st.s[0])"}[season] if ring else base
+    miss = f"(y - {expected})"
+    scaled = f"try_divide({miss}, st.s[0])" if ring and season == "M" else miss
+    parts = {"l": f"{base} + p.alpha * {scaled}"}
+    start = {"l": {"N": "level", "A": "level_added", "M": "level_factors"}[season]}
+    if trend != "N":
+        # The mean of the first values lies in their middle; the slope leads back to the day before them.
+        start["l"] += f" - slope * (least(n_obs, {HEAD}) + 1) / 2"
+        parts["b"], start["b"] = f"p.phi * st.b + p.beta * {scaled}", "slope"
+    if ring:
+        change = f"try_divide({miss}, {base})" if season == "M" else miss
+        parts["s"] = f"concat(slice(st.s, 2, {m - 1}), array(st.s[0] + p.gamma * {change}))"
+        start["s"] = {"A": "added", "M": "factors"}[season]
+    parts["sse"], start["sse"] = f"st.sse + {miss} * {miss}", "0D"
+    if "M" in errors:
+        relative = f"try_divide({miss}, {expected})"
+        parts["rel"], start["rel"] = f"st.rel + {relative} * {relative}", "0D"
+        parts["logs"], start["logs"] = f"st.logs + ln(abs({expected}))", "log_factors" if season == "M" and not ring else "0D"
+
+    def struct(fields):
+        return f"named_struct({', '.join(f'{k!r}, {v}' for k, v in fields.items())})"
+
+    size = 2 + (trend != "N") * 2 + (trend == "Ad") + (season != "N") * (1 + m) + 1
+    judged = []
+    for error in errors:
+        fit = f"n_obs * ln(greatest(st.{'sse' if error == 'A' else 'rel'}, {SSE_FLOOR}D))" + ("" if error == "A" else " + 2 * st.logs")
+        judged.append(struct({
+            "aicc": f"CASE WHEN n_obs > {size + 1} THEN coalesce({fit} + {2 * size} + {2 * size * (size + 1)} / (n_obs - {size + 1}D), "
+                    "double('inf')) ELSE double('inf') END",
+            "size": size, "form": f"'{error},{trend},{season}'",
+            **{c: f"p.{c}" for c in ("alpha", "beta", "gamma", "phi")},
+            "level": "st.l", "slope": "st.b" if trend != "N" else "0D",
+            "season": "st.s" if ring else "cast(null AS array<double>)"}))
+    return (f"flatten(transform({points}, p -> aggregate({values}, {struct(start)}, (st, y) -> {struct(parts)}, "
+            f"st -> array({', '.join(judged)}))))")
+
+
+def _best(forms: Sequence[str], m: int, refine: bool) -> str:
+    """SQL for the candidate with the lowest AICc, of all forms or of the form chosen before."""
+    found = []
+    for trend, season in itertools.product(TRENDS, SEASONS):
+        errors = [e for e in ERRORS if f"{e},{trend},{season}" in forms]
+        where = "true" if season == "N" else f"n_obs >= {2 * m}"
+        points = _grid(trend)
+        if refine:
+            where, points = f"best.form LIKE '_,{trend},{season}'", _around_best(trend, season)
+        for kinds, sign in (([e for e in errors if e == "A"], "NOT positive"), (errors, "positive")):
+            if kinds:
+                own = _folded(points, trend, season, m, kinds, refine)
+                found.append(f"CASE WHEN {where} AND {sign} THEN {own} ELSE array() END")
+    return f"array_min(concat({', '.join(found)}))"
+
+
+def _with_start(nodes: DataFrame, m: int) -> DataFrame:
+    """Add the start of level and slope, and the average season as differences and as factors."""
+    def first_mean(values):
+        return f"aggregate(slice({values}, 1, {HEAD}), 0D, (t, y) -> t + y) / least(n_obs, {HEAD})"
+
+    full = f"slice(ys, 1, {m} * cast(floor(n_obs / {m}) AS int))"
+    whole = nodes.selectExpr(
+        "*", "forall(ys, y -> y > 0) AS positive", "forall(ys, y -> y = ys[0]) AS constant",
+        f"{first_mean('ys')} AS level",
+        f"coalesce(try_divide(aggregate(slice(ys, greatest(1, n_obs - {m - 1}), {m}), 0D, (t, y) -> t + y) "
+        f"- aggregate(slice(ys, 1, {m}), 0D, (t, y) -> t + y), {m}D * (n_obs - {m})), 0D) AS slope",
+        f"aggregate({full}, 0D, (t, y) -> t + y) AS total", f"floor(n_obs / {m}) AS seasons")
+    averages = whole.selectExpr("*", f"""CASE WHEN seasons >= 2 THEN transform(sequence(0, {m - 1}), j ->
+        aggregate(sequence(0, cast(seasons AS int) - 1), 0D, (t, k) -> t + ys[k * {m} + j]) / seasons
+        - slope * (j - {(m - 1) / 2}D)) END AS averages""")
+    states = averages.selectExpr("*", f"transform(averages, a -> a - total / (seasons * {m})) AS added",
+                                 f"CASE WHEN positive THEN transform(averages, a -> try_divide(a, total / (seasons * {m}))) END AS factors")
+    flat = states.selectExpr("*", f"transform(ys, (y, i) -> y - added[i % {m}]) AS without_added",
+                             f"transform(ys, (y, i) -> try_divide(y, factors[i % {m}])) AS without_factors")
+    return flat.selectExpr("*", f"{first_mean('without_added')} AS level_added", f"{first_mean('without_factors')} AS level_factors",
+                           f"aggregate(ys, named_struct('i', 0, 't', 0D), (s, y) -> named_struct('i', (s.i + 1) % {m}, "
+                           "'t', s.t + ln(abs(factors[s.i]))), s -> s.t) AS log_factors")
+
+
+def fit_auto(series: DataFrame, season_length: int = 30, forms: Sequence[str] = ALL_FORMS) -> DataFrame:
     """Select and fit a smoothing model for every node of ``series`` (unique_id, depth, ds, y).
 
-    Returns the model table (``MODEL_SCHEMA``). ``buckets`` sets how many groups the nodes
-    are hashed into. By default there are at least twice the default parallelism and
-    enough that a group holds about ``nodes_per_bucket`` nodes (one count of the distinct
-    nodes decides), so a group's rows stay bounded however many nodes the tree has. The
-    explicit repartition keeps adaptive execution from folding this CPU-heavy step into
-    a few tasks.
+    Returns the model table (``MODEL_SCHEMA``). A constant series, and one too short for any
+    form, gets a level-only model that forecasts its last value. The nodes are dealt out
+    evenly over twice the default parallelism, and more tasks where Spark is set to
+    more shuffle partitions.
     """
-    forms = tuple(forms)
     for f in forms:
         _parse(f)
-    # Ship this module's code with the task, so workers need no installed copy of the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark = series.sparkSession
-    n_buckets = buckets
-    if not n_buckets:
-        nodes = series.select("unique_id").distinct().count()
-        n_buckets = max(2, 2 * spark.sparkContext.defaultParallelism, math.ceil(nodes / nodes_per_bucket))
-    m = int(season_length)
-    keyed = (series.select("unique_id", F.col("depth").cast("int").alias("depth"), "ds",
-                           F.col("y").cast("double").alias("y"))
-             .withColumn("_bucket", F.pmod(F.xxhash64("unique_id"), F.lit(n_buckets)))
-             .repartition(n_buckets, "_bucket"))
-    return keyed.groupBy("_bucket").applyInPandas(
-        lambda pdf: _fit_bucket(pdf.drop(columns="_bucket"), m, forms), MODEL_SCHEMA)
+    session, m = series.sparkSession, int(season_length)
+    tasks = max(2 * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+    started = _with_start(ordered_values(series).repartition(tasks), m)
+    coarse = started.selectExpr("*", f"CASE WHEN NOT constant THEN {_best(forms, m, refine=False)} END AS best")
+    fine = coarse.selectExpr("* EXCEPT (best)", f"CASE WHEN best.aicc < double('inf') THEN {_best(forms, m, refine=True)} END AS best")
+    # A refined season can fit worse than any bound allows; such a node keeps its last value.
+    found = "best.aicc < double('inf')"
+    values = {
+        "model": f"CASE WHEN {found} THEN best.form ELSE 'A,N,N' END",
+        "alpha": f"CASE WHEN {found} THEN best.alpha ELSE 0.5D END",
+        "beta": f"CASE WHEN {found} AND best.form NOT LIKE '_,N,%' THEN best.beta END",
+        "gamma": f"CASE WHEN {found} AND best.form NOT LIKE '%,N' THEN best.gamma END",
+        "phi": f"CASE WHEN {found} AND best.form LIKE '%,Ad,%' THEN best.phi END",
+        "last_level": f"CASE WHEN {found} THEN best.level ELSE element_at(ys, -1) END",
+        "last_slope": f"CASE WHEN {found} AND best.form NOT LIKE '_,N,%' THEN best.slope END",
+        "season": f"CASE WHEN {found} THEN best.season END",
+        "aicc": f"CASE WHEN {found} THEN best.aicc END",
+    }
+    return fine.select(*[F.expr(values.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in MODEL_SCHEMA.fields])

@@ -27,6 +27,11 @@ def _key_types(df: DataFrame, levels: Sequence[str]) -> dict[str, T.DataType]:
     return {lv: df.schema[lv].dataType for lv in levels}
 
 
+def _reaching(df: DataFrame, levels: Sequence[str], depth: int, uneven: bool) -> DataFrame:
+    """The rows whose branch reaches ``depth``; in an uneven tree a null key ends it above."""
+    return df.where(F.col(levels[depth]).isNotNull()) if uneven else df
+
+
 def _level_select(df: DataFrame, levels: Sequence[str], depth: int, types: dict, extra: list[Column]) -> DataFrame:
     keys = [F.col(lv) if i <= depth else F.lit(None).cast(types[lv]).alias(lv) for i, lv in enumerate(levels)]
     return df.select(node_id([F.col(lv) for lv in levels[: depth + 1]]).alias("unique_id"),
@@ -34,7 +39,7 @@ def _level_select(df: DataFrame, levels: Sequence[str], depth: int, types: dict,
 
 
 def aggregate_hierarchy(panel: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS, time_col: str = "ds",
-                        measure: str = "y", leaves_unique: bool = False) -> DataFrame:
+                        measure: str = "y", leaves_unique: bool = False, uneven: bool = False) -> DataFrame:
     """Daily sums at every level: unique_id, depth, the level columns, ds, y.
 
     Levels are built bottom-up: the leaf level is the panel summed per leaf and day (or
@@ -42,6 +47,7 @@ def aggregate_hierarchy(panel: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS
     day), and each upper level sums the level below it. Each step is a hash aggregate
     whose partial step runs before its shuffle, so the root, which covers every row, only
     receives one partial sum per split and day. Key columns below a node's depth are null.
+    In an ``uneven`` tree, leaves may lie above the last level; their lower keys are null.
     """
     levels = list(levels)
     types = _key_types(panel, levels)
@@ -51,7 +57,7 @@ def aggregate_hierarchy(panel: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS
         current = panel.groupBy(*levels, time_col).agg(F.sum(F.col(measure).cast("double")).alias("y"))
     parts = []
     for depth in range(len(levels) - 1, -1, -1):
-        parts.append(_level_select(current, levels, depth, types, [F.col(time_col).alias("ds"), F.col("y")]))
+        parts.append(_level_select(_reaching(current, levels, depth, uneven), levels, depth, types, [F.col(time_col).alias("ds"), F.col("y")]))
         if depth:
             current = current.groupBy(*levels[:depth], time_col).agg(F.sum("y").alias("y"))
     result = parts[0]
@@ -65,7 +71,7 @@ def leaf_keys(panel: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> DataF
     return panel.select(*levels).distinct()
 
 
-def hierarchy_nodes(leaves: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+def hierarchy_nodes(leaves: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS, uneven: bool = False) -> DataFrame:
     """Every node once: level, depth, unique_id, parent_id and its key values.
 
     ``leaves`` holds the distinct leaf keys (or any table with the level columns, such as
@@ -77,6 +83,7 @@ def hierarchy_nodes(leaves: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -
     parts = []
     for depth in range(len(levels)):
         prefix = base.select(*levels[: depth + 1]).distinct() if depth < len(levels) - 1 else base
+        prefix = _reaching(prefix, levels, depth, uneven)
         parent = (node_id([F.col(lv) for lv in levels[:depth]]) if depth else F.lit(None).cast("string"))
         keys = [F.col(lv) if i <= depth else F.lit(None).cast(types[lv]).alias(lv) for i, lv in enumerate(levels)]
         parts.append(prefix.select(F.lit(level_name(levels, depth)).alias("level"),
@@ -89,7 +96,7 @@ def hierarchy_nodes(leaves: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -
     return result
 
 
-def summing_matrix(leaves: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+def summing_matrix(leaves: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS, uneven: bool = False) -> DataFrame:
     """Sparse summing matrix: one (unique_id, leaf_id) pair per node and leaf below or equal to it.
 
     Each distinct leaf emits its ancestors' ids, a narrow explode with no join.
@@ -97,7 +104,15 @@ def summing_matrix(leaves: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) ->
     levels = list(levels)
     base = leaves.select(*levels).distinct()
     ancestors = [node_id([F.col(lv) for lv in levels[: d + 1]]) for d in range(len(levels))]
-    return base.select(F.explode(F.array(*ancestors)).alias("unique_id"), ancestors[-1].alias("leaf_id"))
+    if uneven:
+        ancestors = [F.when(F.col(lv).isNotNull(), a) for lv, a in zip(levels, ancestors)]
+    pairs = base.select(F.explode(F.array(*ancestors)).alias("unique_id"), F.coalesce(*reversed(ancestors)).alias("leaf_id"))
+    return pairs.where("unique_id is not null") if uneven else pairs
+
+
+def leaf_nodes(nodes: DataFrame) -> DataFrame:
+    """The nodes without children, at whatever depth."""
+    return nodes.join(nodes.select(F.col("parent_id").alias("unique_id")), "unique_id", "left_anti")
 
 
 def split_ids(df: DataFrame, levels: Sequence[str], types: dict[str, T.DataType] | None = None,

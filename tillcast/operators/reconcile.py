@@ -14,15 +14,17 @@ subtree and its own forecast) and ``v`` (how much that estimate depends on free
 Top-down, the root keeps ``x = z`` and a child takes ``x = z + (v / V) * (x_parent - Z)``
 with its parent's ``V`` and ``Z`` (0 when ``V`` is 0).
 
-For the non-negative answer, leaves that come out below zero are pinned to zero and the
-sweep repeats; pinning only lowers the other leaves, so pins are never released and the
-loop ends after at most as many sweeps as there are leaves per day. Every pass is a
-DataFrame aggregate or equi-join keyed by (node or parent, day), so days and subtrees
-spread over the cluster; the Spark driver only sees one count per sweep.
+For the non-negative answer, leaves that come out below zero are pinned to zero and the day is
+swept again; pinning only lowers the other leaves, so pins are never released and a day needs at
+most one sweep more than it has leaves. Days are solved apart: a day whose sweep pins nothing is
+done and leaves the loop. Every pass is a DataFrame aggregate or equi-join keyed by (node or
+parent, day), so days and subtrees spread over the cluster; the Spark driver only sees counts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,63 +37,91 @@ class ReconciliationError(RuntimeError):
     """Raised for incomplete or non-finite input."""
 
 
-def _check_input(base: DataFrame, nodes: DataFrame, by: list[str]) -> int | None:
-    """Fail on incomplete or non-finite input; returns the depth of the leaves."""
+def _input(forecasts: DataFrame, nodes: DataFrame, by: list[str]) -> tuple[DataFrame, int]:
+    """Every node's forecasts with its place in the tree, and the depth of the deepest leaves.
+
+    Fails on incomplete or non-finite input and on trees with missing or misplaced parents.
+    """
+    tree = nodes.select("unique_id", "depth", "parent_id")
+    above = tree.select(F.col("unique_id").alias("parent_id"), (F.col("depth") + 1).alias("_below"))
+    inner = tree.where("parent_id is not null").select(F.col("parent_id").alias("unique_id")).distinct()
+    tree = materialize(tree.join(above, "parent_id", "left").join(inner.withColumn("_inner", F.lit(True)), "unique_id", "left")
+                       .select("unique_id", "depth", "parent_id", F.col("_inner").isNull().alias("leaf"),
+                               (F.coalesce("_below", F.lit(0)) == F.col("depth")).alias("_placed")), "reconcile-tree")
+    base = materialize(forecasts.select("unique_id", *by, "y_hat").join(tree, "unique_id", "left"), "reconcile-input")
     stats = base.agg(F.count(F.lit(1)).alias("rows"),
                      F.count_distinct(*by).alias("days"),
                      F.count_distinct("unique_id").alias("ids"),
-                     F.sum(F.when(F.col("y_hat").isNull() | F.isnan("y_hat")
-                                  | (F.abs("y_hat") == F.lit(float("inf"))), 1).otherwise(0)).alias("bad"),
-                     F.sum(F.when(F.col("depth").isNull(), 1).otherwise(0)).alias("unknown")).first()
-    tree = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("depth")).first()
+                     F.count_if(F.col("y_hat").isNull() | F.isnan("y_hat") | (F.abs("y_hat") == float("inf"))).alias("bad"),
+                     F.count_if(F.col("depth").isNull()).alias("unknown")).first()
+    size = tree.agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("depth"), F.count_if(~F.col("_placed")).alias("lost")).first()
+    if size["lost"]:
+        raise ReconciliationError(f"{size['lost']} nodes don't have their parent on the level above")
     if stats["bad"]:
         raise ReconciliationError(f"{stats['bad']} base forecasts are null or not finite")
     if stats["unknown"]:
         raise ReconciliationError(f"{stats['unknown']} forecast rows belong to no node of the tree")
-    if stats["rows"] != tree["n"] * stats["days"] or stats["ids"] != tree["n"]:
+    if stats["rows"] != size["n"] * stats["days"] or (stats["days"] and stats["ids"] != size["n"]):
         raise ReconciliationError(
             f"forecasts must cover every node on every day: {stats['rows']} rows for "
-            f"{tree['n']} nodes and {stats['days']} days")
+            f"{size['n']} nodes and {stats['days']} days")
     # With the right number of rows, a missing node-day always comes with a repeated one.
     if repeated := base.groupBy("unique_id", *by).count().where("count > 1").first():
         raise ReconciliationError(f"more than one forecast for {repeated['unique_id']} on one day")
-    return tree["depth"]
+    return base.drop("_placed"), size["depth"] or 0
 
 
-def _sweep(levels: list[DataFrame], pinned: DataFrame | None, by: list[str]) -> list[DataFrame]:
-    """One exact pass up and down; ``levels[d]`` holds (unique_id, parent_id, *by, y_hat) of depth d.
+def _sweep(state: DataFrame, depth_max: int, by: list[str]) -> DataFrame:
+    """One exact pass up and down: the rows of ``state`` with ``x``, the reconciled value.
 
-    Returns the same levels with ``x``, the reconciled value.
+    Leaves may lie at any depth; pinned ones are held at 0.
     """
-    depth_max = len(levels) - 1
-    leaves = levels[depth_max]
-    if pinned is not None:
-        leaves = leaves.join(pinned, ["unique_id", *by], "left")
-        free = F.col("pinned").isNull()
-    else:
-        free = F.lit(True)
-    up = [None] * len(levels)
-    up[depth_max] = leaves.select("unique_id", "parent_id", *by, "y_hat",
-                                  F.when(free, F.col("y_hat")).otherwise(F.lit(0.0)).alias("z"),
-                                  F.when(free, F.lit(1.0)).otherwise(F.lit(0.0)).alias("v"))
-    for d in range(depth_max - 1, -1, -1):
-        sums = (up[d + 1].groupBy("parent_id", *by)
-                .agg(F.sum("z").alias("zsum"), F.sum("v").alias("vsum"))
-                .withColumnRenamed("parent_id", "unique_id"))
-        node = levels[d].join(sums, ["unique_id", *by])
-        up[d] = node.select("unique_id", "parent_id", *by, "y_hat",
-                            ((F.col("vsum") * F.col("y_hat") + F.col("zsum")) / (F.col("vsum") + 1.0)).alias("z"),
-                            (F.col("vsum") / (F.col("vsum") + 1.0)).alias("v"), "zsum", "vsum")
-    down = [None] * len(levels)
-    down[0] = up[0].withColumn("x", F.col("z"))
+    kept = ["unique_id", "parent_id", "depth", *by, "y_hat", "leaf", "pinned"]
+    free = F.when(F.col("pinned"), 0.0)
+    up: list[DataFrame] = [None] * (depth_max + 1)
+    for d in range(depth_max, -1, -1):
+        level = state.where(F.col("depth") == d)
+        if d == depth_max:
+            up[d] = level.select(*kept, free.otherwise(F.col("y_hat")).alias("z"), free.otherwise(1.0).alias("v"),
+                                 F.lit(0.0).alias("zsum"), F.lit(0.0).alias("vsum"))
+            continue
+        sums = (up[d + 1].groupBy(F.col("parent_id").alias("unique_id"), *by)
+                .agg(F.sum("z").alias("zsum"), F.sum("v").alias("vsum")))
+        inner_z = (F.col("vsum") * F.col("y_hat") + F.col("zsum")) / (F.col("vsum") + 1.0)
+        up[d] = level.join(sums, ["unique_id", *by], "left").select(
+            *kept, F.when(F.col("leaf"), free.otherwise(F.col("y_hat"))).otherwise(inner_z).alias("z"),
+            F.when(F.col("leaf"), free.otherwise(1.0)).otherwise(F.col("vsum") / (F.col("vsum") + 1.0)).alias("v"), "zsum", "vsum")
+    down = [up[0].withColumn("x", F.col("z"))]
     for d in range(1, depth_max + 1):
-        parent = down[d - 1].select(F.col("unique_id").alias("parent_id"), *by,
-                                    F.col("x").alias("px"), F.col("zsum").alias("pzsum"), F.col("vsum").alias("pvsum"))
-        child = up[d].join(parent, ["parent_id", *by])
+        parent = down[-1].select(F.col("unique_id").alias("parent_id"), *by,
+                                 F.col("x").alias("px"), F.col("zsum").alias("pzsum"), F.col("vsum").alias("pvsum"))
         x = F.when(F.col("pvsum") == 0.0, F.lit(0.0)).otherwise(
             F.col("z") + F.col("v") / F.col("pvsum") * (F.col("px") - F.col("pzsum")))
-        down[d] = child.withColumn("x", x).drop("px", "pzsum", "pvsum")
-    return down
+        down.append(up[d].join(parent, ["parent_id", *by]).withColumn("x", x))
+    return reduce(DataFrame.unionByName, [level.select(*kept, "x") for level in down])
+
+
+def solve(forecasts: DataFrame, nodes: DataFrame, nonnegative: bool = True, by: tuple[str, ...] = ("ds",)) -> DataFrame:
+    """The rows of :func:`reconcile` with ``leaf``, ``pinned`` and ``sweeps``, how many its day took."""
+    by = list(by)
+    state, depth_max = _input(forecasts, nodes, by)
+    state = state.withColumn("pinned", F.lit(False))
+    solved, sweeps = [], 0
+    while True:
+        sweeps += 1
+        swept = _sweep(state, depth_max, by).withColumn("sweeps", F.lit(sweeps))
+        if not nonnegative:
+            return swept.withColumnRenamed("x", "y_rec")
+        swept = materialize(swept, "reconcile-sweep")
+        negative = F.col("leaf") & ~F.col("pinned") & (F.col("x") < -NEGATIVE_TOLERANCE)
+        unsolved = materialize(swept.where(negative).select(*by).distinct(), "reconcile-days")
+        if unsolved.isEmpty():
+            solved.append(swept)
+            break
+        solved.append(swept.join(unsolved, by, "left_anti"))
+        state = swept.join(unsolved, by, "left_semi").withColumn("pinned", F.col("pinned") | negative).drop("x", "sweeps")
+    # Pinned leaves are exactly zero; clear the sub-tolerance noise of free leaves too.
+    return reduce(DataFrame.unionByName, solved).withColumn("y_rec", F.greatest("x", F.lit(0.0))).drop("x")
 
 
 def reconcile(forecasts: DataFrame, nodes: DataFrame, nonnegative: bool = True,
@@ -100,36 +130,13 @@ def reconcile(forecasts: DataFrame, nodes: DataFrame, nonnegative: bool = True,
 
     ``forecasts`` holds (unique_id, *by, y_hat) for every node of ``nodes`` (unique_id,
     depth, parent_id) on every value of ``by`` (the forecast day by default; a back-test
-    adds its origin); anything less, or a non-finite forecast, fails. Every non-negative
-    sweep but the last pins at least one more leaf to zero, so the loop ends on any tree.
+    adds its origin); anything less, or a non-finite forecast, fails. Branches may have
+    different lengths.
     """
-    by = list(by)
-    tree = nodes.select("unique_id", "depth", "parent_id")
-    base = materialize(forecasts.select("unique_id", *by, "y_hat").join(tree, "unique_id", "left"),
-                       "reconcile-input")
-    depth_max = _check_input(base, tree, by)
-    if depth_max is None:
-        return base.select("unique_id", *by, "y_hat", F.col("y_hat").alias("y_rec"))
-    levels = [base.where(F.col("depth") == d).select("unique_id", "parent_id", *by, "y_hat")
-              for d in range(depth_max + 1)]
-    pinned = None
-    pinned_count = 0
-    while nonnegative:
-        leaves = _sweep(levels, pinned, by)[depth_max]
-        negative = leaves.where(F.col("x") < -NEGATIVE_TOLERANCE).select("unique_id", *by)
-        # Pinned leaves come out exactly 0, so the new set is the old one plus the negatives.
-        grown = negative if pinned is None else pinned.select("unique_id", *by).unionByName(negative)
-        grown = materialize(grown.withColumn("pinned", F.lit(True)), "reconcile-pins")
-        count = grown.count()
-        if count == pinned_count:
-            break
-        pinned, pinned_count = grown, count
-    result = _sweep(levels, pinned, by)
-    out = result[0].select("unique_id", *by, "y_hat", "x")
-    for part in result[1:]:
-        out = out.unionByName(part.select("unique_id", *by, "y_hat", "x"))
-    y_rec = F.col("x")
-    if nonnegative:
-        # Pinned leaves are exactly zero; clear the sub-tolerance noise of free leaves too.
-        y_rec = F.when(F.col("x") < F.lit(0.0), F.lit(0.0)).otherwise(F.col("x"))
-    return out.select("unique_id", *by, "y_hat", y_rec.alias("y_rec"))
+    return solve(forecasts, nodes, nonnegative, by).select("unique_id", *by, "y_hat", "y_rec")
+
+
+def count_sweeps(solved: DataFrame, by: tuple[str, ...] = ("ds",)) -> DataFrame:
+    """Per day of a solution: its sweeps, the leaves pinned to zero and all leaves."""
+    return solved.where("leaf").groupBy(*by).agg(F.max("sweeps").alias("sweeps"), F.count_if("pinned").alias("pinned_leaves"),
+                                                 F.count(F.lit(1)).alias("leaves"))

@@ -21,12 +21,12 @@ def run(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "exact
         levels: Sequence[str] = DEFAULT_LEVELS, season_length: int = 30, h: int = 30,
         fit: str = "auto", forms: Sequence[str] = ets_auto.ALL_FORMS,
         alphas: Mapping[int, float] | float = FIXED_LEVEL_ALPHAS, stamp: str | None = None,
-        model_batches: int = 1) -> tuple[str, DataFrame]:
+        same_shops: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Run prepare, train and predict under ``work_dir``; returns the published folder and rows."""
     spark = sales.sparkSession
-    panel = prepare(sales, join_path(work_dir, "prepare"), n_periods, mode)
+    panel = prepare(sales, join_path(work_dir, "prepare"), n_periods, mode, same_shops)
     bundle_path = join_path(work_dir, "bundle")
-    train_bundle_tables(panel, bundle_path, levels, season_length, fit, forms, alphas, model_batches)
+    train_bundle_tables(panel, bundle_path, levels, season_length, fit, forms, alphas)
     out_dir = join_path(work_dir, "forecasts")
     if stamp is not None:
         match_parameters(spark, join_path(work_dir, "runs", stamp), h=h)

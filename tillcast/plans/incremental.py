@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillcast.operators import ets_auto, hierarchy, prep
+from tillcast.operators import ets_auto, prep
 from tillcast.operators.validate import distinct_valid_sales
-from tillcast.plans.train import DEFAULT_LEVELS, FIXED_LEVEL_ALPHAS, fit_models
-from tillcast.sources.bundle import Bundle, config_frame, load_bundle, read_series
-from tillcast.sources.storage import content_identity, input_identity, is_complete, join_path, match_parameters, write_table
+from tillcast.plans.train import DEFAULT_LEVELS, train_bundle_tables
+from tillcast.sources.bundle import Bundle
+from tillcast.sources.storage import content_identity, is_complete, join_path, write_table
 from tillcast.sources.versions import current_version, load_of, next_version
 
 
@@ -69,58 +68,11 @@ def refresh_panel_store(new_sales: DataFrame, store: str, n_periods: int = 34, m
     return _write_version(daily, store, next_version(current, load), n_periods, mode)
 
 
-def changed_nodes(old_series: DataFrame, new_series: DataFrame) -> DataFrame:
-    """Node ids of ``new_series`` whose rows differ from ``old_series`` in any day or value."""
-    old = old_series.select("unique_id", "ds", F.col("y").alias("y_old"))
-    new = new_series.select("unique_id", "ds", F.col("y").alias("y_new"))
-    diff = (old.join(new, ["unique_id", "ds"], "full")
-            .where(~F.col("y_old").eqNullSafe(F.col("y_new"))).select("unique_id").distinct())
-    return new_series.select("unique_id").distinct().join(diff, "unique_id", "left_semi")
-
-
 def retrain_bundle(panel: DataFrame, old_bundle_path: str, path: str, levels: Sequence[str] = DEFAULT_LEVELS,
-                   season_length: int = 30, fit: str = "auto", forms: Sequence[str] = ets_auto.ALL_FORMS,
-                   batches: int = 1) -> Bundle:
+                   season_length: int = 30, fit: str = "auto", forms: Sequence[str] = ets_auto.ALL_FORMS) -> Bundle:
     """Rebuild a bundle for a refreshed panel, refitting only nodes whose series changed.
 
     Models of unchanged nodes are copied as they are; nodes that no longer exist lose
-    their models. Refits are stored in hash batches, so a stopped run resumes without
-    refitting what it already stored. Fails if ``path`` holds a bundle of another panel or
-    other parameters.
+    their models.
     """
-    spark = panel.sparkSession
-    levels = list(levels)
-    match_parameters(spark, join_path(path, "parameters"), levels=levels, season_length=season_length, fit=fit,
-                     forms=list(forms), batches=batches, panel=input_identity(panel), old_bundle=old_bundle_path)
-    types = {lv: panel.schema[lv].dataType for lv in levels}
-    series_path = join_path(path, "series")
-    if not is_complete(spark, series_path):
-        write_table(hierarchy.aggregate_hierarchy(panel, levels, leaves_unique=True), series_path, "depth")
-    leaves = hierarchy.leaf_keys(panel, levels)
-    for name, frame in (("nodes", lambda: hierarchy.hierarchy_nodes(leaves, levels)),
-                        ("membership", lambda: hierarchy.summing_matrix(leaves, levels)),
-                        ("config", lambda: config_frame(spark, levels, types, season_length))):
-        target = join_path(path, name)
-        if not is_complete(spark, target):
-            write_table(frame(), target)
-    series = read_series(spark, series_path, levels, types).select("unique_id", "depth", "ds", "y")
-    old = load_bundle(spark, old_bundle_path)
-    models_path = join_path(path, "models")
-    kept_path = join_path(models_path, "batch=kept")
-    changed_path = join_path(path, "changed_nodes")
-    if not is_complete(spark, changed_path):
-        write_table(changed_nodes(old.series, series), changed_path)
-    changed = spark.read.schema("unique_id string").parquet(changed_path)
-    if not is_complete(spark, kept_path):
-        live = series.select("unique_id").distinct().join(changed, "unique_id", "left_anti")
-        write_table(old.models.join(live, "unique_id", "left_semi"), kept_path)
-    to_fit = series.join(changed, "unique_id", "left_semi")
-    for b in range(batches):
-        target = join_path(models_path, f"batch={b}")
-        if is_complete(spark, target):
-            continue
-        part = to_fit if batches == 1 else to_fit.where(F.pmod(F.xxhash64("unique_id"), F.lit(batches)) == b)
-        write_table(fit_models(part, fit, season_length, forms, FIXED_LEVEL_ALPHAS), target)
-    return load_bundle(spark, path)
-
-
+    return train_bundle_tables(panel, path, levels, season_length, fit, forms, old_bundle_path=old_bundle_path)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import ets, ets_auto, hierarchy
-from tillcast.sources.bundle import Bundle, config_frame, load_bundle, read_series
-from tillcast.sources.storage import input_identity, is_complete, join_path, match_parameters, write_table
+from tillcast.session import materialize, temporary_tables
+from tillcast.sources.bundle import Bundle, config_frame, load_bundle, load_models, read_series
+from tillcast.sources.storage import (input_identity, is_complete, join_path, match_parameters, path_exists,
+                                      stored_parameters, write_table)
 
 DEFAULT_LEVELS = ("total", "shop_id", "item_id")
 FIXED_LEVEL_ALPHAS = {0: 0.1, 1: 0.2, 2: 0.3}
+# Nodes per core whose models are fitted and stored together; a stopped fit loses at most one such batch.
+BATCH_NODES_PER_CORE = 200
 
 __all__ = ["train_bundle_tables", "load_bundle", "fit_models", "Bundle"]
 
@@ -28,42 +33,71 @@ def fit_models(series: DataFrame, fit: str = "auto", season_length: int = 30,
     raise ValueError(f"fit must be 'auto' or 'level', not {fit!r}")
 
 
+def fit_missing(series: DataFrame, path: str, old_models: DataFrame | None = None, batch_nodes: int | None = None, **fit) -> None:
+    """Bring the models stored under ``path`` up to ``series``, fitting only what is missing.
+
+    A model belongs to the digest of the series that it was fitted on. Nodes whose digest is
+    among ``old_models`` keep that model as it is. The others are fitted and stored in
+    batches; after a stop, the next call fits the nodes that no stored batch holds.
+    """
+    spark = series.sparkSession
+    nodes = materialize(ets.ordered_values(series), "node-values")
+    kept = join_path(path, "batch=kept")
+    if old_models is not None and not is_complete(spark, kept):
+        write_table(old_models.join(nodes.select("unique_id", "series_digest"), ["unique_id", "series_digest"], "left_semi"), kept)
+    stored = load_models(spark, path).select("unique_id") if path_exists(spark, path) else None
+    missing = nodes if stored is None else materialize(nodes.join(stored, "unique_id", "left_anti"), "nodes-to-fit")
+    batches = math.ceil(missing.count() / (batch_nodes or BATCH_NODES_PER_CORE * spark.sparkContext.defaultParallelism))
+    for b in range(batches):
+        part = missing.where(F.pmod(F.xxhash64("unique_id"), F.lit(batches)) == b) if batches > 1 else missing
+        # Numbered on from what earlier calls stored.
+        number = next(n for n in range(b, 1 << 31) if not is_complete(spark, join_path(path, f"batch={n}")))
+        write_table(fit_models(part, **fit), join_path(path, f"batch={number}"))
+    if not batches and stored is None:
+        write_table(fit_models(nodes, **fit), join_path(path, "batch=0"))
+
+
 def train_bundle_tables(panel: DataFrame, path: str, levels: Sequence[str] = DEFAULT_LEVELS,
                         season_length: int = 30, fit: str = "auto",
                         forms: Sequence[str] = ets_auto.ALL_FORMS,
                         alphas: Mapping[int, float] | float = FIXED_LEVEL_ALPHAS,
-                        batches: int = 1, panel_unique: bool = True) -> Bundle:
+                        batch_nodes: int | None = None, panel_unique: bool = True,
+                        old_bundle_path: str | None = None, uneven: bool = False) -> Bundle:
     """Build and store the bundle under ``path``, then load it back.
 
-    Each table is written once; a rerun after a stop skips committed tables. Models are
-    fitted from the stored node series in ``batches`` hash batches of nodes, each stored
-    on its own, so a rerun only fits the batches that were not stored yet. Fails if
+    Each table is written once; a rerun after a stop skips committed tables and fits only
+    nodes without a stored model. ``old_bundle_path`` names an earlier bundle whose models
+    are kept for nodes with unchanged series, if it was fitted by the same rules. In an
+    ``uneven`` tree, null keys end a branch above the last level. Fails if
     ``path`` holds a bundle of another panel or other parameters.
     """
     spark = panel.sparkSession
     levels = list(levels)
-    match_parameters(spark, join_path(path, "parameters"), levels=levels, season_length=season_length, fit=fit,
-                     forms=list(forms), alphas=alphas if isinstance(alphas, float) else dict(alphas), batches=batches,
-                     panel=input_identity(panel))
+    rules = {"season_length": season_length, "fit": fit, "forms": list(forms),
+             "alphas": alphas if isinstance(alphas, float) else {str(d): a for d, a in alphas.items()}}
+    match_parameters(spark, join_path(path, "parameters"), levels=levels, panel=input_identity(panel), old_bundle=old_bundle_path, **rules)
     types = {lv: panel.schema[lv].dataType for lv in levels}
     series_path = join_path(path, "series")
     if not is_complete(spark, series_path):
-        write_table(hierarchy.aggregate_hierarchy(panel, levels, leaves_unique=panel_unique),
+        write_table(hierarchy.aggregate_hierarchy(panel, levels, leaves_unique=panel_unique, uneven=uneven),
                     series_path, "depth")
+    _write_tree(spark, panel, path, levels, types, season_length, uneven)
+    series = read_series(spark, series_path, levels, types).select("unique_id", "depth", "ds", "y")
+    old_models = None
+    if old_bundle_path and rules.items() <= stored_parameters(spark, join_path(old_bundle_path, "parameters")).items():
+        old_models = load_models(spark, join_path(old_bundle_path, "models"))
+    with temporary_tables(spark):
+        fit_missing(series, join_path(path, "models"), old_models, batch_nodes,
+                    fit=fit, season_length=season_length, forms=forms, alphas=alphas)
+    return load_bundle(spark, path)
+
+
+def _write_tree(spark: SparkSession, panel: DataFrame, path: str, levels: list[str], types: dict, season_length: int,
+                uneven: bool) -> None:
     leaves = hierarchy.leaf_keys(panel, levels)
-    for name, frame in (("nodes", lambda: hierarchy.hierarchy_nodes(leaves, levels)),
-                        ("membership", lambda: hierarchy.summing_matrix(leaves, levels)),
+    for name, frame in (("nodes", lambda: hierarchy.hierarchy_nodes(leaves, levels, uneven)),
+                        ("membership", lambda: hierarchy.summing_matrix(leaves, levels, uneven)),
                         ("config", lambda: config_frame(spark, levels, types, season_length))):
         target = join_path(path, name)
         if not is_complete(spark, target):
             write_table(frame(), target)
-    stored_series = read_series(spark, series_path, levels, types).select("unique_id", "depth", "ds", "y")
-    models_path = join_path(path, "models")
-    for b in range(batches):
-        target = join_path(models_path, f"batch={b}")
-        if is_complete(spark, target):
-            continue
-        part = stored_series if batches == 1 else stored_series.where(
-            F.pmod(F.xxhash64("unique_id"), F.lit(batches)) == F.lit(b))
-        write_table(fit_models(part, fit, season_length, forms, alphas), target)
-    return load_bundle(spark, path)

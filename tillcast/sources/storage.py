@@ -91,6 +91,11 @@ def input_identity(df: DataFrame) -> str:
     return hashlib.sha256(json.dumps([read, _plan_text(df)]).encode()).hexdigest()
 
 
+def stored_parameters(spark: SparkSession, path: str) -> dict:
+    """The parameters that a stage recorded at ``path``."""
+    return json.loads(spark.read.text(path).first()["value"])
+
+
 def match_parameters(spark: SparkSession, path: str, **parameters) -> None:
     """Record a stage's parameters at ``path``, or fail if other ones are recorded there.
 
@@ -99,6 +104,7 @@ def match_parameters(spark: SparkSession, path: str, **parameters) -> None:
     text = json.dumps(parameters, sort_keys=True)
     if not is_complete(spark, path):
         write_whole(spark, path, spark.range(1).select(F.lit(text).alias("value")).write.text)
-    stored = spark.read.text(path).first()["value"]
-    if stored != text:
-        raise ValueError(f"{path} belongs to a run with {stored}, not {text}; use another folder")
+    stored = stored_parameters(spark, path)
+    if stored != json.loads(text):
+        changed = {k: stored.get(k) for k in {*stored, *parameters} if stored.get(k) != json.loads(text).get(k)}
+        raise ValueError(f"{path} belongs to a run with {changed}; use another folder")
