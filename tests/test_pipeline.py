@@ -11,6 +11,7 @@ from tests.oracle import assert_same, spark_rows
 from tillcast import __main__ as cli
 from tillcast.jobs import pipeline, sql_common
 from tillcast.jobs.panel import COMPLETE_MONTHS
+from tillcast.operators import prep, validate
 from tillcast.plans import end_to_end, incremental, train
 from tillcast.plans.predict import predict
 from tillcast.plans.prepare import prepare, read_quarantine
@@ -232,3 +233,22 @@ def test_the_command_line_runs_on_exports(spark, sf0001, tmp_path, monkeypatch,
               "--at-least", "--levels", "total,item_id,shop_id", "--horizon", "2", "--stamp", "20240101_000000"])
     assert "forecast rows published" in capsys.readouterr().out
     assert load_bundle(spark, str(tmp_path / "run" / "bundle")).levels() == ["total", "item_id", "shop_id"]
+
+
+def test_the_whole_chain_covers_every_unit(spark, sf0001):
+    rows = pipeline.forecast_whole_chain(spark, sf0001).persist()
+    valid = validate.distinct_valid_sales(read_sales(spark, sf0001))
+    panel = prep.whole_chain_panel(read_sales(spark, sf0001))
+    units = valid.agg(F.sum(F.nanvl(F.coalesce("item_cnt_day", F.lit(0.0)), F.lit(0.0)))).first()[0]
+    assert panel.agg(F.sum("y")).first()[0] == pytest.approx(units)
+    got = {(r.unique_id, r.ds): r for r in rows.collect()}
+    days = {d for _, d in got}
+    assert len(days) == 30 and min(days) == valid.agg(F.max("ds")).first()[0] + dt.timedelta(days=1)
+    shops = {r.shop_id for r in valid.select("shop_id").distinct().collect()}
+    assert {r.shop_id for r in got.values() if r.depth == 1} == shops
+    assert {r.leaf for r in got.values() if r.depth == 1} <= {True, False}
+    for (node, day), row in got.items():
+        below = [r.y_rec for (u, d), r in got.items() if d == day and u.rpartition("/")[0] == node]
+        assert row.leaf == (not below) and row.y_rec >= 0
+        assert row.leaf or row.y_rec == pytest.approx(sum(below), abs=1e-9)
+        assert (row.item_id is None) == (row.depth < 2 or node.endswith("/rest"))

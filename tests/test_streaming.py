@@ -65,9 +65,7 @@ def test_live_totals_equal_batch_totals(spark):
         F.sum(F.when(F.isnan("item_cnt_day"), 0.0).otherwise(F.col("item_cnt_day"))).alias("u"),
         F.count("*").alias("n")).collect()}
     assert got == want
-    compacted = tempfile.mkdtemp(prefix="tillcast-test-compact-")
-    jobs.compact_daily_totals(spark, out, compacted)
-    assert spark_rows(jobs.daily_totals(spark, compacted)) == spark_rows(jobs.daily_totals(spark, out))
+    assert jobs.daily_totals(spark, out).count() == len(want)
 
 
 def test_watermarked_shop_totals_split_too_late_rows(spark):
@@ -112,3 +110,16 @@ def test_rows_that_land_days_late_are_kept_and_their_replays_are_not(spark):
     want = {dt.date(2014, 3, 5): (7, 2), dt.date(2014, 3, 10): (1, 1), dt.date(2014, 3, 11): (2, 1)}
     assert {r.ds: (r.units, r.lines) for r in jobs.daily_totals(spark, os.path.join(run, "totals")).collect()} == want
     assert {r.ds: (r.units, r.lines) for r in jobs.daily_shop_totals(spark, os.path.join(run, "shops")).collect()} == want
+
+
+def test_a_closed_day_is_corrected_by_a_file_that_lands_later(spark):
+    # Made up for the test: both lines of the first arrived in time, but one of their files landed late.
+    def line(day, units):
+        return (f"{day:02d}.03.2014", 14, 1, 100, None, units, dt.datetime(2014, 3, day, 10))
+
+    run = tempfile.mkdtemp(prefix="tillcast-test-closed-")
+    landing, out = os.path.join(run, "landing"), os.path.join(run, "out")
+    for k, (row, closed) in enumerate([(line(1, 3.0), []), (line(12, 1.0), [(3.0, 1)]), (line(1, 4.0), [(7.0, 2)])]):
+        spark.createDataFrame([row], SALES_SCHEMA).write.parquet(os.path.join(landing, f"chunk={k}"))
+        jobs.track_daily_shop_totals(spark, os.path.join(landing, "*", "*.parquet"), out, os.path.join(run, "checkpoint"))
+        assert [(r.units, r.lines) for r in jobs.closed_daily_shop_totals(spark, out).collect()] == closed

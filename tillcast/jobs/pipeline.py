@@ -9,6 +9,7 @@ from tillcast.jobs.hierarchy import LEVELS, _panel
 from tillcast.jobs.panel import COMPLETE_MONTHS
 from tillcast.jobs.reconciliation import RECONCILED_NONNEG_SQL, TREE_SQL
 from tillcast.jobs.sql_common import NODE_SERIES_SQL, PANEL_SQL
+from tillcast.operators.hierarchy import leaf_nodes
 from tillcast.plans import end_to_end
 from tillcast.plans.predict import node_forecasts, predict
 from tillcast.plans.prepare import panel_schema, prepare
@@ -102,6 +103,17 @@ def _run_nodes(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
             .select("unique_id", "depth", "shop_id", "item_id", "ds", "y_hat", "y_rec"))
 
 
+def forecast_whole_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed run over everything the chain sells, complete series singly and the rest by shop."""
+    work = fresh_folder(spark, "run")
+    path, _ = end_to_end.run(read_sales(spark, tables_dir), work, season_length=SEASON_LENGTH, h=HORIZON, fit="level", keep_rest=True)
+    bundle = load_bundle(spark, join_path(work, "bundle"))
+    leaves = leaf_nodes(bundle.nodes).select("unique_id", F.lit(True).alias("leaf"))
+    return node_forecasts(spark, path, bundle).join(leaves, "unique_id", "left").select(
+        "unique_id", "depth", F.coalesce("leaf", F.lit(False)).alias("leaf"), "shop_id",
+        F.col("part").try_cast("bigint").alias("item_id"), "ds", "y_hat", "y_rec")
+
+
 def forecast_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw sales through prepare, train (automatic fit) and predict to published leaf forecasts."""
     return _run(spark, tables_dir, "auto")

@@ -188,3 +188,22 @@ def prepare_panel(sales: DataFrame, n_periods: int = 34, mode: str = "exact",
                 .withColumn("shop_id", F.coalesce("main_shop_id", "shop_id")).drop("main_shop_id"))
     daily = materialize(daily_units(rows, keys), "daily-units")
     return panel_from_daily(daily, n_periods, mode, keys, root_label)
+
+
+def whole_chain_panel(sales: DataFrame, n_periods: int = 34, mode: str = "exact", root_label: str = ROOT_LABEL) -> DataFrame:
+    """The dense daily panel of everything sold: shop_id, part, ds, y, total.
+
+    A shop's ``part`` is the item of a complete series, or 'rest' for all its other sales
+    together. A shop without complete series is one series with a null part. The calendar
+    runs over all valid rows, and the panel holds every unit of them.
+    """
+    daily = materialize(daily_units(distinct_valid_sales(sales)), "daily-units")
+    complete = materialize(count_months(daily).where(_period_rule(F.col("periods"), n_periods, mode))
+                           .select(*SERIES_KEYS, F.col("item_id").cast("string").alias("part")), "complete-series")
+    keys, shops = ("shop_id", "part"), complete.select("shop_id", F.lit("rest").alias("_rest")).distinct()
+    parts = (daily.join(complete, list(SERIES_KEYS), "left").join(shops, "shop_id", "left")
+             .withColumn("part", F.coalesce("part", "_rest")).groupBy(*keys, "ds").agg(F.sum("y").alias("y")))
+    bounds = daily.agg(F.min("ds"), F.max("ds")).first()
+    if bounds[0] is None:
+        return add_total(_empty(parts, keys, "y"), root_label)
+    return add_total(on_every_day(parts.repartition(*keys), tuple(bounds), keys), root_label)

@@ -16,17 +16,26 @@ from tillcast.plans.prepare import prepare
 from tillcast.plans.train import DEFAULT_LEVELS, FIXED_LEVEL_ALPHAS, train_bundle_tables
 from tillcast.sources.storage import join_path, match_parameters, path_exists
 
+# A shop's parts are its complete series and the rest of its sales.
+WHOLE_CHAIN_LEVELS = ("total", "shop_id", "part")
+
 
 def run(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "exact",
         levels: Sequence[str] = DEFAULT_LEVELS, season_length: int = 30, h: int = 30,
         fit: str = "auto", forms: Sequence[str] = ets_auto.ALL_FORMS,
         alphas: Mapping[int, float] | float = FIXED_LEVEL_ALPHAS, stamp: str | None = None,
-        same_shops: DataFrame | None = None) -> tuple[str, DataFrame]:
-    """Run prepare, train and predict under ``work_dir``; returns the published folder and rows."""
+        same_shops: DataFrame | None = None,
+        keep_rest: bool = False) -> tuple[str, DataFrame]:
+    """Run prepare, train and predict under ``work_dir``; returns the published folder and rows.
+
+    ``keep_rest`` forecasts everything sold: beside its complete series, a shop's other sales
+    are one more series, so the total covers every unit.
+    """
     spark = sales.sparkSession
-    panel = prepare(sales, join_path(work_dir, "prepare"), n_periods, mode, same_shops)
+    panel = prepare(sales, join_path(work_dir, "prepare"), n_periods, mode, same_shops, keep_rest)
+    levels = WHOLE_CHAIN_LEVELS if keep_rest else levels
     bundle_path = join_path(work_dir, "bundle")
-    train_bundle_tables(panel, bundle_path, levels, season_length, fit, forms, alphas)
+    train_bundle_tables(panel, bundle_path, levels, season_length, fit, forms, alphas, uneven=keep_rest)
     out_dir = join_path(work_dir, "forecasts")
     if stamp is not None:
         match_parameters(spark, join_path(work_dir, "runs", stamp), h=h)

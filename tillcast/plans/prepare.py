@@ -52,15 +52,21 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def prepare(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "exact",
-            same_shops: DataFrame | None = None) -> DataFrame:
+            same_shops: DataFrame | None = None, keep_rest: bool = False) -> DataFrame:
     """Check the feed and build the panel under ``work_dir``; finished steps are not redone.
 
+    ``keep_rest`` builds the panel of everything sold instead of the complete series alone.
+
     Writes ``checked`` (clean rows and quarantine) and ``panel``; returns the panel as
     read back from storage. Fails if ``work_dir`` holds the results of other files, of files
     changed since, of other filters or of another month rule.
     """
     spark = sales.sparkSession
+    if keep_rest and same_shops is not None:
+        raise ValueError("the panel of the whole chain can't merge shops")
     merged = {} if same_shops is None else {"same_shops": input_identity(same_shops)}
+    if keep_rest:
+        merged["keep_rest"] = True
     match_parameters(spark, join_path(work_dir, "parameters"), n_periods=n_periods, mode=mode,
                      sales=input_identity(sales), **merged)
     checked = join_path(work_dir, "checked")
@@ -69,6 +75,7 @@ def prepare(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "e
         write_checked_feed(sales, checked)
     if not is_complete(spark, panel_path):
         with temporary_tables(spark):
-            write_table(prep.prepare_panel(read_clean(spark, checked).drop("ds"), n_periods, mode, same_shops=same_shops),
-                        panel_path)
+            clean = read_clean(spark, checked).drop("ds")
+            write_table(prep.whole_chain_panel(clean, n_periods, mode) if keep_rest
+                        else prep.prepare_panel(clean, n_periods, mode, same_shops=same_shops), panel_path)
     return read_panel(spark, panel_path)

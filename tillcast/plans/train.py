@@ -62,32 +62,35 @@ def train_bundle_tables(panel: DataFrame, path: str, levels: Sequence[str] = DEF
                         forms: Sequence[str] = ets_auto.ALL_FORMS,
                         alphas: Mapping[int, float] | float = FIXED_LEVEL_ALPHAS,
                         batch_nodes: int | None = None, panel_unique: bool = True,
-                        old_bundle_path: str | None = None, uneven: bool = False) -> Bundle:
+                        old_bundle_path: str | None = None, uneven: bool = False,
+                        series: DataFrame | None = None) -> Bundle:
     """Build and store the bundle under ``path``, then load it back.
 
     Each table is written once; a rerun after a stop skips committed tables and fits only
     nodes without a stored model. ``old_bundle_path`` names an earlier bundle whose models
     are kept for nodes with unchanged series, if it was fitted by the same rules. In an
-    ``uneven`` tree, null keys end a branch above the last level. Fails if
+    ``uneven`` tree, null keys end a branch above the last level. ``series`` passes node
+    series that are stored elsewhere; the bundle then has none of its own. Fails if
     ``path`` holds a bundle of another panel or other parameters.
     """
     spark = panel.sparkSession
     levels = list(levels)
     rules = {"season_length": season_length, "fit": fit, "forms": list(forms),
              "alphas": alphas if isinstance(alphas, float) else {str(d): a for d, a in alphas.items()}}
-    match_parameters(spark, join_path(path, "parameters"), levels=levels, panel=input_identity(panel), old_bundle=old_bundle_path, **rules)
+    match_parameters(spark, join_path(path, "parameters"), levels=levels, panel=input_identity(panel), **rules)
     types = {lv: panel.schema[lv].dataType for lv in levels}
     series_path = join_path(path, "series")
-    if not is_complete(spark, series_path):
+    if series is None and not is_complete(spark, series_path):
         write_table(hierarchy.aggregate_hierarchy(panel, levels, leaves_unique=panel_unique, uneven=uneven),
                     series_path, "depth")
     _write_tree(spark, panel, path, levels, types, season_length, uneven)
-    series = read_series(spark, series_path, levels, types).select("unique_id", "depth", "ds", "y")
+    if series is None:
+        series = read_series(spark, series_path, levels, types)
     old_models = None
     if old_bundle_path and rules.items() <= stored_parameters(spark, join_path(old_bundle_path, "parameters")).items():
         old_models = load_models(spark, join_path(old_bundle_path, "models"))
     with temporary_tables(spark):
-        fit_missing(series, join_path(path, "models"), old_models, batch_nodes,
+        fit_missing(series.select("unique_id", "depth", "ds", "y"), join_path(path, "models"), old_models, batch_nodes,
                     fit=fit, season_length=season_length, forms=forms, alphas=alphas)
     return load_bundle(spark, path)
 

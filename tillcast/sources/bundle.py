@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.operators.ets import MODEL_COLUMNS, MODEL_SCHEMA
-from tillcast.sources.storage import is_complete, join_path, write_table
+from tillcast.sources.storage import is_complete, join_path, path_exists, write_table
 
 BUNDLE_TABLES = ("models", "series", "membership", "nodes", "config")
 
@@ -23,7 +23,7 @@ CONFIG_SCHEMA = T.StructType([
 @dataclass
 class Bundle:
     models: DataFrame
-    series: DataFrame
+    series: DataFrame | None
     membership: DataFrame
     nodes: DataFrame
     config: DataFrame
@@ -50,7 +50,7 @@ def save_bundle(bundle: Bundle, path: str) -> None:
 
     A table whose write already committed is left alone, so an interrupted save resumes.
     """
-    spark = bundle.series.sparkSession
+    spark = bundle.models.sparkSession
     for name in BUNDLE_TABLES:
         target = join_path(path, name)
         if not is_complete(spark, target):
@@ -88,13 +88,17 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
-    """Read the five tables back with their types; levels and key types come from config."""
+    """Read the five tables back with their types; levels and key types come from config.
+
+    ``series`` is None in a bundle whose node series are stored elsewhere.
+    """
     config = spark.read.parquet(join_path(path, "config"))
     row = config.first()
     levels = list(row["levels"])
     types = {lv: T._parse_datatype_string(tp) for lv, tp in zip(levels, row["level_types"])}
-    series = read_series(spark, join_path(path, "series"), levels, types)
-    series = series.select("unique_id", "depth", *levels, "ds", "y")
+    series = None
+    if path_exists(spark, join_path(path, "series")):
+        series = read_series(spark, join_path(path, "series"), levels, types).select("unique_id", "depth", *levels, "ds", "y")
     nodes = spark.read.schema(nodes_schema(levels, types)).parquet(join_path(path, "nodes"))
     return Bundle(models=load_models(spark, join_path(path, "models")).select(*MODEL_COLUMNS),
                   series=series,

@@ -48,11 +48,12 @@ def run_until_caught_up(query_builder: Callable[[], object]) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | T.StructType, before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, out_dir: str, schema: str | T.StructType, before: int | None = None,
+                 keep_id: bool = False) -> DataFrame:
     """All micro-batch folders of a foreachBatch sink as one table (empty when none yet).
 
     With ``before``, only the batches numbered below it: a batch that is run again after a
-    failure must not see its own half-written output.
+    failure must not see its own half-written output. ``keep_id`` keeps the batch number.
     """
     try:
         rows = spark.read.parquet(out_dir)
@@ -62,7 +63,7 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str | T.StructType,
         raise
     if before is not None:
         rows = rows.where(F.col("batch_id") < F.lit(before))
-    return rows.drop("batch_id")
+    return rows if keep_id else rows.drop("batch_id")
 
 
 def write_unique(spark: SparkSession, landing_dir: str, clean_dir: str, checkpoint_dir: str, files_per_trigger: int | None,

@@ -110,8 +110,8 @@ def track_daily_shop_totals(spark: SparkSession, landing_dir: str, out_dir: str,
     and lines, and too-late lines (received at or after day + 8 days), which never count as
     units. The feed's horizon (latest arrival so far) is logged per batch. A day closes
     once the horizon reaches day + 8 days; each batch writes the (shop, day) totals that
-    closed since the previous horizon, or that it touched after they closed, to ``closed``,
-    once. It reads only the partials and emitted rows of those days, so a batch's work
+    closed since the previous horizon to ``closed``, and again those that it changed after they
+    closed. It reads only the partials and emitted rows of those days, so a batch's work
     does not grow with the length of the stream.
     """
     partials_dir = join_path(out_dir, "partials")
@@ -143,9 +143,9 @@ def track_daily_shop_totals(spark: SparkSession, landing_dir: str, out_dir: str,
         touched = [r["ds"] for r in this.where(closes <= F.lit(horizon)).select("ds").distinct().collect()]
         wanted = newly | F.col("ds").isin(touched) if touched else newly
         partials = read_batches(session, partials_dir, PARTIALS_SCHEMA, before=batch_id + 1).where(wanted)
-        emitted = read_batches(session, closed_dir, "shop_id bigint, ds date", before=batch_id).where(wanted)
+        emitted = _latest_closed(session, closed_dir, before=batch_id).where(wanted)
         totals = partials.groupBy("shop_id", "ds").agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"))
-        fresh = totals.join(emitted.select("shop_id", "ds"), ["shop_id", "ds"], "left_anti")
+        fresh = totals.join(emitted, ["shop_id", "ds", "units", "lines"], "left_anti")
         write_batch(fresh.select("shop_id", "units", "lines", "ds"), closed_dir, batch_id, partition_by=("ds",))
         # Logged last: a batch that fails before this point is redone from its start.
         write_batch(session.createDataFrame([(horizon,)], "horizon timestamp_ntz"), progress_dir, batch_id)
@@ -153,6 +153,13 @@ def track_daily_shop_totals(spark: SparkSession, landing_dir: str, out_dir: str,
     write_unique(spark, landing_dir, join_path(out_dir, "clean"), checkpoint_dir, files_per_trigger, per_batch)
 
 
+def _latest_closed(spark: SparkSession, closed_dir: str, before: int | None = None) -> DataFrame:
+    """The closed days as last emitted: a file that lands after its day has closed corrects it."""
+    rows = read_batches(spark, closed_dir, "shop_id bigint, units double, lines bigint, ds date, batch_id int", before, keep_id=True)
+    return (rows.groupBy("shop_id", "ds").agg(F.max_by(F.struct("units", "lines"), "batch_id").alias("last"))
+            .select("shop_id", "ds", "last.units", "last.lines"))
+
+
 def daily_shop_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Units, on-time lines and too-late lines per shop and day over everything streamed."""
     partials = read_batches(spark, join_path(out_dir, "partials"), PARTIALS_SCHEMA)
@@ -163,51 +170,42 @@ def daily_shop_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def closed_daily_shop_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The days emitted so far as closed, with their final units and lines."""
-    closed = read_batches(spark, join_path(out_dir, "closed"), "shop_id bigint, units double, lines bigint, ds date")
-    return closed.select("shop_id", "ds", "units", "lines")
+    return _latest_closed(spark, join_path(out_dir, "closed"))
+
+
+TOTALS_KEYS = ["shop_id", "item_id", "ds"]
+TOTALS_SCHEMA = ("shop_id bigint, item_id bigint, ds date, units double, lines bigint, last_received_at timestamp_ntz, "
+                 "month string, batch_id int")
+
+
+def _current_months(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """The rows of every month as the latest batch that touched it left them."""
+    rows = read_batches(spark, join_path(table_dir, "totals"), TOTALS_SCHEMA, before, keep_id=True)
+    latest = rows.groupBy("month").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["month", "batch_id"], "left_semi")
 
 
 def upsert_daily_totals(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                         files_per_trigger: int | None = 1) -> None:
-    """Merge each batch of unique valid rows into a totals table keyed by (shop, item, day).
+    """Merge each batch of unique valid rows into a totals table with one row per (shop, item, day).
 
-    The table is stored merge-on-read: each batch writes its per-key increments (units,
-    lines, latest arrival) as one delta folder, and readers fold the deltas into one row
-    per key; ``compact_daily_totals`` folds them into a new base. A late row therefore
-    updates its key's row instead of adding one, and a replayed batch rewrites its own
-    delta, so restarts never double count.
+    A batch rewrites the months that its rows belong to: it merges their current rows with its
+    own and stores them under its number. A late row therefore updates its key's row, a batch
+    that runs again replaces what it wrote, and readers see every month as a whole.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("shop_id", "item_id", "ds").agg(
+        session = batch.sparkSession
+        new = batch.groupBy(*TOTALS_KEYS).agg(
             F.sum(units_or_zero("item_cnt_day")).alias("units"), F.count(F.lit(1)).alias("lines"),
-            F.max("received_at").alias("last_received_at"))
-        write_batch(delta, join_path(table_dir, "deltas"), batch_id)
+            F.max("received_at").alias("last_received_at")).withColumn("month", F.date_format("ds", "yyyy-MM"))
+        current = _current_months(session, table_dir, before=batch_id).drop("batch_id").join(new.select("month").distinct(), "month", "left_semi")
+        merged = current.unionByName(new).groupBy(*TOTALS_KEYS, "month").agg(
+            F.sum("units").alias("units"), F.sum("lines").alias("lines"), F.max("last_received_at").alias("last_received_at"))
+        write_batch(merged, join_path(table_dir, "totals"), batch_id)
 
     write_unique(spark, landing_dir, join_path(table_dir, "clean"), checkpoint_dir, files_per_trigger, per_batch)
 
 
-TOTALS_SCHEMA = "shop_id bigint, item_id bigint, ds date, units double, lines bigint, last_received_at timestamp_ntz"
-
-
-def _fold(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("shop_id", "item_id", "ds").agg(
-        F.sum("units").alias("units"), F.sum("lines").cast("bigint").alias("lines"),
-        F.max("last_received_at").alias("last_received_at"))
-
-
 def daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current totals table: one row per (shop, item, day)."""
-    base = read_batches(spark, join_path(table_dir, "base"), TOTALS_SCHEMA)
-    deltas = read_batches(spark, join_path(table_dir, "deltas"), TOTALS_SCHEMA)
-    return _fold(base.select(*TOTALS_SCHEMA_COLUMNS).unionByName(deltas.select(*TOTALS_SCHEMA_COLUMNS)))
-
-
-TOTALS_SCHEMA_COLUMNS = ["shop_id", "item_id", "ds", "units", "lines", "last_received_at"]
-
-
-def compact_daily_totals(spark: SparkSession, table_dir: str, compacted_dir: str) -> str:
-    """Fold the base and all deltas into one base table written to ``compacted_dir``."""
-    daily_totals(spark, table_dir).write.mode("errorifexists").parquet(join_path(compacted_dir, "base"))
-    return compacted_dir
-
-
+    return _current_months(spark, table_dir).select(*TOTALS_KEYS, "units", "lines", "last_received_at")
