@@ -189,12 +189,13 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     found = repeated_lines(docs, percent).select(
         F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("removed").alias("_removed"))
-    text_key = F.xxhash64(filled("text"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i)), "\n")
-    return (docs.join(found, docs["doc_id"].eqNullSafe(found["_doc_id"]) & (text_key == F.col("_text_key")), "left")
-            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept))
-            .where(F.col("_removed").isNull() | (F.trim("text") != ""))
-            .drop("_doc_id", "_text_key", "_removed"))
+    text, removed = docs["text"], found["_removed"]
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(removed, i)), "\n")
+    left = F.when(removed.isNull(), text).otherwise(kept)
+    # Columns are named by their table, since documents may have columns called like these.
+    return (docs.join(found, docs["doc_id"].eqNullSafe(found["_doc_id"]) & (F.xxhash64(filled(text)) == found["_text_key"]), "left")
+            .where(removed.isNull() | (F.trim(left) != ""))
+            .select(*[left.alias("text") if c == "text" else docs[c] for c in docs.columns]))
 
 
 def repeated_lines_of_documents(spark: SparkSession, tables: str) -> DataFrame:

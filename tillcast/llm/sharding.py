@@ -72,11 +72,13 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
     """Write whole documents as one folder per shard, rows in slot order within each file.
 
-    ``placed`` comes from ``assign_shards``; doc_id must be unique and not null here.
+    ``placed`` comes from ``assign_shards``; doc_id must be unique and not null here. Where
+    documents have a column shard or slot themselves, the new one gets a trailing underscore.
     """
-    (docs.join(placed.select("doc_id", "shard", "slot"), "doc_id")
-     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    shard, slot = (name + "_" * (name in docs.columns) for name in ("shard", "slot"))
+    (docs.join(placed.select("doc_id", F.col("shard").alias(shard), F.col("slot").alias(slot)), "doc_id")
+     .repartitionByRange(shard, slot).sortWithinPartitions(shard, slot)
+     .write.partitionBy(shard).parquet(path))
 
 
 def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
