@@ -11,7 +11,7 @@ from tests.oracle import assert_same, spark_rows
 from tillcast import __main__ as cli
 from tillcast.jobs import pipeline, sql_common
 from tillcast.jobs.panel import COMPLETE_MONTHS
-from tillcast.operators import prep, validate
+from tillcast.operators import hierarchy, prep, validate
 from tillcast.plans import end_to_end, incremental, train
 from tillcast.plans.predict import predict
 from tillcast.plans.prepare import prepare, read_quarantine
@@ -252,3 +252,42 @@ def test_the_whole_chain_covers_every_unit(spark, sf0001):
         assert row.leaf == (not below) and row.y_rec >= 0
         assert row.leaf or row.y_rec == pytest.approx(sum(below), abs=1e-9)
         assert (row.item_id is None) == (row.depth < 2 or node.endswith("/rest"))
+
+
+def test_months_ahead_follow_last_years_season(spark, sf0001):
+    rows = pipeline.forecast_months_ahead(spark, sf0001).collect()
+    series = hierarchy.aggregate_hierarchy(prep.per_month(prep.prepare_panel(read_sales(spark, sf0001), COMPLETE_MONTHS)))
+    history = {}
+    for r in series.orderBy("ds").collect():
+        history.setdefault((r.unique_id, r.depth), []).append(r.y)
+    last = series.agg(F.max("ds")).first()[0]
+    want = {}
+    for (node, depth), ys in history.items():
+        level = sum(ys[:12]) / 12
+        season = [y - level for y in ys[:12]]
+        for t, y in enumerate(ys):
+            e = y - level - season[t % 12]
+            level, season[t % 12] = level + (0.1, 0.2, 0.3)[depth] * e, season[t % 12] + 0.05 * e
+        for k in range(12):
+            month = last.month + k
+            want[node, dt.date(last.year + month // 12, month % 12 + 1, 1)] = level + season[(len(ys) + k) % 12]
+    assert {(r.unique_id, r.month): r.y_hat for r in rows} == pytest.approx(want) and len(rows) == len(want)
+    assert all(r.y_rec >= 0 for r in rows)
+
+
+def test_backtest_gives_each_node_its_best_model(spark):
+    # Made up for the test: a level, a season of 30 days, and a series that is the same under every model.
+    values = {"flat": [10 + k % 2 for k in range(150)], "season": [50 * (k % 30 == 7) for k in range(150)], "zero": [0] * 150}
+    rows = [(n, 2, dt.date(2020, 1, 1) + dt.timedelta(days=k), float(v)) for n, ys in values.items() for k, v in enumerate(ys)]
+    series = spark.createDataFrame(rows, "unique_id string, depth int, ds date, y double")
+    models = {r.unique_id: r for r in train.fit_models(series, "backtest").collect()}
+    assert models["season"].model == "A,N,A" and models["zero"].model == "A,N,N" and models["zero"].backtest_mae == 0
+    errors = []
+    for back in (30, 60, 90):
+        level = 10.0
+        for y in values["flat"][:150 - back]:
+            level += 0.3 * (y - level)
+        errors += [abs(y - level) for y in values["flat"][150 - back:180 - back]]
+    assert models["flat"].backtest_mae <= sum(errors) / 90 + 1e-9
+    with pytest.raises(Exception, match="too short"):
+        train.fit_models(series.where("ds < '2020-04-20'"), "backtest").collect()

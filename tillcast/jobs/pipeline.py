@@ -98,11 +98,26 @@ def _run(spark: SparkSession, tables_dir: str, fit: str) -> DataFrame:
 
 def _run_nodes(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     work = fresh_folder(spark, "run")
-    path, _ = end_to_end.run(read_sales(spark, tables_dir), work, season_length=SEASON_LENGTH, h=HORIZON, **options)
+    path, _ = end_to_end.run(read_sales(spark, tables_dir), work, **{"season_length": SEASON_LENGTH, "h": HORIZON} | options)
     return (node_forecasts(spark, path, load_bundle(spark, join_path(work, "bundle")))
             .select("unique_id", "depth", "shop_id", "item_id", "ds", "y_hat", "y_rec"))
 
 
+def forecast_months_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next 12 months of every node, by a season of a year that the daily run can't see."""
+    rows = _run_nodes(spark, tables_dir, grain="month", season_length=12, h=12, fit="season")
+    return rows.withColumnRenamed("ds", "month").select("unique_id", "depth", "shop_id", "item_id", "month", "y_hat", "y_rec")
+
+
+def forecast_backtest_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-to-end run with the fixed model that forecast each node's own last 90 days best."""
+    work = fresh_folder(spark, "run")
+    path, _ = end_to_end.run(read_sales(spark, tables_dir), work, season_length=SEASON_LENGTH, h=HORIZON, fit="backtest")
+    bundle = load_bundle(spark, join_path(work, "bundle"))
+    return node_forecasts(spark, path, bundle).join(bundle.models.select("unique_id", "model", "backtest_mae"), "unique_id").select(
+        "unique_id", "depth", "model", "backtest_mae", "ds", "y_hat", "y_rec")
+
+
 def forecast_whole_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed run over everything the chain sells, complete series singly and the rest by shop."""
     work = fresh_folder(spark, "run")

@@ -30,6 +30,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("n_obs", T.IntegerType()),
     T.StructField("last_ds", T.DateType()),
     T.StructField("series_digest", T.StringType()),
+    T.StructField("backtest_mae", T.DoubleType()),
 ])
 MODEL_COLUMNS = [f.name for f in MODEL_SCHEMA.fields]
 
@@ -106,7 +107,7 @@ def fit_damped(series: DataFrame, alpha: float, beta: float, phi: float) -> Data
                         last_level=state["l"], last_slope=state["b"])
 
 
-def fit_seasonal(series: DataFrame, alpha: float, gamma: float, m: int = 30) -> DataFrame:
+def fit_seasonal(series: DataFrame, alpha: Mapping[int, float] | float, gamma: float, m: int = 30) -> DataFrame:
     """Additive season 'A,N,A' with fixed parameters and season length ``m``.
 
     The level starts at the mean of the first m values and day j's seasonal state at
@@ -114,8 +115,8 @@ def fit_seasonal(series: DataFrame, alpha: float, gamma: float, m: int = 30) ->
     t + m gets ``s_t + gamma*e``. The states are kept as a ring whose head belongs to the
     next day, so the final ring is the season of the m days after the last one.
     """
-    a, g = F.lit(float(alpha)), F.lit(float(gamma))
-    arr = ordered_values(series)
+    a, g = F.col("alpha"), F.lit(float(gamma))
+    arr = ordered_values(series).withColumn("alpha", by_depth(alpha))
     head = F.slice("ys", 1, m)
     mean = F.aggregate(head, F.lit(0.0), lambda acc, y: acc + y) / F.size(head)
     start = F.struct(mean.alias("l"), F.transform(head, lambda y: y - mean).alias("s"))
@@ -130,9 +131,11 @@ def fit_seasonal(series: DataFrame, alpha: float, gamma: float, m: int = 30) ->
     return _model_frame(arr, "A,N,A", alpha=a, gamma=g, last_level=state["l"], season=state["s"])
 
 
-def forecast(models: DataFrame, h: int = 30) -> DataFrame:
+def forecast(models: DataFrame, h: int = 30, grain: str = "day") -> DataFrame:
     """Point forecasts for days last_ds + 1 ... last_ds + h of every model: unique_id, ds, y_hat.
 
+    With the ``grain`` 'month' a step is a month instead of a day.
+
     ``q = last_level + (phi + ... + phi^k) * last_slope`` (slope 0 and phi 1 when absent);
     the season element ``(k - 1) mod m`` is added, or multiplied in for a multiplicative
     season. A narrow projection: no shuffle.
@@ -154,7 +157,8 @@ def forecast(models: DataFrame, h: int = 30) -> DataFrame:
     multiplicative = F.substring_index(model, ",", -1) == F.lit("M")
     y_hat = (F.when(s.isNull(), q).when(multiplicative, q * s).otherwise(q + s))
     steps = models.select("*", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("_k"))
-    return steps.select("unique_id", F.date_add("last_ds", k).alias("ds"), y_hat.alias("y_hat"))
+    later = {"day": F.date_add, "month": F.add_months}[grain]
+    return steps.select("unique_id", later("last_ds", k).alias("ds"), y_hat.alias("y_hat"))
 
 
 def naive_forecast(series: DataFrame, h: int = 30) -> DataFrame:

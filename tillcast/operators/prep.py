@@ -207,3 +207,10 @@ def whole_chain_panel(sales: DataFrame, n_periods: int = 34, mode: str = "exact"
     if bounds[0] is None:
         return add_total(_empty(parts, keys, "y"), root_label)
     return add_total(on_every_day(parts.repartition(*keys), tuple(bounds), keys), root_label)
+
+
+def per_month(panel: DataFrame) -> DataFrame:
+    """A daily panel summed per calendar month; ``ds`` is the first day of the month."""
+    keys = [c for c in panel.columns if c not in ("ds", "y")]
+    months = panel.withColumn("ds", F.trunc("ds", "month")).groupBy(*keys, "ds").agg(F.sum("y").alias("y"))
+    return months.select(*panel.columns)

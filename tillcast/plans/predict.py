@@ -16,7 +16,7 @@ from tillcast.sources.tables import read_headed_csv
 
 def reconciled_forecasts(bundle: Bundle, h: int = 30, nonnegative: bool = True) -> DataFrame:
     """Base and reconciled forecasts of every node for h days after its last day."""
-    return reconcile(ets.forecast(bundle.models, h), bundle.nodes, nonnegative=nonnegative)
+    return reconcile(ets.forecast(bundle.models, h, bundle.grain()), bundle.nodes, nonnegative=nonnegative)
 
 
 def leaf_forecasts(bundle: Bundle, reconciled: DataFrame) -> DataFrame:

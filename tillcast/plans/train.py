@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import ets, ets_auto, hierarchy
+from tillcast.operators import ets, ets_auto, evaluate, hierarchy
 from tillcast.session import materialize, temporary_tables
 from tillcast.sources.bundle import Bundle, config_frame, load_bundle, load_models, read_series
 from tillcast.sources.storage import (input_identity, is_complete, join_path, match_parameters, path_exists,
@@ -16,6 +16,7 @@ from tillcast.sources.storage import (input_identity, is_complete, join_path, ma
 
 DEFAULT_LEVELS = ("total", "shop_id", "item_id")
 FIXED_LEVEL_ALPHAS = {0: 0.1, 1: 0.2, 2: 0.3}
+SEASON_GAMMA = 0.05
 # Nodes per core whose models are fitted and stored together; a stopped fit loses at most one such batch.
 BATCH_NODES_PER_CORE = 200
 
@@ -25,12 +26,22 @@ __all__ = ["train_bundle_tables", "load_bundle", "fit_models", "Bundle"]
 def fit_models(series: DataFrame, fit: str = "auto", season_length: int = 30,
                forms: Sequence[str] = ets_auto.ALL_FORMS,
                alphas: Mapping[int, float] | float = FIXED_LEVEL_ALPHAS) -> DataFrame:
-    """One model row per node: the automatic search, or the fixed level-only model."""
+    """One model row per node.
+
+    ``fit`` is the automatic search ('auto'), the fixed level-only model ('level'), the additive
+    season with fixed weights ('season') or the fixed model that passed a back-test best ('backtest').
+    """
     if fit == "auto":
         return ets_auto.fit_auto(series, season_length, forms)
     if fit == "level":
         return ets.fit_level(series, alphas)
-    raise ValueError(f"fit must be 'auto' or 'level', not {fit!r}")
+    if fit == "season":
+        nodes = ets.ordered_values(series)
+        whole = F.when(F.col("n_obs") >= season_length, F.col("ys")).otherwise(F.raise_error(F.lit("a series is shorter than its season")))
+        return ets.fit_seasonal(nodes.withColumn("ys", whole), alphas, SEASON_GAMMA, season_length)
+    if fit == "backtest":
+        return evaluate.fit_by_backtest(series, alphas, season_length)
+    raise ValueError(f"fit must be 'auto', 'level', 'season' or 'backtest', not {fit!r}")
 
 
 def fit_missing(series: DataFrame, path: str, old_models: DataFrame | None = None, batch_nodes: int | None = None, **fit) -> None:
@@ -63,19 +74,20 @@ def train_bundle_tables(panel: DataFrame, path: str, levels: Sequence[str] = DEF
                         alphas: Mapping[int, float] | float = FIXED_LEVEL_ALPHAS,
                         batch_nodes: int | None = None, panel_unique: bool = True,
                         old_bundle_path: str | None = None, uneven: bool = False,
-                        series: DataFrame | None = None) -> Bundle:
+                        series: DataFrame | None = None, grain: str = "day") -> Bundle:
     """Build and store the bundle under ``path``, then load it back.
 
     Each table is written once; a rerun after a stop skips committed tables and fits only
     nodes without a stored model. ``old_bundle_path`` names an earlier bundle whose models
     are kept for nodes with unchanged series, if it was fitted by the same rules. In an
     ``uneven`` tree, null keys end a branch above the last level. ``series`` passes node
-    series that are stored elsewhere; the bundle then has none of its own. Fails if
+    series that are stored elsewhere; the bundle then has none of its own. ``grain`` tells
+    whether the panel has a row for each day or each month. Fails if
     ``path`` holds a bundle of another panel or other parameters.
     """
     spark = panel.sparkSession
     levels = list(levels)
-    rules = {"season_length": season_length, "fit": fit, "forms": list(forms),
+    rules = {"season_length": season_length, "fit": fit, "grain": grain, "forms": list(forms),
              "alphas": alphas if isinstance(alphas, float) else {str(d): a for d, a in alphas.items()}}
     match_parameters(spark, join_path(path, "parameters"), levels=levels, panel=input_identity(panel), **rules)
     types = {lv: panel.schema[lv].dataType for lv in levels}
@@ -83,7 +95,7 @@ def train_bundle_tables(panel: DataFrame, path: str, levels: Sequence[str] = DEF
     if series is None and not is_complete(spark, series_path):
         write_table(hierarchy.aggregate_hierarchy(panel, levels, leaves_unique=panel_unique, uneven=uneven),
                     series_path, "depth")
-    _write_tree(spark, panel, path, levels, types, season_length, uneven)
+    _write_tree(spark, panel, path, levels, types, (season_length, grain), uneven)
     if series is None:
         series = read_series(spark, series_path, levels, types)
     old_models = None
@@ -95,12 +107,12 @@ def train_bundle_tables(panel: DataFrame, path: str, levels: Sequence[str] = DEF
     return load_bundle(spark, path)
 
 
-def _write_tree(spark: SparkSession, panel: DataFrame, path: str, levels: list[str], types: dict, season_length: int,
+def _write_tree(spark: SparkSession, panel: DataFrame, path: str, levels: list[str], types: dict, rhythm: tuple[int, str],
                 uneven: bool) -> None:
     leaves = hierarchy.leaf_keys(panel, levels)
     for name, frame in (("nodes", lambda: hierarchy.hierarchy_nodes(leaves, levels, uneven)),
                         ("membership", lambda: hierarchy.summing_matrix(leaves, levels, uneven)),
-                        ("config", lambda: config_frame(spark, levels, types, season_length))):
+                        ("config", lambda: config_frame(spark, levels, types, *rhythm))):
         target = join_path(path, name)
         if not is_complete(spark, target):
             write_table(frame(), target)

@@ -17,6 +17,7 @@ CONFIG_SCHEMA = T.StructType([
     T.StructField("levels", T.ArrayType(T.StringType())),
     T.StructField("level_types", T.ArrayType(T.StringType())),
     T.StructField("season_length", T.IntegerType()),
+    T.StructField("grain", T.StringType()),
 ])
 
 
@@ -38,11 +39,15 @@ class Bundle:
     def season_length(self) -> int:
         return int(self.config.first()["season_length"])
 
+    def grain(self) -> str:
+        """What one step of the series is: a day or a month."""
+        return self.config.first()["grain"] or "day"
+
 
 def config_frame(spark: SparkSession, levels: list[str], types: dict[str, T.DataType],
-                 season_length: int) -> DataFrame:
+                 season_length: int, grain: str = "day") -> DataFrame:
     return spark.createDataFrame(
-        [(list(levels), [types[lv].simpleString() for lv in levels], int(season_length))], CONFIG_SCHEMA)
+        [(list(levels), [types[lv].simpleString() for lv in levels], int(season_length), grain)], CONFIG_SCHEMA)
 
 
 def save_bundle(bundle: Bundle, path: str) -> None:
@@ -92,7 +97,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
     ``series`` is None in a bundle whose node series are stored elsewhere.
     """
-    config = spark.read.parquet(join_path(path, "config"))
+    config = spark.read.schema(CONFIG_SCHEMA).parquet(join_path(path, "config"))
     row = config.first()
     levels = list(row["levels"])
     types = {lv: T._parse_datatype_string(tp) for lv, tp in zip(levels, row["level_types"])}
