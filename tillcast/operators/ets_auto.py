@@ -191,5 +191,6 @@ def fit_auto(series: DataFrame, season_length: int = 30, forms: Sequence[str] =
         "last_slope": f"CASE WHEN {found} AND best.form NOT LIKE '_,N,%' THEN best.slope END",
         "season": f"CASE WHEN {found} THEN best.season END",
         "aicc": f"CASE WHEN {found} THEN best.aicc END",
+        "backtest_mae": "null",
     }
     return fine.select(*[F.expr(values.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in MODEL_SCHEMA.fields])
