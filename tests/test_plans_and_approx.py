@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.oracle import duck
 from tillcast.jobs import approx, feed_profile, hierarchy, panel
+from tillcast.operators import prep
 from tillcast.operators.profile import normal_name
+from tillcast.sources.tables import read_sales
 
 
 def _plan(df) -> str:
@@ -13,7 +15,9 @@ def _plan(df) -> str:
 
 
 def test_panel_plan_prunes_and_avoids_nested_loops(spark, sf0001):
-    plan = _plan(panel.prepare_panel(spark, sf0001))
+    plan = _plan(prep.prepare_panel(read_sales(spark, sf0001)))
+    # The only join keeps the complete series: gaps are filled without a calendar.
+    assert plan.count("Join") == plan.count("LeftSemi") == 1
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     scan = _plan(panel.complete_series(spark, sf0001))

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillcast.jobs.sql_common import (DISTINCT_VALID_SQL, PANEL_SQL, UNITS_SQL, VALID_ROWS_SQL,
-                                      panel_sql)
+from tillcast.jobs.sql_common import DISTINCT_VALID_SQL, PANEL_SQL, VALID_ROWS_SQL
 from tillcast.operators import prep, profile, validate
 from tillcast.plans.prepare import prepare, read_quarantine, write_checked_feed
 from tillcast.session import fresh_folder
