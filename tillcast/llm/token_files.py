@@ -7,8 +7,12 @@ indexes and a Bloom filter on ``doc_id`` let a lookup skip stripes without readi
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,32 +24,78 @@ from tillcast.session import fresh_folder
 
 STRIPE_BYTES = 16 << 20
 #: Texts are encoded together up to this many characters, which bounds a worker's memory.
-TOGETHER = 200_000
+TOGETHER = 1_000_000
+UNIT = re.compile(r"\s*\S+|\s+")
+#: White space for Python, but not for tokenizers: texts with it are encoded as one unit.
+OTHER_SPACE = re.compile(r"[\x1c-\x1f]")
+KNOWN_UNITS = 500_000
 END_ID = 0
 
 
-def _encoded(tokenizer_json: str, end_id: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class UnitEncoder:
+    """A tokenizer that encodes each different unit of text once and remembers its ids.
+
+    A unit is a stretch of white space with what follows up to the next white space. Byte-level
+    tokenizers never join a character with white space after it, so the ids of a text are those
+    of its units. The first KNOWN_UNITS different units are remembered, which bounds the memory.
+    """
+
+    def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.number: defaultdict[str, int] = defaultdict(lambda: len(self.number))
+        self.ids, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text ended by ``end_id``, and how many each has."""
+        known, units, per_text = len(self.number), [], []
+        for text in texts:
+            found = [text] if OTHER_SPACE.search(text) else UNIT.findall(text)
+            per_text.append(len(found) + 1)
+            units += map(self.number.__getitem__, found)
+            units.append(-1)
+        new = list(islice(reversed(self.number), len(self.number) - known))[::-1]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        # The end id has the last place in the table, which is also place -1.
+        lengths = np.concatenate([self.lengths, np.fromiter(map(len, encoded), np.int64, len(encoded)), [1]])
+        ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32), np.array([end_id], np.int32)])
+
+        unit = np.array(units, np.int64)
+        size, ends = lengths[unit], np.cumsum(lengths)[unit]
+        stops = np.cumsum(size)
+        out = ids[np.repeat(ends - stops, size) + np.arange(size.sum())]
+
+        keep = max(known, min(len(self.number), KNOWN_UNITS))
+        while len(self.number) > keep:
+            self.number.popitem()
+        self.lengths = lengths[:keep]
+        self.ids = ids[:self.lengths.sum()]
+        return out, np.diff(stops[np.cumsum(per_text) - 1], prepend=0)
+
+
+@lru_cache(maxsize=1)
+def unit_encoder(tokenizer_json: str) -> UnitEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return UnitEncoder(tokenizer_json)
 
-        def flush(ids, keys, ties):
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(ties, pa.int64()), pa.array(np.diff(ends)),
-                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))], ["doc_id", "text_key", "n_tokens", "ids"])
 
+def _encoded(tokenizer_json: str, end_id: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = unit_encoder(tokenizer_json)
         for batch in batches:
-            keys, ties, texts = (batch.column(c) for c in ("doc_id", "text_key", "text"))
+            texts = batch.column("text")
             first, size = 0, 0
             for i in range(len(batch)):
                 size += len(texts[i].as_py())
                 if size >= TOGETHER or i + 1 == len(batch):
                     some = slice(first, i + 1)
-                    found = tokenizer.encode_batch_fast(texts[some].to_pylist(), add_special_tokens=False)
-                    yield flush([np.array([*e.ids, end_id], np.int32) for e in found], keys[some].to_pylist(), ties[some].to_pylist())
+                    ids, n = encoder.encode(texts[some].to_pylist(), end_id)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id")[some], batch.column("text_key")[some], pa.array(n, pa.int32()),
+                         pa.ListArray.from_arrays(np.cumsum([0, *n], dtype=np.int32), pa.array(ids))],
+                        ["doc_id", "text_key", "n_tokens", "ids"])
                     first, size = i + 1, 0
     return run
 
