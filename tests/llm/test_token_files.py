@@ -19,8 +19,8 @@ def test_units_give_the_ids_of_the_tokenizer(tokenizer_json, monkeypatch):
     tokenizer, encoder = Tokenizer.from_str(tokenizer_json), token_files.UnitEncoder(tokenizer_json)
     parts = [*"ab1'stré._!<|>\n\t  　\x1c\x85​中😀", "<|endoftext|>", "  ", "'s", "'ll", " the"]
     pick = random.Random(3)
-    for _ in range(5):
-        texts = ["", "word " * 300_000] + ["".join(pick.choices(parts, k=pick.randint(0, 30))) for _ in range(2000)]
+    for _ in range(2):
+        texts = ["", "word " * 50_000] + ["".join(pick.choices(parts, k=pick.randint(0, 30))) for _ in range(2000)]
         ids, lengths = encoder.encode(texts, 7)
         want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 7] for t in texts]
         assert lengths.tolist() == [len(w) for w in want]

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ BEGINNINGS = (3, 4, 5, 6, 7, 8, 10)
 OFTEN = 3
 FEATURES, VOTERS = 5_000, 600
 TOGETHER_FROM = 0.6
+#: Votes of so many documents are multiplied at a time.
+ROW_BLOCK = 2_000
 
 
 def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -67,31 +70,43 @@ def _chosen(wanted: np.ndarray):
     return run
 
 
-def merge_voters(votes: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Join voters whose votes correlate among documents of one class into a single voter."""
-    groups = np.arange(votes.shape[1])
-    for weight in (prior, 1 - prior):
-        mean = weight @ votes / weight.sum()
-        spread = votes - mean
-        covariance = (spread * weight[:, None]).T @ spread / weight.sum()
+def merge_voters(row: np.ndarray, voter: np.ndarray, prior: np.ndarray, width: int) -> np.ndarray:
+    """A group for every voter; voters whose votes correlate among documents of one class share one.
+
+    Votes are pairs (row, voter), sorted by row. Their products are summed over blocks of rows.
+    """
+    groups = np.arange(width)
+    together = np.zeros((2, width, width))
+    for first in range(0, len(prior), ROW_BLOCK):
+        some = slice(*np.searchsorted(row, (first, first + ROW_BLOCK)))
+        votes = np.zeros((min(ROW_BLOCK, len(prior) - first), width))
+        votes[row[some] - first, voter[some]] = 1
+        weight = prior[first:first + ROW_BLOCK, None]
+        together += (votes * weight).T @ votes, (votes * (1 - weight)).T @ votes
+    for products, total in zip(together, (prior.sum(), (1 - prior).sum())):
+        mean = np.diag(products) / total
+        covariance = products / total - np.outer(mean, mean)
         deviation = np.sqrt(np.maximum(np.diag(covariance), 1e-6))
         for a, b in np.argwhere(np.triu(covariance / np.outer(deviation, deviation), 1) > TOGETHER_FROM):
             groups[groups == groups[b]] = groups[a]
-    return np.stack([votes[:, groups == g].max(axis=1) for g in np.unique(groups)], axis=1)
+    return groups
 
 
-def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """The posterior chance of each document to be toxic, given only which voters fired.
+def label_model(row: np.ndarray, voter: np.ndarray, n: int, width: int, rounds: int = 50) -> np.ndarray:
+    """The posterior chance of each of ``n`` documents to be toxic, given only which voters fired.
 
     Expectation maximisation over two classes with a firing rate for each voter and class,
     started from documents on which any voter fired.
     """
-    posterior = np.where(votes.any(axis=1), 0.9, 0.02)
-    votes = merge_voters(votes, posterior)
+    posterior = np.where(np.bincount(row, minlength=n) > 0, 0.9, 0.02)
+    groups = np.unique(merge_voters(row, voter, posterior, width), return_inverse=True)[1]
+    width = groups.max(initial=0) + 1
+    row, voter = np.divmod(np.unique(row * width + groups[voter]), width)
     for _ in range(rounds):
         share = np.clip(posterior.mean(), 1e-3, 0.999)
-        rates = [(w @ votes + 0.1) / (w.sum() + 1) for w in (posterior, 1 - posterior)]
-        score = np.log(share / (1 - share)) + votes @ np.log(rates[0] / rates[1]) + (1 - votes) @ np.log((1 - rates[0]) / (1 - rates[1]))
+        toxic, clean = ((np.bincount(voter, w[row], width) + 0.1) / (w.sum() + 1) for w in (posterior, 1 - posterior))
+        silent = np.log((1 - toxic) / (1 - clean))
+        score = np.log(share / (1 - share)) + silent.sum() + np.bincount(row, (np.log(toxic / clean) - silent)[voter], n)
         posterior = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
     return posterior
 
@@ -110,11 +125,12 @@ def fit_linear(row: np.ndarray, column: np.ndarray, target: np.ndarray, width: i
     return weights, bias
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+def fit(docs: DataFrame, labels: DataFrame, most_features: int = FEATURES, most_voters: int = VOTERS) -> tuple[np.ndarray, float]:
     """Feature weights and bias learned from documents named in ``labels`` (doc_id, toxic).
 
     Uses at most MOST_LABELLED of them. Null labels are ignored; of contradicting labels the
-    toxic one counts. Without examples of both classes all weights are 0.
+    toxic one counts. Without examples of both classes all weights are 0. The classifier uses the
+    ``most_features`` features that tell the classes apart best, the label model ``most_voters``.
     """
     named = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED))
@@ -131,22 +147,22 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     rate_toxic, rate_clean = toxic / totals[1], clean / totals[0]
     pooled = (toxic + clean) / (totals[0] + totals[1])
     tell = (rate_toxic - rate_clean) / np.sqrt(pooled * (1 - pooled) * (1 / totals[1] + 1 / totals[0]) + 1e-9)
-    best = feature[np.argsort(-np.abs(tell), kind="stable")[:FEATURES]]
+    best = feature[np.argsort(-np.abs(tell), kind="stable")[:most_features]]
     marks = (tell > 4) & (toxic > 4 * clean)
-    voters = feature[marks][np.argsort(-tell[marks], kind="stable")[:VOTERS]]
+    voters = feature[marks][np.argsort(-tell[marks], kind="stable")[:most_voters]]
     wanted = np.zeros(1 << FEATURE_BITS, bool)
     wanted[best] = wanted[voters] = True
-    held = sample.mapInArrow(_chosen(wanted), "toxic int, features array<int>").toPandas()
+    held = sample.mapInArrow(_chosen(wanted), "toxic int, features array<int>").select("features").toArrow().column("features")
     sample.unpersist()
-    row = np.repeat(np.arange(len(held)), held.features.map(len))
-    column = np.concatenate([*held.features.to_numpy(), np.zeros(0, np.int64)]).astype(np.int64)
+    n = len(held)
+    row = np.repeat(np.arange(n), pc.list_value_length(held).to_numpy())
+    column = pc.list_flatten(held).to_numpy().astype(np.int64)
     seat = np.full(1 << FEATURE_BITS, -1)
     seat[voters] = np.arange(len(voters))
-    votes = np.zeros((len(held), max(1, len(voters))), np.float32)
     fired = seat[column] >= 0
-    votes[row[fired], seat[column[fired]]] = 1
+    target = label_model(row[fired], seat[column[fired]], n, max(1, len(voters)))
     own = np.flatnonzero(wanted)
-    fitted, bias = fit_linear(row, np.searchsorted(own, column), label_model(votes), len(own))
+    fitted, bias = fit_linear(row, np.searchsorted(own, column), target, len(own))
     weights[own] = fitted
     return weights, bias
 
