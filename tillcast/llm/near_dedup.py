@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.chunks import mix, stretches
@@ -27,6 +27,7 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 32
 #: The lowest bit of so many values is compared first, while candidates are being joined.
 BITS = 128
+PARITY_BITS = 1024
 MISS = 1e-7
 
 _rng = np.random.default_rng(7)
@@ -85,14 +86,24 @@ def _signed(width: int):
     return run
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of PARITY_BITS buckets, one bit that says whether it holds an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    held = np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    return np.packbits(held.astype(np.uint8)).view(np.int64)
+
+
 def _listed(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), width)]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             values = pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.ListArray.from_arrays(ends, values)],
-                                             ["set_key", "shingles"])
+            parity = pa.array([parities(s) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.ListArray.from_arrays(ends, values), parity],
+                                             ["set_key", "shingles", "parity"])
     return run
 
 
@@ -146,17 +157,29 @@ def _both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose shingle sets have ``percent`` of their union in common."""
-    likely = materialize(_both(pairs, classes, "signature").mapInArrow(
-        _plausible(percent / 100), "a long, b long"), "likely-pairs")
-    ends = likely.select(F.col("a").alias("set_key")).union(likely.select("b")).distinct()
-    holders = classes.join(ends, "set_key").select("set_key", F.col("doc_id").alias("_id"),
+def _full_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The shingles of every class in ``keys``, from the text of its first document."""
+    holders = classes.join(keys, "set_key").select("set_key", F.col("doc_id").alias("_id"),
                                                    F.col("text_key").alias("_key"))
     texts = (docs.join(holders, docs["doc_id"].eqNullSafe(holders["_id"]) & (F.col("text_key") == F.col("_key")))
              .select("set_key", "text"))
-    sets = materialize(texts.mapInArrow(_listed(width), "set_key long, shingles array<long>")
+    return materialize(texts.mapInArrow(_listed(width), "set_key long, shingles array<long>, parity array<long>")
                        .dropDuplicates(["set_key"]), "shingle-sets")
+
+
+def fewest_different(x: str, y: str) -> Column:
+    """A lower bound on the shingles that only one of two sets has, from their parities."""
+    return sum(F.bit_count(F.get(F.col(f"{x}.parity"), F.lit(k)).bitwiseXOR(F.get(F.col(f"{y}.parity"), F.lit(k))))
+               for k in range(PARITY_BITS // 64))
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int,
+               sets: DataFrame | None = None) -> DataFrame:
+    """The pairs whose shingle sets have ``percent`` of their union in common."""
+    likely = materialize(_both(pairs, classes, "signature").mapInArrow(
+        _plausible(percent / 100), "a long, b long"), "likely-pairs")
+    if sets is None:
+        sets = _full_sets(likely.select(F.col("a").alias("set_key")).union(likely.select("b")).distinct(), classes, docs, width)
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - shared
     return _both(likely, sets, "shingles").where(shared * 100 >= union * percent).select("a", "b")
@@ -174,7 +197,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Within a band, every class is first compared with the one that shares its bands with most
     others. In a large group of near copies that is the text they were made from, so few
     comparisons join the group. Only classes that remain apart from the band's
-    largest component are then compared with all others of the band.
+    largest component are then compared with all others of the band. Most of these pairs end at
+    once, where the parities of two sets already show too many different shingles.
     """
     docs = docs.select("doc_id", filled("text").alias("text")).withColumn("text_key", F.xxhash64("text"))
     signed = materialize(docs.mapInArrow(
@@ -199,16 +223,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .select("band", "set_key", F.coalesce("component", "set_key").alias("component")))
     largest = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
                .agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1"))
-    open_bands = materialize(placed.join(largest, "band").join(
-        classes.select("set_key", "n_shingles", "bits_0", "bits_1"), "set_key"), "open-bands")
+    open_bands = materialize(placed.join(largest, "band"), "open-bands")
+    sets = _full_sets(open_bands.select("set_key").distinct(), classes, docs, width)
+    open_bands = materialize(open_bands.join(classes.select("set_key", "n_shingles", "bits_0", "bits_1"), "set_key")
+                             .join(sets.select("set_key", "parity"), "set_key"), "comparable-bands")
     x, y = open_bands.where("component != largest").alias("x"), open_bands.alias("y")
     differ = sum(F.bit_count(F.col(f"x.bits_{k}").bitwiseXOR(F.col(f"y.bits_{k}"))) for k in (0, 1))
     apart = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
                     & (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent)
                     & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent)
+                    & (fewest_different("x", "y") * (100 + percent)
+                       <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent))
                     & (differ <= most_different(percent / 100)))
              .select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct())
-    groups = components(links.unionByName(_confirmed(apart, classes, docs, width, percent)))
+    groups = components(links.unionByName(_confirmed(apart, classes, docs, width, percent, sets)))
 
     of_class = classes.join(groups, F.col("set_key") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "set_key").alias("component"), F.col("doc_id").alias("class_id"))
