@@ -2,8 +2,8 @@
 
 An exact set-similarity join over the word sets of lines. Words are ordered from rare to
 frequent; two sets of similarity t can only match if their rarest few words (the prefix)
-share one, their sizes are close, and enough words remain after the shared one. A parity
-bitmap bounds the number of differing words. What passes these filters is compared in full.
+share one, their sizes are close, and enough words remain after the shared one. Parity
+bitmaps bound the number of differing words. What passes these filters is compared in full.
 
 Lines are never shuffled as text, except those of candidate pairs: a set travels as its
 prefix, and the texts of candidates are looked up in the documents again.
@@ -11,7 +11,10 @@ prefix, and the texts of candidates are looked up in the documents again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.text import filled
@@ -21,6 +24,11 @@ from tillcast.session import materialize
 RARITY_BITS = 17
 #: Wanted lines are marked in one byte for each of 2 to this power hash buckets.
 WANTED_BITS = 20
+#: Parity bitmaps of 64 bits each. Sets of under ``WIDE_SIZE`` words need only the first one.
+PARITIES = ("parity0", "parity1", "parity2", "parity3")
+WIDE_SIZE = 48
+#: Prefix words are shuffled in this many parts, one after the other, to use less disk at once.
+PARTS = 4
 
 
 def bucket_of(key: Column, bits: int) -> Column:
@@ -76,7 +84,7 @@ def placed_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_sets(docs: DataFrame, rarity: bytes, percent: int) -> DataFrame:
-    """One row per line that is not blank: place, size, parity bitmap and prefix.
+    """One row per line that is not blank: place, size, parity bitmaps and prefix.
 
     A word's number starts with its frequency class, so sorted numbers are ordered by rarity.
     The lines of a document are filtered before they become rows: a filter on the rows
@@ -95,16 +103,25 @@ def line_sets(docs: DataFrame, rarity: bytes, percent: int) -> DataFrame:
     rows = (docs.select("doc_id", F.xxhash64(text).alias("text_key"),
                         F.explode(F.filter(lines, lambda line: F.size(line["tokens"]) > 0)).alias("line"))
             .select(F.struct("doc_id", "text_key", "line.line_no").alias("place"), "line.tokens"))
-    parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
+
+    def parity(tokens: Column) -> Column:
+        return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
+
+    def part(i: int) -> Column:
+        return F.filter("tokens", lambda t: F.shiftright(t, 6).bitwiseAND(len(PARITIES) - 1) == i)
+
+    wide = F.size("tokens") >= WIDE_SIZE
+    parities = [F.when(wide, parity(part(i))).otherwise(F.lit(0) if i else parity(F.col("tokens"))).alias(name)
+                for i, name in enumerate(PARITIES)]
     length = F.size("tokens") - F.ceil(F.size("tokens") * percent / 100) + 1
     return rows.select(F.xxhash64("tokens").alias("set_key"), "place", F.size("tokens").alias("size"),
-                       parity.alias("parity"), F.slice("tokens", F.lit(1), length.cast("int")).alias("prefix"))
+                       *parities, F.slice("tokens", F.lit(1), length.cast("int")).alias("prefix"))
 
 
 def distinct_sets(lines: DataFrame) -> DataFrame:
     """One row per different word set, that of its first place."""
-    return (lines.select("set_key", F.struct("place", "size", "parity", "prefix").alias("set"))
+    return (lines.select("set_key", F.struct("place", "size", *PARITIES, "prefix").alias("set"))
             .groupBy("set_key").agg(F.min("set").alias("set")).select("set_key", "set.*"))
 
 
@@ -112,11 +129,39 @@ def may_match(percent: int) -> Column:
     """The size, position and parity filters for rows a and b that share a prefix word."""
     total = F.col("a.size") + F.col("b.size")
     remaining = F.least(F.col("a.size") - F.col("a.rank"), F.col("b.size") - F.col("b.rank"))
-    different = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    changed = [F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}")) for p in PARITIES]
+    # Together, the bitmaps of a large set are the single bitmap of a small one.
+    different = (F.when(F.least("a.size", "b.size") >= WIDE_SIZE, reduce(Column.__add__, map(F.bit_count, changed)))
+                 .otherwise(F.bit_count(reduce(Column.bitwiseXOR, changed))))
     return ((F.col("b.size") * 100 >= F.col("a.size") * percent) & (F.col("a.size") * 100 >= F.col("b.size") * percent)
             & (remaining * (100 + percent) >= total * percent) & (different * (100 + percent) <= total * (100 - percent)))
 
 
+def with_first_holder(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a set and the first set that holds one of its prefix words, if they may match."""
+    held = F.struct("set_key", "size", "rank", *PARITIES)
+    first = F.first(held).over(Window.partitionBy("token").orderBy("doc_id", "set_key"))
+    return (prefixes.select(held.alias("a"), first.alias("b"))
+            .where((F.col("a.set_key") != F.col("b.set_key")) & may_match(percent))
+            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
+
+
+def with_every_holder(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that share a prefix word, are not both ``known`` and may match."""
+    # Both sides of the join are the same rows with the same columns, so they are shuffled once.
+    return (prefixes.alias("a").join(prefixes.alias("b"), (F.col("a.token") == F.col("b.token"))
+                                     & (F.col("a.set_key") < F.col("b.set_key"))
+                                     & ~(F.col("a.known") & F.col("b.known")) & may_match(percent))
+            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
+
+
+def in_parts(prefixes: DataFrame, pairs_of: Callable[[DataFrame, int], DataFrame], percent: int) -> DataFrame:
+    """The pairs of all prefix words, found for one part of the words after the other."""
+    return reduce(DataFrame.union, [
+        materialize(pairs_of(prefixes.where(F.pmod("token", F.lit(PARTS)) == part), percent).distinct(), "line-pairs-part")
+        for part in range(PARTS)])
+
+
 def later_of_similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The set_key of the later set of every pair (a, b) whose full word sets are similar enough."""
     pairs = materialize(pairs.distinct(), "line-pairs")
@@ -146,33 +191,24 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lose the same lines.
 
     Most lines of a large group of near copies resemble the group's first line, so every line
-    is compared with a line of the first document with its rarest words to begin with, and two lines that
-    are both known to be repeated are not compared again.
+    is compared with the first line that holds one of its rare words to begin with, and two lines
+    that are both known to be repeated are not compared again. So the pairs to compare grow with
+    the size of such a group, not with its square.
     """
     lines = materialize(line_sets(docs, rarity_table(docs), percent), "line-sets")
     sets = materialize(distinct_sets(lines), "different-line-sets")
 
     # One word more or less already makes the smallest sets too different: only equal ones match.
     comparable = sets.where(F.col("size") * 100 >= (F.col("size") + 1) * percent)
-    rarest = comparable.select("place.doc_id", "set_key", "size", "parity", F.posexplode(F.slice("prefix", 1, 2)).alias("rank", "token"))
-    holders = (rarest.groupBy("token").agg(F.min(F.struct("doc_id", "set_key", "rank", "size", "parity")).alias("h"),
-                                             F.count(F.lit(1)).alias("n"))
-               .where("n > 1").select("token", "h.*"))
-    stars = (rarest.alias("a").join(holders.alias("b"), (F.col("a.token") == F.col("b.token"))
-                                    & (F.col("a.set_key") != F.col("b.set_key")) & may_match(percent))
-             .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
-    known = materialize(later_of_similar(stars, sets, docs, percent), "near-first-lines").withColumn("known", F.lit(True))
-
-    # Both sides of the join are the same rows with the same columns, so they are shuffled once.
-    prefixes = (comparable.join(known, "set_key", "left")
-                .select("set_key", "size", "parity", F.coalesce("known", F.lit(False)).alias("known"),
-                        F.posexplode("prefix").alias("rank", "token")))
-    pairs = (prefixes.alias("a").join(prefixes.alias("b"), (F.col("a.token") == F.col("b.token"))
-                                      & (F.col("a.set_key") < F.col("b.set_key"))
-                                      & ~(F.col("a.known") & F.col("b.known")) & may_match(percent))
-             .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
-    near = (known.select("set_key").union(later_of_similar(pairs, sets, docs, percent)).distinct()
-            .withColumn("near", F.lit(True)))
+    columns = ("set_key", "size", *PARITIES)
+    held = comparable.select("place.doc_id", *columns, F.posexplode("prefix").alias("rank", "token"))
+    known = materialize(later_of_similar(in_parts(held, with_first_holder, percent), sets, docs, percent), "near-first-lines")
+
+    marked = materialize(comparable.join(known.withColumn("known", F.lit(True)), "set_key", "left")
+                         .select(*columns, F.coalesce("known", F.lit(False)).alias("known"), "prefix"), "marked-line-sets")
+    held = marked.select(*columns, "known", F.posexplode("prefix").alias("rank", "token"))
+    others = materialize(later_of_similar(in_parts(held, with_every_holder, percent), sets, docs, percent), "near-other-lines")
+    near = known.union(others).distinct().withColumn("near", F.lit(True))
 
     firsts = sets.select("set_key", F.col("place").alias("first_place")).join(near, "set_key", "left")
     return (lines.select("set_key", "place").join(firsts, "set_key")
