@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +23,10 @@ from tillcast.session import materialize
 
 #: Word frequencies are kept as one byte for each of 2 to this power hash buckets.
 RARITY_BITS = 17
-#: Wanted lines are marked in one byte for each of 2 to this power hash buckets.
+#: Wanted lines are marked in one bit for each of 2 to this power hash buckets.
 WANTED_BITS = 20
+#: Bits in use of each byte of that table: a larger byte would not be a character of its own.
+MARKS = 7
 #: Parity bitmaps of 64 bits each. Sets of under ``WIDE_SIZE`` words need only the first one.
 PARITIES = ("parity0", "parity1", "parity2", "parity3")
 WIDE_SIZE = 48
@@ -35,16 +38,29 @@ def bucket_of(key: Column, bits: int) -> Column:
     return key.bitwiseAND((1 << bits) - 1).cast("int")
 
 
-def byte_table(values: DataFrame, bits: int) -> bytes:
-    """The rows (bucket, value from 1 to 127) as a table of fixed size, 0 where a bucket has none."""
-    table = bytearray(1 << bits)
-    for bucket, value in values.collect():
-        table[bucket] = value
-    return bytes(table)
+def byte_table(values: DataFrame, size: int) -> bytes:
+    """The rows (place, value from 1 to 127) as a table of fixed size, 0 where a place has none."""
+    table = np.zeros(size, np.uint8)
+    places, found = values.toArrow().columns
+    table[places.to_numpy()] = found.to_numpy()
+    return table.tobytes()
 
 
-def looked_up(table: bytes, bucket: Column) -> Column:
-    return F.ascii(F.substring(F.lit(table), bucket + 1, F.lit(1)))
+def mark_of(bucket: Column) -> tuple[Column, Column]:
+    """The byte that holds the mark of a bucket, and the mark itself."""
+    return (F.floor(bucket / MARKS).cast("int"),
+            F.call_function("shiftleft", F.lit(1), F.pmod(bucket, F.lit(MARKS))))
+
+
+def marked_buckets(buckets: DataFrame) -> bytes:
+    """A table of fixed size with a mark for every value of the column ``bucket``."""
+    place, mark = mark_of(F.col("bucket"))
+    return byte_table(buckets.groupBy(place.alias("place")).agg(F.bit_or(mark).alias("marks")), (1 << WANTED_BITS) // MARKS + 1)
+
+
+def is_marked(table: bytes, bucket: Column) -> Column:
+    place, mark = mark_of(bucket)
+    return F.ascii(F.substring(F.lit(table), place + 1, F.lit(1))).bitwiseAND(mark) != 0
 
 
 def plain(text: Column) -> Column:
@@ -68,7 +84,7 @@ def rarity_table(docs: DataFrame) -> bytes:
     counted = (docs.select(F.explode(F.split(text, " ")).alias("word")).where("word != ''")
                .groupBy(bucket_of(F.xxhash64("word"), RARITY_BITS).alias("bucket"))
                .agg((1 + F.floor(1.9 * F.log2(F.count(F.lit(1))))).cast("int").alias("level")))
-    return byte_table(counted, RARITY_BITS)
+    return byte_table(counted, 1 << RARITY_BITS)
 
 
 def word_set(line: Column) -> Column:
@@ -168,8 +184,8 @@ def later_of_similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent
     keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     wanted = materialize(keys.join(sets.select("set_key", "place"), "set_key"), "wanted-lines")
     bucket = bucket_of(F.xxhash64("place"), WANTED_BITS)
-    marks = byte_table(wanted.select(bucket.alias("bucket"), F.lit(1)).distinct(), WANTED_BITS)
-    texts = (placed_lines(docs).where(looked_up(marks, bucket) == 1).join(wanted, "place")
+    marks = marked_buckets(wanted.select(bucket.alias("bucket")))
+    texts = (placed_lines(docs).where(is_marked(marks, bucket)).join(wanted, "place")
              .select("set_key", "place", "line").dropDuplicates(["set_key"]))
     texts = materialize(texts.select("set_key", "place", word_set(plain(F.col("line"))).alias("words")), "candidate-lines")
     for end in ("a", "b"):

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "tillcast",
@@ -91,6 +92,24 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+@contextlib.contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query in this block as soon as the query ends.
+
+    Otherwise they stay until the JVM of the Spark driver happens to collect the query's plan, so a
+    job of many steps would hold the shuffles of all its steps on disk at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -101,5 +120,6 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     for paths in _temporary[-1:]:
         paths.append(path)
-    df.write.mode("errorifexists").parquet(path)
+    with shuffle_files_removed(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
