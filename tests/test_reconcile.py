@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillcast.operators.evaluate import forecast_errors
 from tillcast.operators.reconcile import ReconciliationError, count_sweeps, reconcile, solve
 
 D1, D2, D3 = dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 3)
@@ -160,3 +161,12 @@ def test_days_leave_the_loop_when_they_are_solved(spark):
     solved = solve(base.unionByName(easy), nodes)
     assert sorted(map(tuple, count_sweeps(solved).collect())) == [(D1, 3, 2, 3), (D2, 1, 0, 3)]
     assert solved.count() == 12 and solved.where("y_rec < 0").count() == 0
+
+
+def test_forecasts_are_not_broadcast(spark):
+    # Few different values make the stored forecasts look small; the driver must not collect them for a join all the same.
+    forecasts = _base(spark, {D1: [20, 12, 5, 6, 4, 7], D2: [10, 2, 9, 5, 4, 7]})
+    solved = solve(forecasts, _nodes(spark, PARENTS), nonnegative=False)
+    errors = forecast_errors(solved, solved.select("unique_id", "depth", "ds", F.col("y_hat").alias("y")), ())
+    assert "BroadcastHashJoin" not in errors._jdf.queryExecution().executedPlan().toString()
+    assert errors.count() == len(IDS)

@@ -32,9 +32,12 @@ def origin_forecasts(series: DataFrame, nodes: DataFrame, origins: list, horizon
 
 
 def forecast_errors(forecasts: DataFrame, series: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """Mean absolute and root mean squared errors of base and reconciled forecasts."""
+    """Mean absolute and root mean squared errors of base and reconciled forecasts.
+
+    A merge join, since stored forecasts take far more memory than their files suggest.
+    """
     actual = series.select("unique_id", "depth", "ds", "y")
-    joined = forecasts.join(actual, ["unique_id", "ds"])
+    joined = forecasts.join(actual.hint("merge"), ["unique_id", "ds"])
     e_base = F.col("y") - F.col("y_hat")
     e_rec = F.col("y") - F.col("y_rec")
     return joined.groupBy("unique_id", *by).agg(

@@ -74,7 +74,9 @@ def _input(forecasts: DataFrame, nodes: DataFrame, by: list[str]) -> tuple[DataF
 def _sweep(state: DataFrame, depth_max: int, by: list[str]) -> DataFrame:
     """One exact pass up and down: the rows of ``state`` with ``x``, the reconciled value.
 
-    Leaves may lie at any depth; pinned ones are held at 0.
+    Leaves may lie at any depth; pinned ones are held at 0. The joins are merge joins: repeated
+    ids and forecasts compress so well in a stored table that Spark would take it for small and
+    collect all its rows in the driver for a broadcast.
     """
     kept = ["unique_id", "parent_id", "depth", *by, "y_hat", "leaf", "pinned"]
     free = F.when(F.col("pinned"), 0.0)
@@ -88,7 +90,7 @@ def _sweep(state: DataFrame, depth_max: int, by: list[str]) -> DataFrame:
         sums = (up[d + 1].groupBy(F.col("parent_id").alias("unique_id"), *by)
                 .agg(F.sum("z").alias("zsum"), F.sum("v").alias("vsum")))
         inner_z = (F.col("vsum") * F.col("y_hat") + F.col("zsum")) / (F.col("vsum") + 1.0)
-        up[d] = level.join(sums, ["unique_id", *by], "left").select(
+        up[d] = level.join(sums.hint("merge"), ["unique_id", *by], "left").select(
             *kept, F.when(F.col("leaf"), free.otherwise(F.col("y_hat"))).otherwise(inner_z).alias("z"),
             F.when(F.col("leaf"), free.otherwise(1.0)).otherwise(F.col("vsum") / (F.col("vsum") + 1.0)).alias("v"), "zsum", "vsum")
     down = [up[0].withColumn("x", F.col("z"))]
@@ -97,7 +99,7 @@ def _sweep(state: DataFrame, depth_max: int, by: list[str]) -> DataFrame:
                                  F.col("x").alias("px"), F.col("zsum").alias("pzsum"), F.col("vsum").alias("pvsum"))
         x = F.when(F.col("pvsum") == 0.0, F.lit(0.0)).otherwise(
             F.col("z") + F.col("v") / F.col("pvsum") * (F.col("px") - F.col("pzsum")))
-        down.append(up[d].join(parent, ["parent_id", *by]).withColumn("x", x))
+        down.append(up[d].join(parent.hint("merge"), ["parent_id", *by]).withColumn("x", x))
     return reduce(DataFrame.unionByName, [level.select(*kept, "x") for level in down])
 
 
