@@ -180,6 +180,13 @@ def test_stages_never_take_old_results_for_new_input(spark, sf0001, tmp_path):
         prepare(read_sales(spark, str(tmp_path)), work, 3, "at_least")
 
 
+def test_a_large_tree_is_fitted_in_few_batches():
+    assert train.batch_count(1000, cores=8) == 1
+    assert train.batch_count(10_000, cores=12) == 5
+    assert train.batch_count(400_000, cores=12) == train.batch_count(4_000_000, cores=12) == train.MOST_BATCHES
+    assert train.batch_count(10, cores=8, batch_nodes=3) == 4
+
+
 def test_a_stopped_fit_goes_on_and_new_data_refits_changed_nodes_only(spark, sf0001, monkeypatch):
     panel = prepare(read_sales(spark, sf0001), _work(), COMPLETE_MONTHS)
     fitted, fit_models = [], train.fit_models

@@ -17,8 +17,10 @@ from tillcast.sources.storage import (input_identity, is_complete, join_path, ma
 DEFAULT_LEVELS = ("total", "shop_id", "item_id")
 FIXED_LEVEL_ALPHAS = {0: 0.1, 1: 0.2, 2: 0.3}
 SEASON_GAMMA = 0.05
-# Nodes per core whose models are fitted and stored together; a stopped fit loses at most one such batch.
+# Models are fitted and stored in batches, of which a stopped fit loses at most one. Every batch reads all node
+# values, so there are only so many of them however large the tree is; a small tree has batches of 200 nodes per core.
 BATCH_NODES_PER_CORE = 200
+MOST_BATCHES = 8
 
 __all__ = ["train_bundle_tables", "load_bundle", "fit_models", "Bundle"]
 
@@ -44,6 +46,13 @@ def fit_models(series: DataFrame, fit: str = "auto", season_length: int = 30,
     raise ValueError(f"fit must be 'auto', 'level', 'season' or 'backtest', not {fit!r}")
 
 
+def batch_count(nodes: int, cores: int, batch_nodes: int | None = None) -> int:
+    """In how many batches to fit ``nodes`` models; ``batch_nodes`` fixes the size of a batch."""
+    if batch_nodes:
+        return math.ceil(nodes / batch_nodes)
+    return min(math.ceil(nodes / (BATCH_NODES_PER_CORE * cores)), MOST_BATCHES)
+
+
 def fit_missing(series: DataFrame, path: str, old_models: DataFrame | None = None, batch_nodes: int | None = None, **fit) -> None:
     """Bring the models stored under ``path`` up to ``series``, fitting only what is missing.
 
@@ -58,7 +67,7 @@ def fit_missing(series: DataFrame, path: str, old_models: DataFrame | None = Non
         write_table(old_models.join(nodes.select("unique_id", "series_digest"), ["unique_id", "series_digest"], "left_semi"), kept)
     stored = load_models(spark, path).select("unique_id") if path_exists(spark, path) else None
     missing = nodes if stored is None else materialize(nodes.join(stored, "unique_id", "left_anti"), "nodes-to-fit")
-    batches = math.ceil(missing.count() / (batch_nodes or BATCH_NODES_PER_CORE * spark.sparkContext.defaultParallelism))
+    batches = batch_count(missing.count(), spark.sparkContext.defaultParallelism, batch_nodes)
     for b in range(batches):
         part = missing.where(F.pmod(F.xxhash64("unique_id"), F.lit(batches)) == b) if batches > 1 else missing
         # Numbered on from what earlier calls stored.
