@@ -145,6 +145,15 @@ def test_auto_fit_equals_its_recursion_and_beats_the_grid(spark, form):
         assert model.aicc <= _recursion(y, type("Model", (), {"model": form, "alpha": alpha}), start)[1] + 1e-9
 
 
+def test_auto_fit_runs_over_batches_of_series(spark):
+    rng = np.random.default_rng(5)
+    rows = [20 + 3 * np.sin(2 * np.pi * np.arange(n) / 30) + rng.random(n) for n in (61, 300, 12, 95)]
+    together, alone = _auto(spark, rows), [_auto(spark, [row])[0] for row in rows]
+    assert [m.asDict() | {"unique_id": ""} for m in together] == [m.asDict() | {"unique_id": ""} for m in alone]
+    series = spark.createDataFrame([("n", 0, D0, 1.0)], "unique_id string, depth int, ds date, y double")
+    assert "ArrowEvalPython" in ets_auto.fit_auto(series)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_auto_fit_chooses_among_the_named_forms(spark, sf0001):
     models = jobs.fit_ets_restricted_search(spark, sf0001).collect()
     assert models and {m.model for m in models} <= set(jobs.RESTRICTED_FORMS)

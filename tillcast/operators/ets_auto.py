@@ -1,4 +1,4 @@
-"""Automatic exponential-smoothing selection, as Spark folds over each node's series.
+"""Automatic exponential-smoothing selection for every node's series.
 
 A form is error {A, M} x trend {N, A, Ad} x season {N, A, M}; additive error with a
 multiplicative season is left out as unstable, which leaves 15 forms. Multiplicative
@@ -12,8 +12,9 @@ series spans two full seasons. The choice takes two steps:
 
 Ties go to fewer parameters, then to the form name, so a fit never depends on chance.
 
-A node is one row with its values as an array. All of its candidates are folded and compared
-within that row, in the JVM, so nodes spread over the cluster and only series are shuffled.
+A node is one row with its values as an array, so nodes spread over the cluster and only series are
+shuffled. Spark builds a row's candidates and compares them; the smoothing recursion between the two
+runs over Arrow batches, one day at a time for all candidates of all nodes in a batch.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +48,7 @@ SSE_FLOOR = 1e-10
 # The number of first values whose mean starts the level.
 HEAD = 10
 
-_POINT = "struct<alpha:double,beta:double,gamma:double,phi:double>"
+_STATE = "array<struct<l:double,b:double,sse:double,rel:double,logs:double,s:array<double>>>"
 
 
 def _parse(form: str) -> tuple[str, str, str]:
@@ -54,90 +57,134 @@ def _parse(form: str) -> tuple[str, str, str]:
     return tuple(form.split(","))
 
 
-def _point(alpha, beta_share="0D", gamma_share="0D", phi="1D") -> str:
-    return (f"named_struct('alpha', {alpha}, 'beta', ({alpha}) * {beta_share}, "
+def _point(trend, alpha, beta_share="0D", gamma_share="0D", phi="1D") -> str:
+    return (f"named_struct('trend', '{trend}', 'alpha', {alpha}, 'beta', ({alpha}) * {beta_share}, "
             f"'gamma', (1 - ({alpha})) * {gamma_share}, 'phi', {phi})")
 
 
-def _grid(trend: str) -> str:
-    return f"array({', '.join(_point(f'{a}D', f'{b}D', phi=f'{p}D') for a, b, p in itertools.product(*GRID[trend]))})"
+def _grid(trend: str) -> list[str]:
+    return [_point(trend, f"{a}D", f"{b}D", phi=f"{p}D") for a, b, p in itertools.product(*GRID[trend])]
 
 
-def _around_best(trend: str, season: str) -> str:
+def _around_best(trend: str, season: str) -> list[str]:
     """The best point again and points near it, within the bounds of every weight."""
     a, phi = "best.alpha", "best.phi"
     share = "best.beta / best.alpha"
     alphas = [a, f"{a} * 0.6", f"{a} + 0.12 * (1 - {a})"]
     if season != "N":
-        return f"array({', '.join(_point(x, f'({share})', f'{g}D', phi) for x in alphas for g in GAMMA_SHARES)})"
-    points = [_point(x, f"({share})", phi=phi) for x in [*alphas, f"{a} * 0.8", f"{a} + 0.25 * (1 - {a})"]]
+        return [_point(trend, x, f"({share})", f"{g}D", phi) for x in alphas for g in GAMMA_SHARES]
+    points = [_point(trend, x, f"({share})", phi=phi) for x in [*alphas, f"{a} * 0.8", f"{a} + 0.25 * (1 - {a})"]]
     if trend != "N":
-        points += [_point(a, f"({share} * 0.4)", phi=phi), _point(a, f"({share} + 0.25 * (1 - {share}))", phi=phi)]
+        points += [_point(trend, a, f"({share} * 0.4)", phi=phi),
+                   _point(trend, a, f"({share} + 0.25 * (1 - {share}))", phi=phi)]
     if trend == "Ad":
-        points += [_point(a, f"({share})", phi=f"{p}D") for p in (PHI_BOUNDS[0], 0.85, 0.95, PHI_BOUNDS[1])]
-    return f"array({', '.join(points)})"
+        points += [_point(trend, a, f"({share})", phi=f"{p}D") for p in (PHI_BOUNDS[0], 0.85, 0.95, PHI_BOUNDS[1])]
+    return points
 
 
-def _folded(points: str, trend: str, season: str, m: int, errors: Sequence[str], learning: bool) -> str:
-    """SQL for the fitted candidates of one trend and season at all ``points``, per kind of error.
+def _smoother(season: str):
+    """An Arrow function that runs the recursion of every point over its row's values.
 
-    Both kinds of error share their recursion; they differ only in how the misses are judged.
-    Without ``learning`` the average season is taken out of the values first.
+    It takes values, points with the ``level``, ``slope`` and ``logs`` to start from, and the season's
+    first states, and returns the points' last states with the sums that both kinds of error are
+    judged by. With ``season`` 'N' there is no season that learns. A division by zero makes NaN.
     """
-    ring = learning and season != "N"
-    values = "ys" if season == "N" or ring else {"A": "without_added", "M": "without_factors"}[season]
-    base = "st.l" if trend == "N" else "(st.l + p.phi * st.b)"
-    expected = {"A": f"({base} + st.s[0])", "M": f"({base} * st.s[0])"}[season] if ring else base
-    miss = f"(y - {expected})"
-    scaled = f"try_divide({miss}, st.s[0])" if ring and season == "M" else miss
-    parts = {"l": f"{base} + p.alpha * {scaled}"}
-    start = {"l": {"N": "level", "A": "level_added", "M": "level_factors"}[season]}
-    if trend != "N":
-        # The mean of the first values lies in their middle; the slope leads back to the day before them.
-        start["l"] += f" - slope * (least(n_obs, {HEAD}) + 1) / 2"
-        parts["b"], start["b"] = f"p.phi * st.b + p.beta * {scaled}", "slope"
-    if ring:
-        change = f"try_divide({miss}, {base})" if season == "M" else miss
-        parts["s"] = f"concat(slice(st.s, 2, {m - 1}), array(st.s[0] + p.gamma * {change}))"
-        start["s"] = {"A": "added", "M": "factors"}[season]
-    parts["sse"], start["sse"] = f"st.sse + {miss} * {miss}", "0D"
-    if "M" in errors:
-        relative = f"try_divide({miss}, {expected})"
-        parts["rel"], start["rel"] = f"st.rel + {relative} * {relative}", "0D"
-        parts["logs"], start["logs"] = f"st.logs + ln(abs({expected}))", "log_factors" if season == "M" and not ring else "0D"
-
-    def struct(fields):
-        return f"named_struct({', '.join(f'{k!r}, {v}' for k, v in fields.items())})"
-
-    size = 2 + (trend != "N") * 2 + (trend == "Ad") + (season != "N") * (1 + m) + 1
+    @F.arrow_udf(_STATE)
+    def smooth(values: pa.Array, points: pa.Array, first: pa.Array) -> pa.Array:
+        def sizes(lists):
+            return lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+        def numbers(array):
+            return array.to_numpy(zero_copy_only=False).astype(float)
+
+        def nonzero(x):
+            return np.where(x == 0, np.nan, x)
+
+        counts, length = sizes(points), sizes(values)
+        row = np.repeat(np.arange(len(counts)), counts)
+        # Longest series first, so that those which still go on are always the first ones.
+        order = np.argsort(-length[row], kind="stable")
+        row, ys, given = row[order], numbers(values.flatten()), points.flatten()
+        begin, length = (np.cumsum(length) - length)[row], length[row]
+        alpha, beta, gamma, phi, level, slope, logs = (
+            numbers(given.field(c))[order] for c in ("alpha", "beta", "gamma", "phi", "level", "slope", "logs"))
+        sse, rel = np.zeros(len(row)), np.zeros(len(row))
+        m = int(sizes(first).max(initial=0)) if season != "N" else 0
+        if m:
+            ring = numbers(first.flatten()).reshape(-1, m)[(np.cumsum(sizes(first) > 0) - 1)[row]].T.copy()
+        days = int(length.max(initial=0))
+        for t, k in enumerate(np.searchsorted(-length, -np.arange(days))):
+            y, base = ys[begin[:k] + t], level[:k] + phi[:k] * slope[:k]
+            s = ring[t % m, :k] if m else None
+            expected = base if not m else base + s if season == "A" else base * s
+            miss, some = y - expected, nonzero(expected)
+            scaled = miss / nonzero(s) if season == "M" else miss
+            if m:
+                ring[t % m, :k] = s + gamma[:k] * (miss / nonzero(base) if season == "M" else miss)
+            level[:k], slope[:k] = base + alpha[:k] * scaled, phi[:k] * slope[:k] + beta[:k] * scaled
+            sse[:k] += miss * miss
+            rel[:k] += (miss / some) ** 2
+            logs[:k] += np.log(np.abs(some))
+        back = np.argsort(order)
+        # The ring's head belongs to the day after the last one.
+        ahead = ring[(length + np.arange(m)[:, None]) % m, np.arange(len(row))].T[back] if m else np.empty((len(row), 0))
+        rings = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1) * m, pa.int32()), pa.array(ahead.ravel(), pa.float64()))
+        states = pa.StructArray.from_arrays([*(pa.array(x[back]) for x in (level, slope, sse, rel, logs)), rings],
+                                            ["l", "b", "sse", "rel", "logs", "s"])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), states)
+
+    return smooth
+
+
+def _started(points: str, level: str, logs: str = "0D") -> str:
+    """``points`` with the state that they start from."""
+    # The mean of the first values lies in their middle; the slope leads back to the day before them.
+    return (f"transform({points}, p -> named_struct('trend', p.trend, 'alpha', p.alpha, 'beta', p.beta, 'gamma', p.gamma, 'phi', p.phi, "
+            f"'level', CASE WHEN p.trend = 'N' THEN {level} ELSE {level} - slope * (least(n_obs, {HEAD}) + 1) / 2 END, "
+            f"'slope', CASE WHEN p.trend = 'N' THEN 0D ELSE slope END, 'logs', {logs}))")
+
+
+def _judged(season: str, forms: Sequence[str], m: int, learning: bool) -> str:
+    """SQL for the candidates of one season, each point once per kind of error, with their AICc."""
     judged = []
-    for error in errors:
+    for error in ERRORS:
+        form = f"concat('{error},', p.trend, ',{season}')"
+        known = f"{form} IN ({', '.join(map(repr, forms))})" + (" AND positive" if error == "M" else "")
         fit = f"n_obs * ln(greatest(st.{'sse' if error == 'A' else 'rel'}, {SSE_FLOOR}D))" + ("" if error == "A" else " + 2 * st.logs")
-        judged.append(struct({
-            "aicc": f"CASE WHEN n_obs > {size + 1} THEN coalesce({fit} + {2 * size} + {2 * size * (size + 1)} / (n_obs - {size + 1}D), "
-                    "double('inf')) ELSE double('inf') END",
-            "size": size, "form": f"'{error},{trend},{season}'",
-            **{c: f"p.{c}" for c in ("alpha", "beta", "gamma", "phi")},
-            "level": "st.l", "slope": "st.b" if trend != "N" else "0D",
-            "season": "st.s" if ring else "cast(null AS array<double>)"}))
-    return (f"flatten(transform({points}, p -> aggregate({values}, {struct(start)}, (st, y) -> {struct(parts)}, "
-            f"st -> array({', '.join(judged)}))))")
-
-
-def _best(forms: Sequence[str], m: int, refine: bool) -> str:
-    """SQL for the candidate with the lowest AICc, of all forms or of the form chosen before."""
-    found = []
-    for trend, season in itertools.product(TRENDS, SEASONS):
-        errors = [e for e in ERRORS if f"{e},{trend},{season}" in forms]
-        where = "true" if season == "N" else f"n_obs >= {2 * m}"
-        points = _grid(trend)
+        size = f"({3 + (season != 'N') * (1 + m)} + CASE p.trend WHEN 'N' THEN 0 WHEN 'A' THEN 2 ELSE 3 END)"
+        judged.append(f"""named_struct(
+            'aicc', CASE WHEN {known} AND n_obs > {size} + 1
+                THEN coalesce({fit} + 2 * {size} + 2 * {size} * ({size} + 1) / double(n_obs - {size} - 1), double('inf'))
+                ELSE double('inf') END,
+            'size', {size}, 'form', {form}, 'alpha', p.alpha, 'beta', p.beta, 'gamma', p.gamma, 'phi', p.phi,
+            'level', st.l, 'slope', st.b, 'season', {'st.s' if learning and season != 'N' else 'cast(null AS array<double>)'})""")
+    return f"flatten(zip_with(points_{season}, states_{season}, (p, st) -> array({', '.join(judged)})))"
+
+
+def _with_best(nodes: DataFrame, forms: Sequence[str], m: int, refine: bool) -> DataFrame:
+    """Add ``best``, the candidate with the lowest AICc, of all forms or near the one chosen before."""
+    points, values, states = {}, {}, {}
+    seasons = [s for s in SEASONS if any(f.endswith(s) for f in forms)]
+    for season in seasons:
+        level, logs = {"N": "level", "A": "level_added", "M": "level_factors"}[season], "0D"
         if refine:
-            where, points = f"best.form LIKE '_,{trend},{season}'", _around_best(trend, season)
-        for kinds, sign in (([e for e in errors if e == "A"], "NOT positive"), (errors, "positive")):
-            if kinds:
-                own = _folded(points, trend, season, m, kinds, refine)
-                found.append(f"CASE WHEN {where} AND {sign} THEN {own} ELSE array() END")
-    return f"array_min(concat({', '.join(found)}))"
+            near = [f"WHEN best.form LIKE '_,{t},{season}' THEN array({', '.join(_around_best(t, season))})" for t in TRENDS]
+            # A lambda names the candidate once; the optimizer would copy its whole expression to every place that names it.
+            found = f"transform(array(best), best -> CASE WHEN best.aicc < double('inf') THEN CASE {' '.join(near)} END END)[0]"
+            values[season] = "ys"
+        else:
+            trends = [t for t in TRENDS if any(f.endswith(f",{t},{season}") for f in forms)]
+            fits = "NOT constant" + ("" if season == "N" else f" AND n_obs >= {2 * m}") + (" AND positive" if season == "M" else "")
+            found = f"CASE WHEN {fits} THEN array({', '.join(p for t in trends for p in _grid(t))}) END"
+            values[season] = {"N": "ys", "A": "without_added", "M": "without_factors"}[season]
+            logs = "log_factors" if season == "M" else "0D"
+        points[season] = F.expr(_started(found, level, logs))
+        states[season] = {"N": "cast(null AS array<double>)", "A": "added", "M": "factors"}[season]
+    ready = nodes.withColumns({f"points_{s}": points[s] for s in seasons})
+    ready = ready.withColumns({f"states_{s}": _smoother(s if refine else "N")(
+        F.col(values[s]), F.col(f"points_{s}"), F.expr(states[s])) for s in seasons})
+    found = ", ".join(f"coalesce({_judged(s, forms, m, refine)}, array())" for s in seasons)
+    return ready.withColumn("best", F.expr(f"array_min(concat({found}))")).drop(*[f"{c}_{s}" for c in ("points", "states") for s in seasons])
 
 
 def _with_start(nodes: DataFrame, m: int) -> DataFrame:
@@ -177,8 +224,7 @@ def fit_auto(series: DataFrame, season_length: int = 30, forms: Sequence[str] =
     session, m = series.sparkSession, int(season_length)
     tasks = max(2 * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
     started = _with_start(ordered_values(series).repartition(tasks), m)
-    coarse = started.selectExpr("*", f"CASE WHEN NOT constant THEN {_best(forms, m, refine=False)} END AS best")
-    fine = coarse.selectExpr("* EXCEPT (best)", f"CASE WHEN best.aicc < double('inf') THEN {_best(forms, m, refine=True)} END AS best")
+    fine = _with_best(_with_best(started, forms, m, refine=False), forms, m, refine=True)
     # A refined season can fit worse than any bound allows; such a node keeps its last value.
     found = "best.aicc < double('inf')"
     values = {
