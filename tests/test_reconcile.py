@@ -167,6 +167,6 @@ def test_forecasts_are_not_broadcast(spark):
     # Few different values make the stored forecasts look small; the driver must not collect them for a join all the same.
     forecasts = _base(spark, {D1: [20, 12, 5, 6, 4, 7], D2: [10, 2, 9, 5, 4, 7]})
     solved = solve(forecasts, _nodes(spark, PARENTS), nonnegative=False)
-    errors = forecast_errors(solved, solved.select("unique_id", "depth", "ds", F.col("y_hat").alias("y")), ())
+    errors = forecast_errors(solved.select("unique_id", "ds", "y_hat", "y_rec"), solved.select("unique_id", "depth", "ds", F.col("y_hat").alias("y")), ())
     assert "BroadcastHashJoin" not in errors._jdf.queryExecution().executedPlan().toString()
     assert errors.count() == len(IDS)
