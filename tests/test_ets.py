@@ -154,6 +154,18 @@ def test_auto_fit_runs_over_batches_of_series(spark):
     assert "ArrowEvalPython" in ets_auto.fit_auto(series)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_auto_fit_gives_a_task_many_nodes(spark):
+    series = _series(spark, [1, 2, 4, 3]).selectExpr("explode(sequence(1, 40)) AS i", "*").selectExpr(
+        "concat(unique_id, i) AS unique_id", "depth", "ds", "y")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        assert ets_auto.fit_auto(series).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert ets_auto.task_count(400_000, 12) == 800
+
+
 def test_auto_fit_chooses_among_the_named_forms(spark, sf0001):
     models = jobs.fit_ets_restricted_search(spark, sf0001).collect()
     assert models and {m.model for m in models} <= set(jobs.RESTRICTED_FORMS)

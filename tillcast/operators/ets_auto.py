@@ -20,6 +20,7 @@ runs over Arrow batches, one day at a time for all candidates of all nodes in a
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.ets import MODEL_SCHEMA, ordered_values
+from tillcast.session import materialize
 
 ERRORS = ("A", "M")
 TRENDS = ("N", "A", "Ad")
@@ -47,6 +49,8 @@ PHI_BOUNDS = (0.8, 0.98)
 SSE_FLOOR = 1e-10
 # The number of first values whose mean starts the level.
 HEAD = 10
+# Every task walks through all days whatever its number of nodes, so it gets many of them; this many fit into its memory.
+NODES_PER_TASK = 500
 
 _STATE = "array<struct<l:double,b:double,sse:double,rel:double,logs:double,s:array<double>>>"
 
@@ -211,19 +215,23 @@ def _with_start(nodes: DataFrame, m: int) -> DataFrame:
                            "'t', s.t + ln(abs(factors[s.i]))), s -> s.t) AS log_factors")
 
 
+def task_count(nodes: int, cores: int) -> int:
+    """In how many tasks to fit ``nodes`` models: two for each core, or more so that none has too many nodes."""
+    return max(2 * cores, math.ceil(nodes / NODES_PER_TASK))
+
+
 def fit_auto(series: DataFrame, season_length: int = 30, forms: Sequence[str] = ALL_FORMS) -> DataFrame:
     """Select and fit a smoothing model for every node of ``series`` (unique_id, depth, ds, y).
 
     Returns the model table (``MODEL_SCHEMA``). A constant series, and one too short for any
-    form, gets a level-only model that forecasts its last value. The nodes are dealt out
-    evenly over twice the default parallelism, and more tasks where Spark is set to
-    more shuffle partitions.
+    form, gets a level-only model that forecasts its last value. The node values are stored
+    first, unless ``series`` has them already, and dealt out evenly over :func:`task_count` tasks.
     """
     for f in forms:
         _parse(f)
     session, m = series.sparkSession, int(season_length)
-    tasks = max(2 * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
-    started = _with_start(ordered_values(series).repartition(tasks), m)
+    nodes = series if "ys" in series.columns else materialize(ordered_values(series), "node-values")
+    started = _with_start(nodes.repartition(task_count(nodes.count(), session.sparkContext.defaultParallelism)), m)
     fine = _with_best(_with_best(started, forms, m, refine=False), forms, m, refine=True)
     # A refined season can fit worse than any bound allows; such a node keeps its last value.
     found = "best.aicc < double('inf')"
