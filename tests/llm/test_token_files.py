@@ -28,3 +28,13 @@ def test_units_give_the_ids_of_the_tokenizer(tokenizer_json, monkeypatch):
         assert lengths.tolist() == [len(w) for w in want]
         assert ids.tolist() == [i for w in want for i in w]
     assert len(encoder.number) == 500
+
+
+def test_plain_texts_are_cut_like_all_others(monkeypatch):
+    # Texts made up for the test.
+    plain = ["one two\nthree", "中文 字\né ü", " first", "last ", "\n", ""]
+    others = ["two  spaces", "tab\tand\xa0 wide", "nul\0 byte", "a\n\nb"]
+    want = [token_files.UNIT.findall(t) for t in plain + others]
+    assert [[u for u in token_files.text_units(t) if u] for t in plain + others] == want
+    monkeypatch.setattr(token_files, "UNIT", None)
+    assert [[u for u in token_files.text_units(t) if u] for t in plain] == want[:len(plain)]

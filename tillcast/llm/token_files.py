@@ -16,6 +16,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +29,21 @@ TOGETHER = 1_000_000
 UNIT = re.compile(r"\s*\S+|\s+")
 #: White space for Python, but not for tokenizers: texts with it are encoded as one unit.
 OTHER_SPACE = re.compile(r"[\x1c-\x1f]")
+#: Texts with none of these have single spaces and line ends alone, which need no pattern to be cut at.
+RUNS = ("  ", " \n", "\n ", "\n\n")
+RARE_ASCII = ("\0", *(c for c in map(chr, range(128)) if c.isspace() and c not in " \n"), *RUNS)
+RARE = (*RARE_ASCII, *(c for c in map(chr, range(128, 1 << 16)) if c.isspace()))
 KNOWN_UNITS = 500_000
 END_ID = 0
 
 
+def text_units(text: str) -> list[str]:
+    """The text cut before white space that follows another character; a unit may be empty."""
+    if not any(map(text.__contains__, RARE_ASCII if text.isascii() else RARE)):
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+    return [text] if OTHER_SPACE.search(text) else UNIT.findall(text)
+
+
 class UnitEncoder:
     """A tokenizer that encodes each different unit of text once and remembers its ids.
 
@@ -52,7 +64,7 @@ class UnitEncoder:
         """The ids of all texts in a row, each text ended by ``end_id``, and how many each has."""
         known, units, per_text = len(self.number), [], []
         for text in texts:
-            found = [text] if OTHER_SPACE.search(text) else UNIT.findall(text)
+            found = text_units(text)
             per_text.append(len(found) + 1)
             units += map(self.number.__getitem__, found)
             units.append(-1)
@@ -87,8 +99,8 @@ def _encoded(tokenizer_json: str, end_id: int):
         for batch in batches:
             texts = batch.column("text")
             first, size = 0, 0
-            for i in range(len(batch)):
-                size += len(texts[i].as_py())
+            for i, length in enumerate(pc.utf8_length(texts).to_pylist()):
+                size += length
                 if size >= TOGETHER or i + 1 == len(batch):
                     some = slice(first, i + 1)
                     ids, n = encoder.encode(texts[some].to_pylist(), end_id)
