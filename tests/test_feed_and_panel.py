@@ -191,3 +191,20 @@ def test_shops_with_several_ids_share_one_history(spark, sf001, odd):
     names = [(1, " "), (2, ""), (3, "A  b"), (4, "a B "), (5, "c")]
     shops = spark.createDataFrame([(i, n, None, None) for i, n in names], SHOP_SCHEMA)
     assert sorted(map(tuple, profile.main_shop_ids(shops).collect())) == [(3, 3), (4, 3)]
+
+
+def test_a_checked_feed_is_not_parsed_again(spark):
+    checked = spark.createDataFrame([], validate.classify_sales(spark.createDataFrame([], SALES_SCHEMA)).drop("reason").schema)
+    plan = validate.distinct_valid_sales(checked)._jdf.queryExecution().analyzed().toString()
+    assert "RLIKE" not in plan and "ds" in plan
+
+
+def test_days_are_those_of_the_calendar(spark):
+    texts = spark.sql("""SELECT concat_ws('.', d, m, y) AS date FROM (SELECT explode(sequence(0, 32)) AS d), (SELECT explode(sequence(0, 13)) AS m),
+                         (SELECT explode(array('1582', '1900', '2000', '2014', '2016')) AS y)""")
+    for text, day in [tuple(r) for r in texts.select("date", prep.parse_day_month_year("date")).collect()]:
+        d, m, y = map(int, text.split("."))
+        try:
+            assert day == dt.date(y, m, d), text
+        except ValueError:
+            assert day is None, text

@@ -88,7 +88,9 @@ def distinct_valid_sales(sales: DataFrame) -> DataFrame:
     """Valid rows with replays collapsed, with the parsed day ``ds``.
 
     Without arrival times a replay can't be told from a second receipt, so every valid row stays.
+    Rows that already have ``ds`` come from a checked feed and are not checked again.
     """
+    checked = "ds" in sales.columns
     if "received_at" not in sales.columns:
-        return classify_sales(sales).where("reason is null").drop("reason", "unreadable")
-    return drop_replays(valid_sales(sales, with_day=True))
+        return sales if checked else classify_sales(sales).where("reason is null").drop("reason", "unreadable")
+    return drop_replays(sales if checked else valid_sales(sales, with_day=True))

@@ -75,7 +75,7 @@ def prepare(sales: DataFrame, work_dir: str, n_periods: int = 34, mode: str = "e
         write_checked_feed(sales, checked)
     if not is_complete(spark, panel_path):
         with temporary_tables(spark):
-            clean = read_clean(spark, checked).drop("ds")
+            clean = read_clean(spark, checked)
             write_table(prep.whole_chain_panel(clean, n_periods, mode) if keep_rest
                         else prep.prepare_panel(clean, n_periods, mode, same_shops=same_shops), panel_path)
     return read_panel(spark, panel_path)
