@@ -298,3 +298,18 @@ def test_backtest_gives_each_node_its_best_model(spark):
     assert models["flat"].backtest_mae <= sum(errors) / 90 + 1e-9
     with pytest.raises(Exception, match="too short"):
         train.fit_models(series.where("ds < '2020-04-20'"), "backtest").collect()
+
+
+def test_nodes_and_membership_read_stored_leaves(spark, monkeypatch):
+    days = [dt.date(2015, 1, 1) + dt.timedelta(days=k) for k in range(3)]
+    panel = spark.createDataFrame([("Total", s, i, d, 1.0) for s in (1, 2) for i in (7, 8) for d in days],
+                                  "total string, shop_id bigint, item_id bigint, ds date, y double")
+    read = []
+    for name in ("hierarchy_nodes", "summing_matrix"):
+        def watched(leaves, *args, _build=getattr(hierarchy, name)):
+            read.extend(leaves.inputFiles())
+            return _build(leaves, *args)
+        monkeypatch.setattr(hierarchy, name, watched)
+    bundle = train_bundle_tables(panel, _work(), fit="level")
+    assert read and all("/leaves-" in file for file in read)
+    assert (bundle.nodes.count(), bundle.membership.count()) == (7, 12)

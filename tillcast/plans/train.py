@@ -104,7 +104,8 @@ def train_bundle_tables(panel: DataFrame, path: str, levels: Sequence[str] = DEF
     if series is None and not is_complete(spark, series_path):
         write_table(hierarchy.aggregate_hierarchy(panel, levels, leaves_unique=panel_unique, uneven=uneven),
                     series_path, "depth")
-    _write_tree(spark, panel, path, levels, types, (season_length, grain), uneven)
+    with temporary_tables(spark):
+        _write_tree(spark, panel, path, levels, types, (season_length, grain), uneven)
     if series is None:
         series = read_series(spark, series_path, levels, types)
     old_models = None
@@ -118,7 +119,10 @@ def train_bundle_tables(panel: DataFrame, path: str, levels: Sequence[str] = DEF
 
 def _write_tree(spark: SparkSession, panel: DataFrame, path: str, levels: list[str], types: dict, rhythm: tuple[int, str],
                 uneven: bool) -> None:
+    # Stored once: every level of the nodes and the membership read the leaves, which are far fewer rows than the panel.
     leaves = hierarchy.leaf_keys(panel, levels)
+    if not all(is_complete(spark, join_path(path, name)) for name in ("nodes", "membership")):
+        leaves = materialize(leaves, "leaves")
     for name, frame in (("nodes", lambda: hierarchy.hierarchy_nodes(leaves, levels, uneven)),
                         ("membership", lambda: hierarchy.summing_matrix(leaves, levels, uneven)),
                         ("config", lambda: config_frame(spark, levels, types, *rhythm))):
